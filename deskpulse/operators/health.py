@@ -65,6 +65,7 @@ def classify(samples: DataFrame, th: HealthThresholds = DEFAULT_THRESHOLDS) -> D
         status.alias("status"), value.alias("value"), failing.alias("failing"),
         priority.alias("priority"), category.alias("category"),
         "reading", "error", "free_bytes",
+        *(["received_at"] if "received_at" in samples.columns else []),
     )
 
 
