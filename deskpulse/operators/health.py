@@ -273,3 +273,87 @@ def recent_checks(checks: DataFrame, limit: int = 50) -> DataFrame:
     return ranked.select(
         "position", "target", "check_type", "status", "value", "message", "incident_id", "checked_at"
     )
+
+
+# Reference SQL (DuckDB dialect): classification, and incidents as a sequential
+# gaps-and-islands pass per key with unpartitioned-by-time windows.
+CLASSIFY_SAMPLES_SQL = """
+WITH s AS (
+  SELECT DISTINCT ON (id) id, lower(trim(check_type)) AS check_type, target, checked_at, reading
+  FROM health_samples WHERE lower(trim(check_type)) IN ('http', 'disk', 'cpu', 'ram')
+), k AS (
+  SELECT *,
+    CASE check_type
+      WHEN 'http' THEN CASE WHEN reading IS NOT NULL AND reading < 400 THEN 'ok' ELSE 'critical' END
+      WHEN 'disk' THEN CASE WHEN reading >= 95 THEN 'critical' WHEN reading >= 85 THEN 'warning' ELSE 'ok' END
+      WHEN 'cpu' THEN CASE WHEN reading >= 90 THEN 'critical' ELSE 'ok' END
+      ELSE CASE WHEN reading >= 90 THEN 'critical' ELSE 'ok' END END AS status
+  FROM s WHERE check_type = 'http' OR reading IS NOT NULL
+)
+SELECT id, check_type, target, checked_at, status,
+  CASE WHEN check_type = 'http' THEN CASE WHEN status = 'ok' THEN reading END ELSE reading END AS value,
+  status <> 'ok' AS failing,
+  CASE WHEN status = 'ok' THEN NULL
+       WHEN check_type = 'http' THEN 'high'
+       WHEN check_type = 'disk' THEN CASE WHEN reading >= 95 THEN 'critical' ELSE 'high' END
+       WHEN check_type = 'cpu' THEN CASE WHEN reading >= 95 THEN 'critical' ELSE 'high' END
+       ELSE 'high' END AS priority,
+  CASE WHEN status = 'ok' THEN NULL WHEN check_type = 'http' THEN 'network' ELSE 'performance' END AS category
+FROM k
+"""
+
+HEALTH_GAUGES_SQL = """
+SELECT check_type, status, count(*)::BIGINT AS total FROM (""" + CLASSIFY_SAMPLES_SQL + """) GROUP BY check_type, status
+"""
+
+_INCIDENT_ROWS_SQL = """
+WITH c AS (""" + CLASSIFY_SAMPLES_SQL + """), o AS (
+  SELECT *, lag(failing) OVER w AS prev_failing FROM c WINDOW w AS (PARTITION BY check_type, target ORDER BY checked_at, id)
+), g AS (
+  SELECT *, sum(CASE WHEN failing AND NOT coalesce(prev_failing, false) THEN 1 ELSE 0 END)
+              OVER (PARTITION BY check_type, target ORDER BY checked_at, id) AS run_no
+  FROM o
+)
+"""
+
+DETECT_INCIDENTS_SQL = _INCIDENT_ROWS_SQL + """
+, runs AS (
+  SELECT check_type, target, run_no,
+         arg_min(id, (checked_at, id)) AS incident_id, min(checked_at) AS opened_at,
+         arg_min(priority, (checked_at, id)) AS priority, count(*)::BIGINT AS failing_samples,
+         max(checked_at) AS last_failure_at
+  FROM g WHERE failing GROUP BY check_type, target, run_no
+), ends AS (
+  SELECT check_type, target, run_no, min(checked_at) AS recovered_at FROM g WHERE NOT failing AND run_no > 0
+  GROUP BY check_type, target, run_no
+)
+SELECT r.incident_id, r.check_type, r.target, r.opened_at, r.priority, r.failing_samples, r.last_failure_at, e.recovered_at
+FROM runs r LEFT JOIN ends e USING (check_type, target, run_no)
+"""
+
+SUSTAINED_LOAD_SQL = """
+WITH s AS (
+  SELECT DISTINCT ON (id) id, target, checked_at, reading >= 90 AS hot
+  FROM health_samples WHERE lower(trim(check_type)) = 'cpu' AND reading IS NOT NULL
+), o AS (
+  SELECT *, lag(hot) OVER (PARTITION BY target ORDER BY checked_at, id) AS prev_hot FROM s
+), g AS (
+  SELECT *, sum(CASE WHEN hot AND NOT coalesce(prev_hot, false) THEN 1 ELSE 0 END)
+              OVER (PARTITION BY target ORDER BY checked_at, id) AS run_no FROM o
+), r AS (
+  SELECT target, arg_min(id, (checked_at, id)) AS first_id, min(checked_at) AS started_at, max(checked_at) AS ended_at,
+         count(*)::BIGINT AS samples,
+         (epoch_us(max(checked_at)) - epoch_us(min(checked_at)))::DOUBLE / 1000000 AS duration_seconds
+  FROM g WHERE hot GROUP BY target, run_no
+)
+SELECT * FROM r WHERE duration_seconds > 120
+"""
+
+INCIDENT_DAILY_SUMMARY_SQL = """
+WITH i AS (""" + DETECT_INCIDENTS_SQL + """)
+SELECT CAST(timezone('UTC', opened_at) AS DATE) AS day, check_type, count(*)::BIGINT AS opened,
+       count(recovered_at)::BIGINT AS recovered, count(*) FILTER (WHERE priority = 'critical')::BIGINT AS critical,
+       avg(CASE WHEN recovered_at IS NOT NULL THEN (epoch_us(recovered_at) - epoch_us(opened_at))::DOUBLE / 3600000000 END)
+         AS mean_hours_to_recover
+FROM i GROUP BY ALL
+"""

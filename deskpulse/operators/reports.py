@@ -432,3 +432,37 @@ LEFT JOIN ticket_statuses s ON s.id = t.status_id
 WHERE u.is_active
 GROUP BY u.id, u.username
 """
+
+DAILY_TREND_SQL = """
+SELECT CAST(timezone('UTC', t.created_at) AS DATE) AS day, count(*)::BIGINT AS total,
+       count(*) FILTER (WHERE s.name IN ('open', 'in_progress', 'escalated'))::BIGINT AS open,
+       count(*) FILTER (WHERE s.name IN ('resolved', 'closed'))::BIGINT AS resolved
+FROM tickets t LEFT JOIN ticket_statuses s ON s.id = t.status_id
+WHERE t.created_at >= TIMESTAMPTZ '2025-03-25 00:00:00+00'
+GROUP BY 1
+"""
+
+TEAM_WORKLOAD_SQL = """
+SELECT tm.id AS team_id, tm.name AS team,
+  count(*) FILTER (WHERE s.name IN ('open', 'in_progress', 'escalated'))::BIGINT AS active,
+  count(*) FILTER (WHERE s.name IN ('open', 'in_progress', 'escalated') AND t.sla_breached)::BIGINT AS breached_active,
+  count(*) FILTER (WHERE s.name IN ('open', 'in_progress', 'escalated') AND t.escalated)::BIGINT AS escalated_active,
+  count(*) FILTER (WHERE t.resolved_at >= TIMESTAMPTZ '2025-03-25 00:00:00+00'
+                     AND t.resolved_at < TIMESTAMPTZ '2025-04-01 00:00:00+00')::BIGINT AS resolved_7d
+FROM teams tm LEFT JOIN tickets t ON t.team_id = tm.id LEFT JOIN ticket_statuses s ON s.id = t.status_id
+GROUP BY tm.id, tm.name
+"""
+
+RESOLUTION_SLA_SQL = """
+WITH v AS (
+  SELECT p.name AS priority,
+         coalesce(epoch_us(t.resolved_at), epoch_us(TIMESTAMPTZ '2025-04-01 00:00:00+00'))
+           > epoch_us(t.created_at) + CASE p.name WHEN 'critical' THEN 1 WHEN 'high' THEN 4 WHEN 'medium' THEN 24
+                                                   WHEN 'low' THEN 72 ELSE 24 END * 3600000000 AS breached
+  FROM tickets t LEFT JOIN ticket_priorities p ON p.id = t.priority_id
+)
+SELECT priority, count(*)::BIGINT AS total_tickets, count(*) FILTER (WHERE breached)::BIGINT AS breached,
+       ((2 * (count(*) - count(*) FILTER (WHERE breached)) * 10000 + count(*)) // (2 * count(*)))::DOUBLE / 10000
+         AS compliance_rate
+FROM v GROUP BY priority
+"""

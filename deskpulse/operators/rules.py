@@ -120,3 +120,35 @@ def report_bursts(
         F.timestamp_micros("__e").alias("ended_at"),
         "tickets",
     )
+
+
+# Reference SQL (DuckDB dialect) at the default instant 2025-04-08 00:00:00 UTC and 14 days.
+EXPIRING_CERTIFICATES_SQL = """
+WITH c AS (
+  SELECT lower(trim(domain)) AS domain, expires_at, observed_at, issuer,
+         row_number() OVER (PARTITION BY lower(trim(domain))
+                            ORDER BY observed_at DESC, expires_at DESC, issuer ASC NULLS LAST) AS rn
+  FROM certificates
+)
+SELECT domain, expires_at, issuer,
+       CASE WHEN expires_at <= TIMESTAMPTZ '2025-04-08 00:00:00+00' THEN 'critical' ELSE 'high' END AS severity,
+       (epoch_us(expires_at) - epoch_us(TIMESTAMPTZ '2025-04-08 00:00:00+00'))::DOUBLE / 86400000000 AS days_left
+FROM c WHERE rn = 1 AND expires_at <= TIMESTAMPTZ '2025-04-22 00:00:00+00'
+"""
+
+REPORT_BURSTS_SQL = """
+WITH m AS (
+  SELECT id, epoch_us(created_at) AS t FROM tickets
+  WHERE lower(title) LIKE '%vpn%' OR lower(description) LIKE '%vpn%'
+), a AS (
+  SELECT m.id, m.t FROM m WHERE (SELECT count(*) FROM m m2 WHERE m2.t BETWEEN m.t AND m.t + 1800000000) >= 3
+), g AS (
+  SELECT t, sum(CASE WHEN prev IS NULL OR t > prev + 1800000000 THEN 1 ELSE 0 END) OVER (ORDER BY t, id) AS grp
+  FROM (SELECT *, lag(t) OVER (ORDER BY t, id) AS prev FROM a)
+), w AS (
+  SELECT grp, min(t) AS s, max(t) + 1800000000 AS e FROM g GROUP BY grp
+)
+SELECT arg_min(m.id, (m.t, m.id)) AS first_ticket_id, make_timestamptz(min(m.t)) AS started_at,
+       make_timestamptz(max(m.t)) AS ended_at, count(*)::BIGINT AS tickets
+FROM m JOIN w ON m.t BETWEEN w.s AND w.e GROUP BY w.grp
+"""

@@ -180,3 +180,55 @@ def escalation_replay(
         F.when(escalate_now, F.lit("escalated")).otherwise(F.col("old_status")).alias("status"),
         F.coalesce(F.greatest(breached_at, escalated_at), F.col("updated_at")).alias("updated_at"),
     )
+
+
+# Reference SQL (DuckDB dialect) of the run at the default instant 2025-04-01 00:00:00 UTC.
+ESCALATION_RUN_SQL = """
+WITH a AS (
+  SELECT t.*, p.name AS priority,
+         CASE p.name WHEN 'critical' THEN 0.25 WHEN 'high' THEN 1.0 WHEN 'medium' THEN 4.0 WHEN 'low' THEN 24.0
+              ELSE 4.0 END::DOUBLE AS sla_hours,
+         epoch_us(TIMESTAMPTZ '2025-04-01 00:00:00+00') AS now_us
+  FROM tickets t JOIN ticket_statuses s ON s.id = t.status_id
+  LEFT JOIN ticket_priorities p ON p.id = t.priority_id
+  WHERE s.name IN ('open', 'in_progress')
+), b AS (
+  SELECT *, now_us > epoch_us(created_at) + CAST(round(sla_hours * 3600000000) AS BIGINT) AS overdue,
+         (now_us - epoch_us(created_at))::DOUBLE / 3600000000 AS age_hours
+  FROM a
+), c AS (
+  SELECT *, overdue AND NOT coalesce(sla_breached, false) AS newly_breached,
+         overdue AND NOT coalesce(escalated, false) AND coalesce(escalation_count, 0) < 3 AS newly_escalated
+  FROM b
+)
+SELECT id, sla_hours, age_hours, overdue, newly_breached, newly_escalated,
+       CASE WHEN newly_escalated THEN 'escalated' ELSE (SELECT name FROM ticket_statuses WHERE id = c.status_id) END AS status,
+       CASE WHEN overdue THEN true ELSE sla_breached END AS sla_breached,
+       CASE WHEN newly_escalated THEN true ELSE escalated END AS escalated,
+       CASE WHEN newly_escalated THEN coalesce(escalation_count, 0) + 1 ELSE escalation_count END::INTEGER AS escalation_count,
+       CASE WHEN newly_breached OR newly_escalated THEN TIMESTAMPTZ '2025-04-01 00:00:00+00' ELSE updated_at END AS updated_at
+FROM c
+"""
+
+ESCALATION_SUMMARY_SQL = """
+WITH run AS (""" + ESCALATION_RUN_SQL + """)
+SELECT count(*)::BIGINT AS active_tickets, count(*) FILTER (WHERE newly_breached)::BIGINT AS newly_breached,
+       count(*) FILTER (WHERE newly_escalated)::BIGINT AS escalated
+FROM run
+"""
+
+SLA_CLOCK_SQL = """
+SELECT t.id, p.name AS priority,
+       CASE p.name WHEN 'critical' THEN 0.25 WHEN 'high' THEN 1.0 WHEN 'medium' THEN 4.0 WHEN 'low' THEN 24.0
+            ELSE 4.0 END::DOUBLE AS sla_hours,
+       make_timestamptz(epoch_us(t.created_at) + CAST(round(
+         CASE p.name WHEN 'critical' THEN 0.25 WHEN 'high' THEN 1.0 WHEN 'medium' THEN 4.0 WHEN 'low' THEN 24.0
+              ELSE 4.0 END * 3600000000) AS BIGINT)) AS sla_deadline,
+       (epoch_us(TIMESTAMPTZ '2025-04-01 00:00:00+00') - epoch_us(t.created_at))::DOUBLE / 3600000000 AS age_hours,
+       epoch_us(TIMESTAMPTZ '2025-04-01 00:00:00+00') > epoch_us(t.created_at) + CAST(round(
+         CASE p.name WHEN 'critical' THEN 0.25 WHEN 'high' THEN 1.0 WHEN 'medium' THEN 4.0 WHEN 'low' THEN 24.0
+              ELSE 4.0 END * 3600000000) AS BIGINT) AS overdue
+FROM tickets t JOIN ticket_statuses s ON s.id = t.status_id
+LEFT JOIN ticket_priorities p ON p.id = t.priority_id
+WHERE s.name IN ('open', 'in_progress')
+"""

@@ -123,3 +123,32 @@ def username_of(users: DataFrame, user_id: int) -> str | None:
     """Username of one user id: a single-row lookup used to resolve parameter defaults."""
     row = users.where(F.col("id") == F.lit(user_id)).select("username").limit(1).collect()
     return row[0]["username"] if row else None
+
+
+# Reference SQL (DuckDB dialect) of the views above, over tables registered as views.
+TICKET_VIEW_SQL = """
+SELECT t.id, t.title, t.assignee, t.assignee_id, t.team_id, p.name AS priority, s.name AS status,
+       c.name AS category, so.name AS source, tm.name AS team_name,
+       CASE WHEN u.id IS NULL THEN NULL WHEN u.full_name IS NULL OR u.full_name = '' THEN u.username ELSE u.full_name END
+         AS assignee_name,
+       t.escalated, t.sla_breached, t.created_at, t.resolved_at
+FROM tickets t
+LEFT JOIN ticket_priorities p ON p.id = t.priority_id
+LEFT JOIN ticket_statuses s ON s.id = t.status_id
+LEFT JOIN ticket_categories c ON c.id = t.category_id
+LEFT JOIN ticket_sources so ON so.id = t.source_id
+LEFT JOIN teams tm ON tm.id = t.team_id
+LEFT JOIN users u ON u.id = t.assignee_id
+"""
+
+USER_PROFILES_SQL = """
+SELECT u.id, u.username, u.full_name, u.email, u.phone, u.timezone, u.role, u.team_id, t.name AS team_name, u.is_active
+FROM users u LEFT JOIN teams t ON t.id = u.team_id
+"""
+
+LOOKUP_VALUES_SQL = """
+SELECT 'priority' AS dimension, id, name FROM ticket_priorities
+UNION ALL SELECT 'status', id, name FROM ticket_statuses
+UNION ALL SELECT 'category', id, name FROM ticket_categories
+UNION ALL SELECT 'source', id, name FROM ticket_sources
+"""
