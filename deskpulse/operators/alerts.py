@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deskpulse.session import ship_with_tasks
 from deskpulse.config import DEFAULT_ALERT_STYLE, AlertStyle
 from deskpulse.functions.columns import capitalize, float_text, fmt1, map_lookup
 
+ship_with_tasks(__name__)
+
 ALERT_COLUMNS = ["kind", "ticket_id", "escalation_count", "color", "heading", "ticket_line", "fields"]
 
 

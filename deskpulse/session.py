@@ -36,3 +36,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send the Python functions of a module to executors by value.
+
+    Operators that run Python on executors (Arrow-batched pandas functions)
+    are pickled with their code, so executors need not have this package
+    installed; only the functions a task uses are sent.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
