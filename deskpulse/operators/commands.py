@@ -17,6 +17,7 @@ need a global row number.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -107,7 +108,9 @@ def _name_ids(cmds: DataFrame, dim: DataFrame, value: str, out: str) -> DataFram
     return cmds.join(small, norm(cmds[value]) == small[key], "left").drop(key)
 
 
+@functools.lru_cache(maxsize=64)
 def _valid_names(dim: DataFrame) -> str:
+    """The names of a fixed-size lookup as listed in error messages (read once per table)."""
     return str([r["name"] for r in dim.orderBy("id").select("name").collect()])
 
 
@@ -421,8 +424,13 @@ def updated_events(accepted: DataFrame, event_id_base: Column) -> DataFrame:
 
 
 def status_id_of(dims: Dims, name: str) -> Column:
-    ids = [r["id"] for r in dims.statuses.where(F.col("name") == name).select("id").collect()]
-    return F.lit(ids[0] if ids else None).cast("long")
+    return F.lit(_status_ids(dims.statuses).get(name)).cast("long")
+
+
+@functools.lru_cache(maxsize=64)
+def _status_ids(statuses: DataFrame) -> dict:
+    """Status name to id, read once per statuses table (a fixed, tiny lookup)."""
+    return {r["name"]: r["id"] for r in statuses.select("name", "id").collect()}
 
 
 PATCH_OUTPUT = [
