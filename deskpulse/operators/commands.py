@@ -34,6 +34,7 @@ from deskpulse.config import (
     SlaPolicy,
 )
 from deskpulse.functions.columns import add_hours, map_lookup, norm
+from deskpulse.session import checkpoint_root
 from deskpulse.sources.tables import Dims, distinct_commands
 
 TICKET_PATCH_FIELDS = [
@@ -442,7 +443,10 @@ PATCH_OUTPUT = [
 def patch_tickets(commands: DataFrame, tickets: DataFrame, dims: Dims, lifetimes: Lifetimes | None = None) -> Outcome:
     """Apply partial ticket updates; ``rows`` holds one final row per patched ticket."""
     lifetimes = lifetimes or Lifetimes.of_snapshot(tickets)
-    v = validate_ticket_patches(commands, lifetimes, dims)
+    # The validated feed is used by the fold, the resolution stamps and the
+    # rejects; checkpointing it keeps each of those plans small.
+    checkpoint_root(commands.sparkSession)
+    v = validate_ticket_patches(commands, lifetimes, dims).checkpoint()
     accepted = v.where(F.col("code").isNull())
     folds = fold_ticket_patches(accepted, status_id_of(dims, "resolved"))
     patched = apply_ticket_folds(tickets, folds)

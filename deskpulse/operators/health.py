@@ -87,28 +87,33 @@ def label_incidents(classified: DataFrame, slice_seconds: int = 3600) -> DataFra
 
 
 def incidents_from_labels(labelled: DataFrame) -> DataFrame:
-    """One row per incident from labelled samples.
+    """One row per incident from labelled samples, in a single grouped aggregate.
 
-    Opening attributes come from the opening sample, the counts from a
-    map-side partial aggregate, and the recovery time from the ending sample.
+    Failing samples group under their incident and the sample that ends an
+    incident groups under the incident it ends; the aggregate is partial on
+    the map side, so a long incident never gathers its samples in one task.
     """
     pos = F.struct("checked_at", "id")
-    agg = labelled.where(F.col("failing")).groupBy("incident_id").agg(
-        F.first("check_type").alias("check_type"),
-        F.first("target").alias("target"),
-        F.min_by(F.struct("checked_at", "priority", "reading", "error", "free_bytes"), pos).alias("__open"),
-        F.count(F.lit(1)).alias("failing_samples"),
-        F.max("checked_at").alias("last_failure_at"),
+    failing = F.col("failing")
+    rows = labelled.where(failing | F.col("ends_run").isNotNull()).withColumn(
+        "__incident", F.coalesce("incident_id", "ends_run")
     )
-    ends = labelled.where(F.col("ends_run").isNotNull()).select(
-        F.col("ends_run").alias("incident_id"), F.col("checked_at").alias("recovered_at")
+    opening = F.struct("checked_at", "priority", "reading", "error", "free_bytes", "check_type", "target")
+    agg = rows.groupBy("__incident").agg(
+        F.min_by(F.when(failing, opening), F.when(failing, pos)).alias("__open"),
+        F.count_if(failing).alias("failing_samples"),
+        F.max(F.when(failing, F.col("checked_at"))).alias("last_failure_at"),
+        F.max(F.when(~failing, F.col("checked_at"))).alias("recovered_at"),
     )
-    out = agg.join(ends, "incident_id", "left")
-    return out.select(
-        "incident_id", "check_type", "target",
+    return agg.select(
+        F.col("__incident").alias("incident_id"),
+        F.col("__open.check_type").alias("check_type"),
+        F.col("__open.target").alias("target"),
         F.col("__open.checked_at").alias("opened_at"),
         F.col("__open.priority").alias("priority"),
-        "failing_samples", "last_failure_at", "recovered_at",
+        F.col("failing_samples").cast("long").alias("failing_samples"),
+        "last_failure_at",
+        "recovered_at",
         F.col("__open.reading").alias("reading"),
         F.col("__open.error").alias("error"),
         F.col("__open.free_bytes").alias("free_bytes"),
@@ -227,8 +232,7 @@ def sustained_load(
     cpu = normalise_samples(samples).where((F.col("check_type") == "cpu") & F.col("reading").isNotNull())
     cpu = cpu.withColumn("__hot", F.col("reading") >= F.lit(float(threshold)))
     labelled = label_runs(cpu, ["target"], "__hot", slice_seconds=slice_seconds)
-    runs = labelled.where(F.col("__hot")).groupBy("run_id").agg(
-        F.first("target").alias("target"),
+    runs = labelled.where(F.col("__hot")).groupBy("run_id", "target").agg(
         F.min("checked_at").alias("started_at"),
         F.max("checked_at").alias("ended_at"),
         F.count(F.lit(1)).alias("samples"),

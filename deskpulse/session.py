@@ -8,11 +8,14 @@ from pyspark.sql import SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make the session read and print timestamps in UTC.
+    """Make the session read and print timestamps in UTC, and push simple aggregates into scans.
 
     All stored instants are UTC; day and hour buckets are UTC calendar units.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Plain MIN/MAX/COUNT over a Parquet scan (the largest id of a table) are
+    # answered from file footers instead of reading the column.
+    spark.conf.set("spark.sql.parquet.aggregatePushdown", "true")
     return spark
 
 
