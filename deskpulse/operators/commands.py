@@ -677,3 +677,21 @@ def backfill_events(t: DataFrame, dims: Dims, policy: SlaPolicy = DEFAULT_SLA) -
     return v.select(F.col("id").alias("ticket_id"), F.inline(trail)).select(
         "ticket_id", "event_type", "message", F.lit(None).cast("string").alias("author"), "created_at"
     )
+
+
+# Reference SQL (DuckDB dialect) of the rebuilt audit trail.
+BACKFILL_EVENTS_SQL = """
+WITH v AS (
+  SELECT t.*, so.name AS source, p.name AS priority FROM tickets t
+  LEFT JOIN ticket_sources so ON so.id = t.source_id LEFT JOIN ticket_priorities p ON p.id = t.priority_id
+)
+SELECT id AS ticket_id, 'created' AS event_type, 'Ticket created via ' || coalesce(source, 'None') AS message,
+       NULL::VARCHAR AS author, created_at FROM v
+UNION ALL
+SELECT id, 'escalated', 'Auto-escalated: SLA breached. Priority: ' || coalesce(priority, 'None') || '.', NULL,
+       make_timestamptz(epoch_us(created_at) + CAST(round(CASE priority WHEN 'critical' THEN 0.25 WHEN 'high' THEN 1
+         WHEN 'medium' THEN 4 WHEN 'low' THEN 24 ELSE 4 END * 3600000000) AS BIGINT))
+FROM v WHERE escalated
+UNION ALL
+SELECT id, 'resolved', 'Ticket resolved and verified with reporter.', NULL, resolved_at FROM v WHERE resolved_at IS NOT NULL
+"""

@@ -466,3 +466,60 @@ SELECT priority, count(*)::BIGINT AS total_tickets, count(*) FILTER (WHERE breac
          AS compliance_rate
 FROM v GROUP BY priority
 """
+
+BACKLOG_AGING_SQL = """
+WITH a AS (
+  SELECT t.priority_id, t.sla_breached, t.escalated,
+         epoch_us(TIMESTAMPTZ '2025-04-01 00:00:00+00') - epoch_us(t.created_at) AS age
+  FROM tickets t JOIN ticket_statuses s ON s.id = t.status_id
+  WHERE s.name IN ('open', 'in_progress', 'escalated') AND t.created_at <= TIMESTAMPTZ '2025-04-01 00:00:00+00'
+)
+SELECT p.name AS priority,
+       CASE WHEN age < 3600000000 THEN '<1h' WHEN age < 4 * 3600000000 THEN '1-4h'
+            WHEN age < 24 * 3600000000 THEN '4-24h' WHEN age < 72 * 3600000000 THEN '1-3d'
+            WHEN age < 168 * 3600000000 THEN '3-7d' ELSE '>7d' END AS band,
+       count(*)::BIGINT AS tickets, count(*) FILTER (WHERE sla_breached)::BIGINT AS breached,
+       count(*) FILTER (WHERE escalated)::BIGINT AS escalated
+FROM a LEFT JOIN ticket_priorities p ON p.id = a.priority_id
+GROUP BY 1, 2
+"""
+
+GAUGE_REFRESH_SQL = """
+WITH lk AS (
+  SELECT 'tickets_by_status' AS metric, id, name FROM ticket_statuses
+  UNION ALL SELECT 'tickets_by_priority', id, name FROM ticket_priorities
+  UNION ALL SELECT 'tickets_by_category', id, name FROM ticket_categories
+), c AS (
+  SELECT 'tickets_by_status' AS metric, status_id AS id, count(*) AS n FROM tickets GROUP BY 2
+  UNION ALL SELECT 'tickets_by_priority', priority_id, count(*) FROM tickets GROUP BY 2
+  UNION ALL SELECT 'tickets_by_category', category_id, count(*) FROM tickets GROUP BY 2
+), s AS (
+  SELECT DISTINCT ON (id) id, lower(trim(check_type)) AS check_type, reading
+  FROM health_samples WHERE lower(trim(check_type)) IN ('http', 'disk', 'cpu', 'ram')
+), h AS (
+  SELECT check_type || '/' || CASE check_type
+      WHEN 'http' THEN CASE WHEN reading IS NOT NULL AND reading < 400 THEN 'ok' ELSE 'critical' END
+      WHEN 'disk' THEN CASE WHEN reading >= 95 THEN 'critical' WHEN reading >= 85 THEN 'warning' ELSE 'ok' END
+      ELSE CASE WHEN reading >= 90 THEN 'critical' ELSE 'ok' END END AS label
+  FROM s WHERE check_type = 'http' OR reading IS NOT NULL
+)
+SELECT lk.metric, lk.name AS label, coalesce(c.n, 0)::BIGINT AS value, TIMESTAMPTZ '2025-04-08 00:00:00+00' AS observed_at
+FROM lk LEFT JOIN c ON c.metric = lk.metric AND c.id = lk.id
+UNION ALL
+SELECT 'sla_breached_total', NULL, count(*) FILTER (WHERE sla_breached)::BIGINT, TIMESTAMPTZ '2025-04-08 00:00:00+00'
+FROM tickets
+UNION ALL
+SELECT 'health_checks', label, count(*)::BIGINT, TIMESTAMPTZ '2025-04-08 00:00:00+00' FROM h GROUP BY label
+"""
+
+GAUGE_LEVELS_SQL = """
+SELECT metric, label, value,
+  CASE WHEN metric = 'tickets_by_status' AND label = 'open' AND value >= 10 THEN 'red'
+       WHEN metric = 'tickets_by_status' AND label = 'open' AND value >= 5 THEN 'yellow'
+       WHEN metric = 'tickets_by_status' AND label = 'escalated' AND value >= 3 THEN 'red'
+       WHEN metric = 'tickets_by_status' AND label = 'escalated' AND value >= 1 THEN 'orange'
+       WHEN metric = 'sla_breached_total' AND value >= 1 THEN 'red'
+       WHEN metric = 'health_checks' AND label LIKE '%/critical' AND value >= 1 THEN 'red'
+       ELSE 'green' END AS level
+FROM (""" + GAUGE_REFRESH_SQL + """)
+"""

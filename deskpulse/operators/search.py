@@ -177,3 +177,30 @@ SELECT * FROM (
   SELECT row_number() OVER (ORDER BY created_at DESC, id DESC)::BIGINT AS position, id, title, created_at FROM tickets
 ) WHERE position <= 50
 """
+
+FILTER_TICKETS_SQL = """
+SELECT t.id, t.title, s.name AS status, p.name AS priority, c.name AS category, t.assignee, t.escalated
+FROM tickets t
+LEFT JOIN ticket_statuses s ON s.id = t.status_id
+LEFT JOIN ticket_priorities p ON p.id = t.priority_id
+LEFT JOIN ticket_categories c ON c.id = t.category_id
+WHERE lower(rtrim(s.name)) = 'open' AND lower(rtrim(p.name)) = 'high'
+  AND lower(rtrim(t.assignee)) = (SELECT lower(rtrim(username)) FROM users WHERE id = 2)
+"""
+
+TEAM_TICKETS_SQL = """
+WITH me AS (
+  SELECT team_id FROM users
+  WHERE lower(rtrim(username)) = (SELECT lower(rtrim(username)) FROM users WHERE id = 2)
+  ORDER BY id LIMIT 1
+)
+SELECT t.id, t.assignee FROM tickets t
+WHERE (SELECT team_id FROM me) IS NULL
+   OR lower(rtrim(t.assignee)) = (SELECT lower(rtrim(name)) FROM teams WHERE id = (SELECT team_id FROM me))
+"""
+
+GET_TICKETS_SQL = """
+WITH wanted(id) AS (VALUES (1), (2), (3), (99999999))
+SELECT w.id::BIGINT AS id, t.id IS NOT NULL AS found, t.title, t.status_id
+FROM wanted w LEFT JOIN tickets t ON t.id = w.id
+"""

@@ -232,3 +232,15 @@ FROM tickets t JOIN ticket_statuses s ON s.id = t.status_id
 LEFT JOIN ticket_priorities p ON p.id = t.priority_id
 WHERE s.name IN ('open', 'in_progress')
 """
+
+ESCALATION_EVENTS_SQL = """
+WITH run AS (""" + ESCALATION_RUN_SQL.replace(
+    "SELECT id, sla_hours, age_hours,", "SELECT id, priority, sla_hours, age_hours,", 1
+) + """)
+SELECT id AS ticket_id, 'escalated' AS event_type, NULL::VARCHAR AS author,
+       'Auto-escalated by SLA engine. Priority: ' || coalesce(priority, 'medium') || ', Age: ' || printf('%.1f', age_hours)
+         || 'h, SLA: ' || CASE WHEN sla_hours = floor(sla_hours) THEN printf('%.1f', sla_hours) ELSE sla_hours::VARCHAR END
+         || 'h. Escalation #' || escalation_count::VARCHAR || '.' AS message,
+       TIMESTAMPTZ '2025-04-01 00:00:00+00' AS created_at
+FROM run WHERE newly_escalated
+"""

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from deskpulse.operators import health, reports, rules, search, sla, views
+from deskpulse.operators import commands, health, reports, rules, search, sla, views
+from deskpulse.plans import commands as command_jobs
 from deskpulse.plans import health as health_jobs
 from deskpulse.plans import reports as report_jobs
 from deskpulse.plans import rules as rule_jobs
@@ -40,6 +41,14 @@ CASES = {
     "incident_daily_summary": (health_jobs.incident_daily_summary, health.INCIDENT_DAILY_SUMMARY_SQL),
     "expiring_certificates": (rule_jobs.expiring_certificates, rules.EXPIRING_CERTIFICATES_SQL),
     "report_bursts": (rule_jobs.report_bursts, rules.REPORT_BURSTS_SQL),
+    "filter_tickets": (report_jobs.filter_tickets, search.FILTER_TICKETS_SQL),
+    "team_tickets": (report_jobs.team_tickets, search.TEAM_TICKETS_SQL),
+    "get_tickets": (report_jobs.get_tickets, search.GET_TICKETS_SQL),
+    "backlog_aging": (report_jobs.backlog_aging, reports.BACKLOG_AGING_SQL),
+    "gauge_refresh": (health_jobs.gauge_refresh, reports.GAUGE_REFRESH_SQL),
+    "gauge_levels": (health_jobs.gauge_levels, reports.GAUGE_LEVELS_SQL),
+    "escalation_events": (sla_jobs.escalation_events, sla.ESCALATION_EVENTS_SQL),
+    "backfill_events": (command_jobs.backfill_events, commands.BACKFILL_EVENTS_SQL),
 }
 
 
