@@ -306,6 +306,45 @@ def resolution_sla(t: DataFrame, dims: Dims, as_of: _dt.datetime, policy: Resolu
     return order_by_priority(out)
 
 
+SYSTEM_EVENT_TYPES = ("created", "escalated")
+
+
+def first_response_times(
+    t: DataFrame, events: DataFrame, dims: Dims, policy=None, accuracy: int = 10000
+) -> DataFrame:
+    """First human response per ticket against the response SLA, summarised per priority.
+
+    A response is the ticket's first audit event at or after creation whose
+    type is not a system one (created, escalated). Events meet their ticket
+    in a key join (events dated before creation are dropped), then reduce to
+    one first-response instant per ticket with a partial aggregate.
+    Columns: priority, tickets, responded, within_sla, p50_hours, p90_hours.
+    """
+    from deskpulse.config import DEFAULT_SLA
+    from deskpulse.operators.sla import sla_hours
+
+    policy = policy or DEFAULT_SLA
+    human = events.where(~F.col("event_type").isin(*SYSTEM_EVENT_TYPES))
+    tk = t.select(F.col("id").alias("ticket_id"), "created_at", "priority_id")
+    timed = human.select("ticket_id", F.col("created_at").alias("__at")).join(tk, "ticket_id").where(
+        F.col("__at") >= F.col("created_at")
+    )
+    first = timed.groupBy("ticket_id").agg(F.min("__at").alias("__first"))
+    v = join_name(tk.join(first, "ticket_id", "left"), dims.priorities, "priority_id", "priority")
+    hours = (F.unix_micros("__first") - F.unix_micros("created_at")).cast("double") / F.lit(3_600_000_000.0)
+    within = F.col("__first").isNotNull() & (hours <= sla_hours("priority", policy))
+    agg = v.groupBy("priority").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count("__first").alias("responded"),
+        _count_if(within).alias("within_sla"),
+        F.percentile_approx(hours, [0.5, 0.9], accuracy).alias("__q"),
+    )
+    return agg.select(
+        "priority", "tickets", "responded", "within_sla",
+        F.col("__q")[0].alias("p50_hours"), F.col("__q")[1].alias("p90_hours"),
+    )
+
+
 GAUGE_RETENTION = _dt.timedelta(days=7)
 
 
@@ -523,3 +562,21 @@ SELECT metric, label, value,
        ELSE 'green' END AS level
 FROM (""" + GAUGE_REFRESH_SQL + """)
 """
+
+FIRST_RESPONSE_TIMES_SQL = """
+WITH f AS (
+  SELECT t.id, min(e.created_at) AS first_at
+  FROM tickets t JOIN ticket_events e ON e.ticket_id = t.id
+  WHERE e.event_type NOT IN ('created', 'escalated') AND e.created_at >= t.created_at
+  GROUP BY t.id
+), v AS (
+  SELECT p.name AS priority, f.first_at,
+         (epoch_us(f.first_at) - epoch_us(t.created_at))::DOUBLE / 3600000000 AS hours,
+         CASE p.name WHEN 'critical' THEN 0.25 WHEN 'high' THEN 1 WHEN 'medium' THEN 4 WHEN 'low' THEN 24 ELSE 4 END
+           AS sla
+  FROM tickets t LEFT JOIN f ON f.id = t.id LEFT JOIN ticket_priorities p ON p.id = t.priority_id
+)
+SELECT priority, count(*)::BIGINT AS tickets, count(first_at)::BIGINT AS responded,
+       count(*) FILTER (WHERE first_at IS NOT NULL AND hours <= sla)::BIGINT AS within_sla
+FROM v GROUP BY priority
+"""

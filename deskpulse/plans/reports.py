@@ -122,3 +122,9 @@ def missing_root_cause(spark: SparkSession, location: str) -> DataFrame:
 
 def page_tickets(spark: SparkSession, location: str) -> DataFrame:
     return S.page_tickets(_tickets(spark, location), 50, 0)
+
+
+def first_response_times(spark: SparkSession, location: str) -> DataFrame:
+    return R.first_response_times(
+        _tickets(spark, location), read_table(spark, location, "ticket_events"), read_dims(spark, location)
+    )

@@ -136,3 +136,24 @@ def test_incident_ticket_text_and_alerts(spark):
     ).collect()
     assert [(a["ticket_id"], a["heading"]) for a in alerts] == [(1, "🔴 *New CRITICAL ticket auto-created*")]
     assert alerts[0]["fields"]["Source"] == "🤖 Health Monitor"
+
+
+def test_first_response_counts_match_sql_and_percentiles_are_ranked(spark, sf001):
+    from deskpulse.operators.reports import FIRST_RESPONSE_TIMES_SQL
+    from tests.helpers import sql_rows
+
+    got = report_jobs.first_response_times(spark, sf001)
+    columns, expected = sql_rows(sf001, FIRST_RESPONSE_TIMES_SQL)
+    counts = sorted(tuple(r[c] for c in columns) for r in got.collect())
+    assert counts == sorted(expected)
+    t = pd.read_parquet(f"{sf001}/tickets.parquet")[["id", "created_at", "priority_id"]]
+    ev = pd.read_parquet(f"{sf001}/ticket_events.parquet")
+    ev = ev[~ev.event_type.isin(["created", "escalated"])].merge(t, left_on="ticket_id", right_on="id", suffixes=("", "_t"))
+    ev = ev[ev.created_at >= ev.created_at_t]
+    first = ev.groupby("ticket_id").agg(first=("created_at", "min"), created=("created_at_t", "first"), p=("priority_id", "first"))
+    first["hours"] = (first["first"] - first["created"]).dt.total_seconds() / 3600
+    names = pd.read_parquet(f"{sf001}/ticket_priorities.parquet").set_index("id")["name"]
+    groups = first.groupby(first.p.map(names))["hours"].apply(list)
+    for r in got.collect():
+        assert within_rank(groups[r["priority"]], 0.5, r["p50_hours"])
+        assert within_rank(groups[r["priority"]], 0.9, r["p90_hours"])
