@@ -695,3 +695,32 @@ FROM v WHERE escalated
 UNION ALL
 SELECT id, 'resolved', 'Ticket resolved and verified with reporter.', NULL, resolved_at FROM v WHERE resolved_at IS NOT NULL
 """
+
+
+def resolve_lookup(df: DataFrame, dim: DataFrame, column: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Turn the names in ``column`` into ids of a lookup; split into (resolved, rejected).
+
+    Names compare by lower(rtrim). Rejected rows carry code 400 and a reason
+    listing the valid names.
+    """
+    joined = _name_ids(df, dim, column, out)
+    missing = F.col(out).isNull()
+    rejected = joined.where(missing).withColumns(
+        {"code": F.lit(400), "reason": _invalid_name(column, F.col(column), _valid_names(dim))}
+    )
+    return joined.where(~missing), rejected
+
+
+def resolve_actors(feed: DataFrame, users: DataFrame, admin_only: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Commands from known, active users with their id and role; split into (allowed, rejected).
+
+    An unknown or inactive actor is rejected with 401; with ``admin_only`` a
+    non-admin actor is rejected with 403.
+    """
+    c = with_actor(feed, users)
+    code, reason = first_failure(
+        (F.col("actor_id").isNull(), 401, F.concat(F.lit("Unknown or inactive user '"), F.col("actor"), F.lit("'"))),
+        (F.lit(admin_only) & (F.col("actor_role") != "admin"), 403, F.lit("Admin only")),
+    )
+    c = c.withColumns({"code": code, "reason": reason})
+    return c.where(F.col("code").isNull()).drop("code", "reason"), c.where(F.col("code").isNotNull())

@@ -155,3 +155,27 @@ def test_validation_reports_broken_rows(spark):
         ("users", 1, "username_unique"), ("users", 2, "username_unique"), ("users", 3, "team_id_exists"),
         ("ticket_categories", 1, "name_unique"), ("ticket_categories", 2, "name_unique"),
     }
+
+
+def test_log_files_round_trip(spark, sf001, workdir):
+    from deskpulse.sources.logs import read_logs, write_logs
+
+    parsed = L.parse_log_lines(spark.read.parquet(f"{sf001}/service_logs.parquet"))
+    formatted = L.format_request_logs(parsed)
+    write_logs(formatted, f"{workdir}/logs")
+    back = read_logs(spark, f"{workdir}/logs")
+    assert back.count() == formatted.count() and back.where(~F.col("ok")).count() == 0
+
+
+def test_lookup_and_actor_resolution(spark):
+    from deskpulse.operators import commands as C
+    from tests.helpers import standard_dims
+
+    dims = standard_dims(spark)
+    feed = spark.createDataFrame([(1, "agent", "High "), (2, "admin", "urgent"), (3, "ghost", "low")], "seq long, actor string, priority string")
+    ok, bad = C.resolve_lookup(feed, dims.priorities, "priority", "priority_id")
+    assert sorted((r["seq"], r["priority_id"]) for r in ok.collect()) == [(1, 2), (3, 4)]
+    assert [(r["seq"], r["code"]) for r in bad.collect()] == [(2, 400)]
+    allowed, rejected = C.resolve_actors(feed, dims.users, admin_only=True)
+    assert [r["seq"] for r in allowed.collect()] == [2]
+    assert sorted((r["seq"], r["code"]) for r in rejected.collect()) == [(1, 403), (3, 401)]
