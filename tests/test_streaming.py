@@ -88,3 +88,10 @@ def test_delivery_records_failures_and_skips_sent(spark):
     assert got == {1: ("sent", True), 2: ("failed", False)}
     skipped = {r["outcome"] for r in A.deliver_alerts(outbox, None, None).collect()}
     assert skipped == {"skipped"}
+
+
+def test_heartbeat_has_the_command_shape(spark):
+    tick = J.command_heartbeat(spark, 120)
+    assert tick.isStreaming
+    assert [f.name for f in tick.schema.fields] == [f.name for f in schemas.DESK_COMMANDS.fields]
+    assert dict(tick.dtypes)["at"] == "timestamp"
