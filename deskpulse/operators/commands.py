@@ -245,7 +245,7 @@ def create_tickets(
         F.col("__source").alias("__source_text"),
     )
     accepted = rows.where(F.col("accepted"))
-    return Outcome(rows, accepted, _rejects(rows.withColumn("kind", F.lit("create_ticket")), "create_ticket"))
+    return Outcome(rows, accepted, _rejects(rows, "create_ticket"))
 
 
 def created_ticket_rows(accepted: DataFrame, open_status_id: Column) -> DataFrame:

@@ -99,11 +99,6 @@ def escalation_run(t: DataFrame, dims: Dims, as_of: _dt.datetime, policy: SlaPol
     return escalation_pass(t, dims, as_of, policy).where(F.col("active"))
 
 
-def escalated_snapshot(run_pass: DataFrame, ticket_columns: list[str]) -> DataFrame:
-    """The ticket table after the run (all tickets, stored columns only)."""
-    return run_pass.select(*ticket_columns)
-
-
 def escalation_events(run: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """One ``escalated`` audit event per ticket escalated by the run."""
     message = F.concat(
