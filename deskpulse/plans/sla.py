@@ -10,6 +10,7 @@ input it reads.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +83,8 @@ def run_escalation(
 
     Writes ``tickets`` (the full new snapshot), ``ticket_events`` (existing
     events plus one ``escalated`` event per escalation), ``outbox`` (breach
-    and escalation alerts) and ``summary``, then a ``_COMPLETE`` marker.
+    and escalation alerts) and ``summary`` into a new folder named by the run
+    instant, then a ``_COMPLETE`` marker; nothing written before is replaced.
     Event ids continue after the largest existing id, ordered by ticket id,
     so a replayed run writes the same ids. Returns the summary.
     """
@@ -90,10 +92,10 @@ def run_escalation(
     events = read_table(spark, source, "ticket_events")
     dims = read_dims(spark, source)
     passed = E.escalation_pass(tickets, dims, as_of, policy)
-    run_dir = f"{target.rstrip('/')}/run={as_of.strftime('%Y%m%dT%H%M%S')}"
+    run_dir = f"{target.rstrip('/')}/run={as_of.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
 
     snapshot = passed.select(*[f.name for f in schemas.TICKETS.fields])
-    snapshot.write.mode("overwrite").parquet(f"{run_dir}/tickets.parquet")
+    snapshot.write.parquet(f"{run_dir}/tickets.parquet")
 
     run = passed.where(F.col("active"))
     if event_id_base is None:
@@ -102,12 +104,12 @@ def run_escalation(
         (F.lit(event_id_base) + F.col("ticket_id")).alias("id"),
         "author", "ticket_id", "event_type", "message", "created_at",
     )
-    events.unionByName(new_events).write.mode("overwrite").parquet(f"{run_dir}/ticket_events.parquet")
+    events.unionByName(new_events).write.parquet(f"{run_dir}/ticket_events.parquet")
 
     outbox = A.breach_alerts(run).unionByName(A.escalation_alerts(run)).withColumn("created_at", F.lit(as_of))
-    outbox.write.mode("overwrite").parquet(f"{run_dir}/outbox.parquet")
+    outbox.write.parquet(f"{run_dir}/outbox.parquet")
 
     summary = E.escalation_summary(run).withColumn("as_of", F.lit(as_of))
-    summary.write.mode("overwrite").parquet(f"{run_dir}/summary.parquet")
-    spark.createDataFrame([(as_of,)], "as_of timestamp").write.mode("overwrite").parquet(f"{run_dir}/_COMPLETE")
+    summary.write.parquet(f"{run_dir}/summary.parquet")
+    spark.createDataFrame([(as_of,)], "as_of timestamp").write.parquet(f"{run_dir}/_COMPLETE")
     return spark.read.parquet(f"{run_dir}/summary.parquet")

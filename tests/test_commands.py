@@ -208,3 +208,10 @@ def test_journal_patch_fold_equals_sequential_model(spark, sf001):
         a = pd.to_datetime(want[col], utc=True)
         b = pd.to_datetime(got[col]).dt.tz_localize("UTC")
         assert ((a.isna() & b.isna()) | (a == b)).all(), col
+
+
+def test_journal_job_writes_new_tables(spark, sf0001, workdir):
+    outcomes = jobs.run_journal(spark, sf0001, f"{workdir}/next")
+    assert outcomes.count() == spark.read.parquet(f"{sf0001}/desk_commands.parquet").dropDuplicates(["seq"]).count()
+    written = spark.read.parquet(f"{workdir}/next/tickets.parquet")
+    assert written.select("id").distinct().count() == written.count()

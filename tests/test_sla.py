@@ -103,3 +103,15 @@ def test_replay_equals_repeated_runs(spark):
     for i, r in replay.items():
         assert r["breached_at"] == naive(first.get((i, "b")))
         assert r["escalated_at"] == naive(first.get((i, "e")))
+
+
+def test_escalation_job_writes_a_complete_run(spark, sf0001, workdir):
+    from deskpulse.plans import sla as jobs
+
+    summary = jobs.run_escalation(spark, sf0001, workdir, AS_OF).first()
+    again = jobs.run_escalation(spark, sf0001, workdir, AS_OF).first()
+    assert summary == again
+    runs = spark.read.parquet(f"{workdir}/run=*/summary.parquet").count()
+    assert runs == 2
+    tickets = spark.read.parquet(f"{workdir}/run=*/tickets.parquet")
+    assert tickets.count() == 2 * spark.read.parquet(f"{sf0001}/tickets.parquet").count()

@@ -43,7 +43,7 @@ def test_health_gauges_stream_equals_batch_with_copies_and_restart(spark, sf001,
     J.stream_health_gauges(first, ckpt, out, ONCE).awaitTermination()
     whole = spark.readStream.schema(schemas.HEALTH_SAMPLES).option("maxFilesPerTrigger", 1).parquet(f"{workdir}/in/part-*")
     J.stream_health_gauges(whole, ckpt, out, ONCE).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).select("check_type", "status", "total").collect())
+    got = sorted(tuple(r) for r in J.latest_counts(spark, out).select("check_type", "status", "total").collect())
     assert got == expected
 
 
