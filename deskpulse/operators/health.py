@@ -217,6 +217,28 @@ def incident_tickets(incidents: DataFrame, th: HealthThresholds = DEFAULT_THRESH
     )
 
 
+MONITOR_ACTOR = "health_monitor"
+
+
+def incident_ticket_commands(requests: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Ticket requests of incidents as create commands from the monitor, one per incident.
+
+    ``seq`` is the incident id (unique), ``at`` the opening instant, and the
+    payload carries title, description, priority, category, source and reporter.
+    """
+    opened = incidents.select("incident_id", "opened_at")
+    payload = F.to_json(F.struct("title", "description", "priority", "category", "source", "reporter"))
+    return requests.join(opened, "incident_id").select(
+        F.col("incident_id").alias("seq"),
+        F.col("opened_at").alias("at"),
+        F.lit(MONITOR_ACTOR).alias("actor"),
+        F.lit("create_ticket").alias("kind"),
+        F.lit(None).cast("long").alias("ticket_id"),
+        F.lit(None).cast("long").alias("user_id"),
+        payload.alias("payload"),
+    )
+
+
 def health_gauges(classified: DataFrame) -> DataFrame:
     """Count of classified samples by (check_type, status), every group returned."""
     return classified.groupBy("check_type", "status").agg(F.count(F.lit(1)).alias("total"))

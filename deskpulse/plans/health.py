@@ -76,3 +76,20 @@ def gauge_refresh(spark: SparkSession, location: str, observed_at=JOURNAL_END) -
 
 def gauge_levels(spark: SparkSession, location: str) -> DataFrame:
     return R.gauge_levels(gauge_refresh(spark, location))
+
+
+def incident_ticket_load(spark: SparkSession, location: str) -> DataFrame:
+    """Tickets raised for incidents: each incident's request goes through ticket creation.
+
+    One row per incident with the new ticket id, the resolved lookup ids and
+    the creation outcome (monitor requests skip the user check).
+    """
+    from deskpulse.operators import commands as C
+
+    incidents = H.detect_incidents(_samples(spark, location))
+    commands = H.incident_ticket_commands(H.incident_tickets(incidents), incidents)
+    created = C.create_tickets(commands, read_table(spark, location, "tickets"), read_dims(spark, location))
+    return created.rows.select(
+        F.col("seq").alias("incident_id"), "ticket_id", "accepted", "code", "title", "reporter",
+        "priority_id", "category_id", "source_id", "created_at",
+    )

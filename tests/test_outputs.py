@@ -157,3 +157,15 @@ def test_first_response_counts_match_sql_and_percentiles_are_ranked(spark, sf001
     for r in got.collect():
         assert within_rank(groups[r["priority"]], 0.5, r["p50_hours"])
         assert within_rank(groups[r["priority"]], 0.9, r["p90_hours"])
+
+
+def test_every_incident_gets_one_ticket(spark, sf001):
+    rows = health_jobs.incident_ticket_load(spark, sf001).collect()
+    incidents = health_jobs.detect_incidents(spark, sf001).collect()
+    assert sorted(r["incident_id"] for r in rows) == sorted(r["incident_id"] for r in incidents)
+    assert all(r["accepted"] and r["reporter"] == "health_monitor" and r["source_id"] == 2 for r in rows)
+    assert len({r["ticket_id"] for r in rows}) == len(rows)
+    top = pd.read_parquet(f"{sf001}/tickets.parquet").id.max()
+    assert min(r["ticket_id"] for r in rows) > top
+    want = {r["incident_id"]: {"critical": 1, "high": 2}[r["priority"]] for r in incidents}
+    assert all(r["priority_id"] == want[r["incident_id"]] for r in rows)
