@@ -86,7 +86,7 @@ class AlertStyle:
     )
     default_emoji: str = "⚪"
     breach_color: str = "#f87171"
-    product_name: str = "SupportOps Toolkit"
+    product_name: str = "deskpulse"
 
 
 DEFAULT_SLA = SlaPolicy()

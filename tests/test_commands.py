@@ -37,7 +37,7 @@ def test_create_defaults_and_rejections(spark):
             cmd(4, "create_ticket", {"title": "Valid title", "priority": "urgent"}),
             cmd(5, "create_ticket", {"title": "Valid title", "category": "flying"}),
             cmd(6, "create_ticket", {"title": "Valid title"}, actor="nobody"),
-            cmd(7, "create_ticket", '{"title": "trunc'),
+            cmd(7, "create_ticket", '{"title": "trunc'),  # made-up truncated payload
             cmd(8, "create_ticket", {"title": "Valid title", "assignee_id": 1, "assignee": "someone"}),
             cmd(9, "create_ticket", {"title": "Monitor made", "source": "auto"}, actor="health_monitor"),
             cmd(10, "create_ticket", {"title": "Valid title", "team_id": 99}),

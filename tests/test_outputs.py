@@ -80,7 +80,7 @@ def test_notes_codes_and_defaults(spark):
         {"seq": 2, "at": ts("2025-04-02 10:00:01"), "actor": "agent", "kind": "add_note", "ticket_id": 1, "payload": '{"event_type": "call", "message": null}'},
         {"seq": 3, "at": ts("2025-04-02 10:00:02"), "actor": "agent", "kind": "add_note", "ticket_id": 9, "payload": "{}"},
         {"seq": 4, "at": ts("2025-04-02 10:00:03"), "actor": "ghost", "kind": "add_note", "ticket_id": 1, "payload": "{}"},
-        {"seq": 5, "at": ts("2025-04-02 10:00:04"), "actor": "agent", "kind": "add_note", "ticket_id": 1, "payload": '{"messa'},
+        {"seq": 5, "at": ts("2025-04-02 10:00:04"), "actor": "agent", "kind": "add_note", "ticket_id": 1, "payload": '{"messa'},  # made-up truncated payload
     ]
     out = C.add_ticket_notes(frame(spark, "desk_commands", rows), C.Lifetimes.of_snapshot(tickets), dims.users, F.lit(100))
     got = {r["seq"]: (r["accepted"], r["code"], r["event_type"], r["message"], r["author"], r["event_id"]) for r in out.collect()}

@@ -79,6 +79,7 @@ def test_log_stream_equals_batch_ingest(spark, sf001, workdir):
 
 
 def test_delivery_records_failures_and_skips_sent(spark):
+    # Made-up outbox rows; the second payload is deliberately not JSON.
     outbox = spark.createDataFrame(
         [("escalation", 1, 1, '{"attachments": [1]}'), ("escalation", 2, 1, "not json"), ("sla_breach", 3, 1, '{"attachments": [1]}')],
         "kind string, ticket_id long, escalation_count int, payload string",
