@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -179,3 +180,76 @@ def test_lookup_and_actor_resolution(spark):
     allowed, rejected = C.resolve_actors(feed, dims.users, admin_only=True)
     assert [r["seq"] for r in allowed.collect()] == [2]
     assert sorted((r["seq"], r["code"]) for r in rejected.collect()) == [(1, 403), (3, 401)]
+
+
+def _python_records(sf_dir):
+    import pandas as pd
+
+    out = []
+    for line in pd.read_parquet(f"{sf_dir}/service_logs.parquet").line:
+        try:
+            doc = json.loads(line)
+        except ValueError:
+            doc = None
+        out.append((line, doc if isinstance(doc, dict) else None))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_matches_python_json(spark, data_root, scale):
+    sf001 = f"{data_root}/{scale}"
+    fixed = set(L.FIXED)
+    want = []
+    for line, doc in _python_records(sf001):
+        if doc is None:
+            want.append((line, False, None, None))
+            continue
+        extras = {
+            k: v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+            for k, v in doc.items() if k not in fixed
+        }
+        want.append((line, True, doc.get("level"), tuple(sorted(extras.items()))))
+    got = [
+        (r["raw"], r["ok"], r["level"], None if r["extras"] is None else tuple(sorted(r["extras"].items())))
+        for r in log_jobs.ingest_service_logs(spark, sf001).collect()
+    ]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hourly_volume_matches_python(spark, data_root, scale):
+    from collections import Counter
+
+    sf001 = f"{data_root}/{scale}"
+    want = Counter()
+    for _, doc in _python_records(sf001):
+        if doc is None:
+            want[(None, None, None)] += 1
+            continue
+        stamp = dt.datetime.fromisoformat(doc["timestamp"]).astimezone(dt.timezone.utc)
+        hour = stamp.replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        want[(hour, doc.get("service"), doc.get("level"))] += 1
+    got = {(r["hour"], r["service"], r["level"]): r["records"] for r in log_jobs.log_volume_hourly(spark, sf001).collect()}
+    assert got == dict(want)
+
+
+def test_latency_percentiles_are_ranked_values(spark, sf001):
+    import re
+    from collections import defaultdict
+
+    groups = defaultdict(list)
+    for _, doc in _python_records(sf001):
+        if doc and all(k in doc for k in L.REQUEST_KEYS) and isinstance(doc["duration_ms"], (int, float)):
+            if str(doc["path"]).startswith("/static"):
+                continue
+            route = re.sub(r"(?<=/)[0-9]+(?=/|$)", "{id}", doc["path"])
+            groups[(doc["method"], route)].append(float(doc["duration_ms"]))
+    rows = log_jobs.request_latency_percentiles(spark, sf001).collect()
+    assert {(r["method"], r["route"]) for r in rows} == set(groups)
+    for r in rows:
+        values = sorted(groups[(r["method"], r["route"])])
+        n = len(values)
+        assert r["requests"] == n
+        for q, col in ((0.5, "p50_ms"), (0.95, "p95_ms")):
+            ranks = [i + 1 for i, v in enumerate(values) if v == r[col]]
+            assert any(q * n - 0.01 * n - 1 <= k <= q * n + 0.01 * n + 1 for k in ranks)
