@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.operators import commands as C
@@ -142,8 +143,10 @@ def test_profile_and_admin_edits(spark):
     assert {r["seq"]: r["code"] for r in admin.collect()} == {3: None, 4: 403, 5: 404}
 
 
-def test_journal_patch_fold_equals_sequential_model(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_journal_patch_fold_equals_sequential_model(spark, data_root, scale):
     """Patches over the stored journal, checked against a row-by-row walk in seq order."""
+    sf001 = f"{data_root}/{scale}"
     got = jobs.patch_tickets(spark, sf001).toPandas().set_index("ticket_id").sort_index()
     cmds = pd.read_parquet(f"{sf001}/desk_commands.parquet").drop_duplicates("seq").sort_values("seq")
     tickets = pd.read_parquet(f"{sf001}/tickets.parquet").set_index("id")
