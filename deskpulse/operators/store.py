@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,6 +69,21 @@ def _violation(df: DataFrame, table: str, rule: str, key: str = "id") -> DataFra
     return df.select(F.lit(table).alias("table_name"), F.col(key).cast("long").alias("row_key"), F.lit(rule).alias("rule"))
 
 
+def _broken_rules(df: DataFrame, table: str, checks: list[tuple[str, Column]]) -> DataFrame:
+    """One row per (row, rule) whose check fails, from a single pass over ``df``."""
+    hits = F.array_compact(F.array(*[F.when(F.coalesce(bad, F.lit(False)), F.lit(rule)) for rule, bad in checks]))
+    return df.select(
+        F.lit(table).alias("table_name"), F.col("id").cast("long").alias("row_key"), F.explode(hits).alias("rule")
+    )
+
+
+def _present(df: DataFrame, key: str, ids: DataFrame, flag: str, broadcast: bool) -> DataFrame:
+    """``df`` with ``flag`` true where ``key`` matches an id of ``ids``."""
+    known = ids.select(F.col("id").alias(f"__{flag}"), F.lit(True).alias(flag)).dropDuplicates([f"__{flag}"])
+    known = F.broadcast(known) if broadcast else known
+    return df.join(known, df[key] == known[f"__{flag}"], "left").drop(f"__{flag}")
+
+
 def _duplicate_names(df: DataFrame, table: str, column: str) -> DataFrame:
     """Every row whose ``column`` equals another row's by lower(rtrim)."""
     keyed = df.select("id", norm(column).alias("__k"))
@@ -79,38 +94,43 @@ def _duplicate_names(df: DataFrame, table: str, column: str) -> DataFrame:
 def validate_ticket_store(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, row id, rule) broken; clean tables give no rows.
 
-    Reference checks are anti joins: lookups and teams are broadcast, users
-    and tickets are joined by key without gathering either side.
+    Each large table is read once: its reference checks become flags from
+    left joins (fixed-size lookups and teams broadcast, users and tickets
+    joined by key), and the broken rules of a row are exploded from them.
     """
     t, ev, users, teams = tables["tickets"], tables["ticket_events"], tables["users"], tables["teams"]
-    out = []
-    for col in ("title", "priority_id", "status_id", "category_id", "source_id"):
-        out.append(_violation(t.where(F.col(col).isNull()), "tickets", f"{col}_not_null"))
-    for col, dim in (
-        ("priority_id", "ticket_priorities"),
-        ("status_id", "ticket_statuses"),
-        ("category_id", "ticket_categories"),
-        ("source_id", "ticket_sources"),
-    ):
-        ids = F.broadcast(tables[dim].select(F.col("id").alias("__d")))
-        bad = t.where(F.col(col).isNotNull()).join(ids, t[col] == ids["__d"], "left_anti")
-        out.append(_violation(bad, "tickets", f"{col}_exists"))
-    uid = users.select(F.col("id").alias("__u"))
-    bad = t.where(F.col("assignee_id").isNotNull()).join(uid, t["assignee_id"] == uid["__u"], "left_anti")
-    out.append(_violation(bad, "tickets", "assignee_id_exists"))
-    tid = F.broadcast(teams.select(F.col("id").alias("__t")))
-    bad = t.where(F.col("team_id").isNotNull()).join(tid, t["team_id"] == tid["__t"], "left_anti")
-    out.append(_violation(bad, "tickets", "team_id_exists"))
-    out.append(_violation(t.where(F.length("title") > 255), "tickets", "title_max_length"))
-
-    known = t.select(F.col("id").alias("__k"))
-    bad = ev.join(known, ev["ticket_id"] == known["__k"], "left_anti")
-    out.append(_violation(bad, "ticket_events", "ticket_id_exists"))
-    out.append(_violation(ev.where(F.col("event_type").isNull()), "ticket_events", "event_type_not_null"))
+    lookups = {
+        "priority_id": "ticket_priorities",
+        "status_id": "ticket_statuses",
+        "category_id": "ticket_categories",
+        "source_id": "ticket_sources",
+    }
+    tv = t.select("id", "title", "assignee_id", "team_id", *lookups)
+    for col, dim in lookups.items():
+        tv = _present(tv, col, tables[dim], f"__has_{col}", broadcast=True)
+    tv = _present(tv, "team_id", teams, "__has_team", broadcast=True)
+    tv = _present(tv, "assignee_id", users, "__has_user", broadcast=False)
+    checks = [(f"{c}_not_null", F.col(c).isNull()) for c in ("title", *lookups)]
+    checks += [(f"{c}_exists", F.col(c).isNotNull() & F.col(f"__has_{c}").isNull()) for c in lookups]
+    checks += [
+        ("assignee_id_exists", F.col("assignee_id").isNotNull() & F.col("__has_user").isNull()),
+        ("team_id_exists", F.col("team_id").isNotNull() & F.col("__has_team").isNull()),
+        ("title_max_length", F.length("title") > 255),
+    ]
+    out = [_broken_rules(tv, "tickets", checks)]
+
+    evv = _present(ev.select("id", "ticket_id", "event_type"), "ticket_id", t, "__has_ticket", broadcast=False)
+    out.append(
+        _broken_rules(
+            evv,
+            "ticket_events",
+            [("ticket_id_exists", F.col("__has_ticket").isNull()), ("event_type_not_null", F.col("event_type").isNull())],
+        )
+    )
 
+    uv = _present(users.select("id", "team_id"), "team_id", teams, "__has_team", broadcast=True)
+    out.append(_broken_rules(uv, "users", [("team_id_exists", F.col("team_id").isNotNull() & F.col("__has_team").isNull())]))
     out.append(_duplicate_names(users, "users", "username"))
-    bad = users.where(F.col("team_id").isNotNull()).join(tid, users["team_id"] == tid["__t"], "left_anti")
-    out.append(_violation(bad, "users", "team_id_exists"))
     for name in ("ticket_priorities", "ticket_statuses", "ticket_categories", "ticket_sources", "teams"):
         out.append(_duplicate_names(tables[name], name, "name"))
 
@@ -119,3 +139,50 @@ def validate_ticket_store(tables: dict[str, DataFrame]) -> DataFrame:
         result = result.unionByName(part)
     return result
 
+
+
+# Reference SQL (DuckDB dialect) of the rule checks over the stored tables.
+VALIDATE_TICKET_STORE_SQL = """
+SELECT 'tickets' AS table_name, id AS row_key, rule FROM (
+  SELECT t.id, unnest(list_filter([
+    CASE WHEN t.title IS NULL THEN 'title_not_null' END,
+    CASE WHEN t.priority_id IS NULL THEN 'priority_id_not_null' END,
+    CASE WHEN t.status_id IS NULL THEN 'status_id_not_null' END,
+    CASE WHEN t.category_id IS NULL THEN 'category_id_not_null' END,
+    CASE WHEN t.source_id IS NULL THEN 'source_id_not_null' END,
+    CASE WHEN t.priority_id IS NOT NULL AND t.priority_id NOT IN (SELECT id FROM ticket_priorities) THEN 'priority_id_exists' END,
+    CASE WHEN t.status_id IS NOT NULL AND t.status_id NOT IN (SELECT id FROM ticket_statuses) THEN 'status_id_exists' END,
+    CASE WHEN t.category_id IS NOT NULL AND t.category_id NOT IN (SELECT id FROM ticket_categories) THEN 'category_id_exists' END,
+    CASE WHEN t.source_id IS NOT NULL AND t.source_id NOT IN (SELECT id FROM ticket_sources) THEN 'source_id_exists' END,
+    CASE WHEN t.assignee_id IS NOT NULL AND t.assignee_id NOT IN (SELECT id FROM users) THEN 'assignee_id_exists' END,
+    CASE WHEN t.team_id IS NOT NULL AND t.team_id NOT IN (SELECT id FROM teams) THEN 'team_id_exists' END,
+    CASE WHEN length(t.title) > 255 THEN 'title_max_length' END
+  ], lambda x: x IS NOT NULL)) AS rule
+  FROM tickets t
+)
+UNION ALL
+SELECT 'ticket_events', e.id, 'ticket_id_exists' FROM ticket_events e
+WHERE e.ticket_id IS NULL OR e.ticket_id NOT IN (SELECT id FROM tickets)
+UNION ALL
+SELECT 'ticket_events', id, 'event_type_not_null' FROM ticket_events WHERE event_type IS NULL
+UNION ALL
+SELECT 'users', id, 'team_id_exists' FROM users WHERE team_id IS NOT NULL AND team_id NOT IN (SELECT id FROM teams)
+UNION ALL
+SELECT 'users', id, 'username_unique' FROM users
+WHERE lower(rtrim(username)) IN (SELECT lower(rtrim(username)) FROM users GROUP BY 1 HAVING count(*) > 1)
+UNION ALL
+SELECT 'ticket_priorities', id, 'name_unique' FROM ticket_priorities
+WHERE lower(rtrim(name)) IN (SELECT lower(rtrim(name)) FROM ticket_priorities GROUP BY 1 HAVING count(*) > 1)
+UNION ALL
+SELECT 'ticket_statuses', id, 'name_unique' FROM ticket_statuses
+WHERE lower(rtrim(name)) IN (SELECT lower(rtrim(name)) FROM ticket_statuses GROUP BY 1 HAVING count(*) > 1)
+UNION ALL
+SELECT 'ticket_categories', id, 'name_unique' FROM ticket_categories
+WHERE lower(rtrim(name)) IN (SELECT lower(rtrim(name)) FROM ticket_categories GROUP BY 1 HAVING count(*) > 1)
+UNION ALL
+SELECT 'ticket_sources', id, 'name_unique' FROM ticket_sources
+WHERE lower(rtrim(name)) IN (SELECT lower(rtrim(name)) FROM ticket_sources GROUP BY 1 HAVING count(*) > 1)
+UNION ALL
+SELECT 'teams', id, 'name_unique' FROM teams
+WHERE lower(rtrim(name)) IN (SELECT lower(rtrim(name)) FROM teams GROUP BY 1 HAVING count(*) > 1)
+"""

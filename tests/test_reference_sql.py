@@ -6,12 +6,13 @@ import os
 
 import pytest
 
-from deskpulse.operators import commands, health, reports, rules, search, sla, views
+from deskpulse.operators import commands, health, reports, rules, search, sla, store, views
 from deskpulse.plans import commands as command_jobs
 from deskpulse.plans import health as health_jobs
 from deskpulse.plans import reports as report_jobs
 from deskpulse.plans import rules as rule_jobs
 from deskpulse.plans import sla as sla_jobs
+from deskpulse.plans import store as store_jobs
 from tests.helpers import rows_of, sql_rows
 
 CASES = {
@@ -49,6 +50,7 @@ CASES = {
     "gauge_levels": (health_jobs.gauge_levels, reports.GAUGE_LEVELS_SQL),
     "escalation_events": (sla_jobs.escalation_events, sla.ESCALATION_EVENTS_SQL),
     "backfill_events": (command_jobs.backfill_events, commands.BACKFILL_EVENTS_SQL),
+    "validate_ticket_store": (store_jobs.validate_ticket_store, store.VALIDATE_TICKET_STORE_SQL),
 }
 
 
