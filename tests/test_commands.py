@@ -218,3 +218,45 @@ def test_journal_job_writes_new_tables(spark, sf0001, workdir):
     assert outcomes.count() == spark.read.parquet(f"{sf0001}/desk_commands.parquet").dropDuplicates(["seq"]).count()
     written = spark.read.parquet(f"{workdir}/next/tickets.parquet")
     assert written.select("id").distinct().count() == written.count()
+
+
+def test_journal_follows_ticket_lifetimes(spark):
+    dims = standard_dims(spark)
+    tickets = frame(spark, "tickets", [ticket(1, "2025-04-01 09:00:00")])
+    events = frame(spark, "ticket_events", [{"id": 1, "ticket_id": 1, "event_type": "created", "created_at": ts("2025-04-01 09:00:00")}])
+    commands = frame(
+        spark,
+        "desk_commands",
+        [
+            cmd(2, "patch_ticket", {"title": "Too early"}, ticket_id=3),
+            cmd(3, "create_ticket", {"title": "Brand new ticket"}),
+            cmd(4, "patch_ticket", {"status": "resolved"}, ticket_id=4, at="2025-04-02 12:00:00"),
+            cmd(5, "add_note", {"message": "on the new one"}, ticket_id=4),
+            cmd(6, "delete_ticket", {}, ticket_id=4),
+            cmd(7, "add_note", {"message": "too late"}, ticket_id=4),
+        ],
+    )
+    out = apply_journal(commands, tickets, events, dims, ts("2025-04-08 00:00:00"))
+    codes = {r["seq"]: r["code"] for r in out["outcomes"].collect()}
+    assert codes == {2: 404, 3: None, 4: None, 5: None, 6: None, 7: 404}
+    assert sorted(r["id"] for r in out["tickets"].collect()) == [1]
+    assert sorted(r["ticket_id"] for r in out["ticket_events"].collect()) == [1]
+
+
+def test_journal_patch_on_created_ticket_survives(spark):
+    dims = standard_dims(spark)
+    tickets = frame(spark, "tickets", [ticket(1, "2025-04-01 09:00:00")])
+    events = frame(spark, "ticket_events", [])
+    commands = frame(
+        spark,
+        "desk_commands",
+        [
+            cmd(3, "create_ticket", {"title": "Brand new ticket"}),
+            cmd(4, "patch_ticket", {"status": "resolved"}, ticket_id=4, at="2025-04-02 12:00:00"),
+        ],
+    )
+    out = apply_journal(commands, tickets, events, dims, ts("2025-04-08 00:00:00"))
+    new = {r["id"]: r for r in out["tickets"].collect()}[4]
+    assert (new["status_id"], new["resolved_at"]) == (4, ts("2025-04-02 12:00:00").replace(tzinfo=None))
+    messages = sorted(r["message"] for r in out["ticket_events"].collect())
+    assert messages == ["Created by agent via manual", "Updated by agent: status"]
