@@ -96,3 +96,24 @@ def test_heartbeat_has_the_command_shape(spark):
     assert tick.isStreaming
     assert [f.name for f in tick.schema.fields] == [f.name for f in schemas.DESK_COMMANDS.fields]
     assert dict(tick.dtypes)["at"] == "timestamp"
+
+
+def test_in_order_incident_stream_equals_batch_despite_late_delivery(spark, sf001, workdir):
+    samples = read_table(spark, sf001, "health_samples").where(F.col("checked_at") < F.lit(dt.datetime(2025, 3, 5)))
+    # Deliver in an order unrelated to measurement time, over four files.
+    scrambled = samples.withColumn("__part", F.abs(F.hash("id")) % 4)
+    for i in range(4):
+        part = scrambled.where(F.col("__part") == i).drop("__part")
+        part.coalesce(1).write.parquet(f"{workdir}/in/part-{i:03d}")
+    # A made-up sample far in the future moves the watermark past every real sample.
+    sentinel = spark.createDataFrame(
+        [(10**12, dt.datetime(2030, 1, 1), dt.datetime(2030, 1, 1), "cpu", "sentinel-host", 1.0, None, None)],
+        schemas.HEALTH_SAMPLES,
+    )
+    sentinel.coalesce(1).write.parquet(f"{workdir}/in/part-004")
+    stream = stream_of(spark, f"{workdir}/in", "health_samples")
+    J.stream_incidents(stream, f"{workdir}/ckpt", f"{workdir}/out", ONCE, reorder_delay="30 days").awaitTermination()
+    got = {r["id"]: r["incident_id"] for r in spark.read.parquet(f"{workdir}/out/health_checks").collect()}
+    labelled = H.label_incidents(H.classify(H.normalise_samples(samples)))
+    want = {r["id"]: r["incident_id"] for r in H.health_log(labelled).collect()}
+    assert got == want
