@@ -239,3 +239,32 @@ SELECT id AS ticket_id, 'escalated' AS event_type, NULL::VARCHAR AS author,
        TIMESTAMPTZ '2025-04-01 00:00:00+00' AS created_at
 FROM run WHERE newly_escalated
 """
+
+
+def breaches_due_soon(
+    t: DataFrame, dims: Dims, as_of: _dt.datetime, hours: float = 4.0, policy: SlaPolicy = DEFAULT_SLA
+) -> DataFrame:
+    """Active tickets not yet overdue whose response deadline falls within the next ``hours``.
+
+    One projection over the SLA clock: a deadline in (as_of, as_of + hours]
+    qualifies. ``minutes_left`` is the exact time to the deadline.
+    """
+    clock = sla_clock(t, dims, as_of, policy)
+    horizon = as_of + _dt.timedelta(hours=hours)
+    due = clock.where(~F.col("overdue") & (F.col("sla_deadline") <= F.lit(horizon)))
+    people = t.select("id", "assignee", "team_id")
+    return due.join(people, "id").select(
+        "id", "priority", "team_id", "assignee", "sla_deadline",
+        ((F.unix_micros("sla_deadline") - F.unix_micros(F.lit(as_of))).cast("double") / F.lit(60_000_000.0)).alias(
+            "minutes_left"
+        ),
+    )
+
+
+BREACHES_DUE_SOON_SQL = """
+WITH c AS (""" + SLA_CLOCK_SQL + """)
+SELECT c.id, c.priority, t.team_id, t.assignee, c.sla_deadline,
+       (epoch_us(c.sla_deadline) - epoch_us(TIMESTAMPTZ '2025-04-01 00:00:00+00'))::DOUBLE / 60000000 AS minutes_left
+FROM c JOIN tickets t ON t.id = c.id
+WHERE NOT c.overdue AND c.sla_deadline <= TIMESTAMPTZ '2025-04-01 04:00:00+00'
+"""

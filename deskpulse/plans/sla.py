@@ -35,6 +35,10 @@ def sla_clock(spark: SparkSession, location: str) -> DataFrame:
     return E.sla_clock(read_table(spark, location, "tickets"), read_dims(spark, location), SNAPSHOT_AS_OF)
 
 
+def breaches_due_soon(spark: SparkSession, location: str) -> DataFrame:
+    return E.breaches_due_soon(read_table(spark, location, "tickets"), read_dims(spark, location), SNAPSHOT_AS_OF, 4.0)
+
+
 def escalation_run(spark: SparkSession, location: str) -> DataFrame:
     return _run(spark, location).select(*RUN_COLUMNS)
 

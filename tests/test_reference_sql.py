@@ -51,6 +51,7 @@ CASES = {
     "escalation_events": (sla_jobs.escalation_events, sla.ESCALATION_EVENTS_SQL),
     "backfill_events": (command_jobs.backfill_events, commands.BACKFILL_EVENTS_SQL),
     "validate_ticket_store": (store_jobs.validate_ticket_store, store.VALIDATE_TICKET_STORE_SQL),
+    "breaches_due_soon": (sla_jobs.breaches_due_soon, sla.BREACHES_DUE_SOON_SQL),
 }
 
 
