@@ -117,3 +117,18 @@ def test_in_order_incident_stream_equals_batch_despite_late_delivery(spark, sf00
     labelled = H.label_incidents(H.classify(H.normalise_samples(samples)))
     want = {r["id"]: r["incident_id"] for r in H.health_log(labelled).collect()}
     assert got == want
+
+
+def test_gauge_stream_snapshot_equals_batch_gauges(spark, sf001, workdir):
+    from deskpulse.operators import reports as R
+    from deskpulse.sources.tables import read_dims
+
+    samples = read_table(spark, sf001, "health_samples")
+    land(samples, f"{workdir}/in", 3)
+    J.stream_gauges(stream_of(spark, f"{workdir}/in", "health_samples"), sf001, f"{workdir}/ckpt", workdir, ONCE).awaitTermination()
+    written = spark.read.parquet(f"{workdir}/gauges")
+    last = written.agg(F.max("batch_id")).first()[0]
+    got = {(r["metric"], r["label"]): r["value"] for r in written.where(F.col("batch_id") == last).collect()}
+    health = {("health_checks", f"{r['check_type']}/{r['status']}"): r["total"] for r in H.health_gauges(H.classify_samples(samples)).collect()}
+    tickets = {(r["metric"], r["label"]): r["value"] for r in R.ticket_gauge_snapshot(read_table(spark, sf001, "tickets"), read_dims(spark, sf001)).collect()}
+    assert got == {**health, **tickets}
