@@ -13,6 +13,7 @@ BATCH_JOBS = [
     reports.agent_workload, reports.attach_events, reports.active_in_category, sla.escalation_run, sla.escalation_replay,
     health.detect_incidents, health.monitor_samples, health.sustained_load, logs.ingest_service_logs,
     logs.request_latency_percentiles, rules.report_bursts, rules.expiring_certificates, commands.create_tickets,
+    reports.first_response_times, sla.breaches_due_soon, health.incident_ticket_load, commands.patch_tickets,
 ]
 
 
