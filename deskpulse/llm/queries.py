@@ -4,11 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm import benchmark_overlap, byte_pairs, chat_format, language_gru, pivot_search, url_policy
+from deskpulse.llm import (
+    balanced_shards,
+    benchmark_overlap,
+    byte_pairs,
+    chat_format,
+    credential_links,
+    language_gru,
+    pivot_search,
+    url_policy,
+    warc_bundles,
+)
 from deskpulse.llm import near_duplicates as duplicates
+from deskpulse.session import scratch_path
 
 URL_RULES = (
     url_policy.Rule("block", "net", "/"),
@@ -22,6 +33,15 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives, as it reads from there: equal payloads are stored once."""
+    archive = scratch_path(spark, "archive")
+    # The pages tell no time of their crawl.
+    index = warc_bundles.write_archive(_table(spark, folder, "pages"), archive, date="1970-01-01T00:00:00Z")
+    records = warc_bundles.read_archive(index, archive)
+    return records.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from three quarters of them, so that the rest measures accuracy."""
     documents = _table(spark, folder, "documents")
@@ -33,6 +53,23 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets: counts of the certain kinds, a digest of their spans, and all spans."""
+    found = credential_links.find_secrets(_table(spark, folder, "documents"), keep=["doc_id"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    certain = ("assign", "access", "hex")
+    counts = [count(kind) for kind in certain]
+    base = F.filter("secrets", lambda s: s["kind"].isin(*certain))
+    digest = F.sha2(listed(base).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the URL policy allows, aliases included."""
     pages = _table(spark, folder, "pages")
@@ -98,6 +135,20 @@ def chat_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 24 shards of equal row counts, copies of a text together."""
+    text = F.col("text").cast("binary")
+    documents = _table(spark, folder, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce(text, F.lit("").cast("binary"))).alias("text_crc32"),
+        F.sha2(text, 256).alias("digest"),
+    )
+    placed = balanced_shards.balanced_shards(documents, F.col("digest"), shards=24)
+    grown = F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown)
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 largest inner products of every 20th embedding with all others, in fixed point."""
     rows = _table(spark, folder, "embeddings").select("vec_id", "embedding")

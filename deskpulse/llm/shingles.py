@@ -84,10 +84,10 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             if low == high or not valid[begin + i]:
                 yield np.zeros(0, np.uint64)
             elif high - low < words:
-                whole = hashes[low]
-                for h in hashes[low + 1 : high]:
-                    whole = _mixed(whole * np.uint64(5) + h)
-                yield np.array([whole])
+                whole = hashes[low : low + 1]
+                for k in range(low + 1, high):
+                    whole = _mixed(whole * np.uint64(5) + hashes[k : k + 1])
+                yield whole
             else:
                 yield np.unique(joined[low : high - words + 1])
         begin = end
