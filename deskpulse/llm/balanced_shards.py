@@ -56,17 +56,15 @@ def balanced_shards(documents: DataFrame, group: Column, shards: int = 24, round
     current = stored(current, "labels")
     for _ in range(rounds):
         votes = current.where("linked").groupBy("unit", "shard").count()
-        sizes = current.groupBy("shard").count()
         # Ties go to the shard that a hash of the unit prefers.
         best = F.max_by("shard", F.struct("count", F.xxhash64("unit", "shard"))).alias("wanted")
         votes = stored(votes.groupBy("unit").agg(best, F.sum("count").alias("members")), "votes")
-        moves = current.where("linked").join(votes, "unit").where("shard != wanted")
+        linked = current.where("linked").join(votes, "unit")
         step = F.pmod(F.xxhash64("unit", F.lit(3)), F.lit(STEPS))
-        asked = moves.groupBy("wanted", step.alias("step")).count()
-        leaving = moves.groupBy("shard").agg(F.count(F.lit(1)).alias("leaving"))
-        room = sizes.join(leaving, "shard", "left").select(
-            F.col("shard").alias("wanted"), (1.02 * total / shards - F.col("count") + F.coalesce("leaving", F.lit(0))).alias("room")
-        )
+        asked = linked.where("shard != wanted").groupBy("wanted", step.alias("step")).count()
+        # Rows without links make way in the end, so only linked ones that stay take room.
+        staying = linked.where("shard = wanted").groupBy("wanted").agg(F.count(F.lit(1)).alias("staying"))
+        room = staying.select("wanted", (total / shards - F.col("staying")).alias("room"))
         so_far = F.sum("count").over(Window.partitionBy("wanted").orderBy("step"))
         admitted = asked.withColumn("so_far", so_far).join(F.broadcast(room), "wanted", "left")
         admitted = admitted.where(F.col("so_far") <= F.coalesce("room", F.lit(total / shards)))
