@@ -59,8 +59,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document (little-endian unsigned 32-bit integers) and whether they decode to its text."""
     vocabulary = byte_pairs.shared_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokens = docs.select("doc_id", "lang", "source", "text", byte_pairs.encode_text(F.col("text"), vocabulary).alias("ids"))
-    exact = byte_pairs.decode_ids(F.col("ids"), vocabulary) == F.coalesce("text", F.lit(""))
+    made = byte_pairs.encode_and_decode(F.col("text"), vocabulary)
+    tokens = docs.select("doc_id", "lang", "source", "text", made.alias("made")).select("*", "made.*")
+    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     count = (F.octet_length("ids") / 4).cast("long")
     return tokens.select("doc_id", "lang", "source", count.alias("n_tokens"), "ids", exact.alias("exact"))
 

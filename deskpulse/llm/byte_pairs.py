@@ -32,7 +32,7 @@ LATIN_WORDS = (
 #: Anything but Latin letters, plain digits and common punctuation, such as other scripts and superscript digits.
 NOT_LATIN = "[^\x00-\xb1\xb4-\xb8\xba\xbb\xbf-\u02af\u2010-\u2027]"
 #: A worker remembers at most this many words, each of at most KEPT_CHARS characters.
-KEPT_WORDS, KEPT_CHARS = 400_000, 40
+KEPT_WORDS, KEPT_CHARS = 250_000, 40
 
 
 def byte_symbols() -> list[str]:
@@ -176,3 +176,20 @@ def decode_ids(ids: Column, vocabulary: Broadcast) -> Column:
             yield pa.array([decode(r.as_py()) if r.is_valid else None for r in rows], pa.string())
 
     return decoded(ids)
+
+
+def encode_and_decode(text: Column, vocabulary: Broadcast) -> Column:
+    """Struct (ids, decoded) of whole texts: what encode_text returns, and the text that these ids decode to.
+
+    Both come from one Python worker, which halves the memory that two take.
+    """
+
+    @F.arrow_udf("ids binary, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode, decode = encoder(vocabulary.value), decoder(vocabulary.value)
+        for texts in batches:
+            ids = pa.array([encode(t.as_py() or "") for t in texts], pa.binary())
+            decoded = pa.array((decode(i.as_py()) for i in ids), pa.string(), size=len(ids))
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return both(text)

@@ -79,11 +79,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     vocabulary = byte_pairs.shared_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    ids = byte_pairs.encode_text(F.col("text"), vocabulary)
     return (
         _table(spark, folder, "documents")
-        .select("doc_id", ids.alias("ids"))
-        .select("doc_id", "ids", byte_pairs.decode_ids(F.col("ids"), vocabulary).alias("decoded"))
+        .select("doc_id", byte_pairs.encode_and_decode(F.col("text"), vocabulary).alias("made"))
+        .select("doc_id", "made.*")
         .select(
             "doc_id",
             (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
