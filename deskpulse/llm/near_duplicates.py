@@ -30,6 +30,10 @@ from deskpulse.llm.storage import stored
 BINS, BAND_ROWS = 128, 4
 #: At most about this many members of a bucket meet in one tile.
 TILE_ROWS = 1024
+#: Sets of at most this many shingles are compared exactly within a tile.
+SMALL_SET = 256
+#: Slots of a coarse filter that keeps most unneeded sets out of a shuffle; a table of so many rows is broadcast.
+SLOTS = 1 << 18
 
 PROFILE = "doc_id long, n_shingles long, node binary, shingles binary, sketch binary, bands array<long>"
 
@@ -117,26 +121,41 @@ def confirm_pairs(percent: int):
 
 
 def similar_in_tile(percent: int):
-    """A pandas function that finds pairs of one tile whose signatures may belong to linked texts.
+    """A pandas function that finds pairs of one tile whose texts are linked, or may be, and of different components.
 
-    The estimate may fall short of the true similarity by five standard
-    deviations, of which short texts have wide ones.
+    Small sets come along and decide. Of larger ones the signatures tell the
+    similarity, which the estimate may miss by five standard deviations.
     """
 
     def run(tile: pd.DataFrame) -> pd.DataFrame:
         sketches = np.frombuffer(b"".join(tile["sketch"]), np.uint8).reshape(len(tile), -1)
-        sizes, nodes = tile["n_shingles"].to_numpy(), tile["node"].to_numpy()
-        roots = pd.factorize(tile["root"])[0]
-        least = percent / 100 - 5 * np.sqrt(percent / 100 * (1 - percent / 100) / np.minimum(sizes, sketches.shape[1]))
+        sizes, nodes, roots = tile["n_shingles"].to_numpy(), tile["node"].to_numpy(), pd.factorize(tile["root"])[0]
+        share = percent / 100
+        least = share - 5 * (share * (1 - share) / sketches.shape[1]) ** 0.5
+        # All small sets in one row of codes, so that one look-up counts what a set shares with each.
+        small = np.flatnonzero(sizes <= SMALL_SET)
+        codes = np.unique(np.frombuffer(b"".join(tile["shingles"].iloc[small]), np.uint32), return_inverse=True)[1]
+        starts = np.cumsum(sizes[small]) - sizes[small]
+        place = np.full(len(tile), -1)
+        place[small] = np.arange(len(small))
+        marked = np.zeros(len(codes), bool)
         found = []
         for i in range(len(tile) - 1):
-            rest = slice(i + 1, None)
-            fits = (roots[rest] != roots[i]) & (
-                100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i])
-            )
-            near = np.flatnonzero(fits) + i + 1
-            alike = (sketches[near] == sketches[i]).mean(axis=1)
-            found += [(nodes[i], nodes[j]) for j in near[alike >= np.minimum(least[near], least[i])]]
+            later = slice(i + 1, None)
+            alike_in_size = 100 * np.minimum(sizes[later], sizes[i]) >= percent * np.maximum(sizes[later], sizes[i])
+            near = np.flatnonzero((roots[later] != roots[i]) & alike_in_size) + i + 1
+            if not len(near):
+                continue
+            exact = near[(place[near] >= 0) & (place[i] >= 0)]
+            if len(exact):
+                own = codes[starts[place[i]] : starts[place[i]] + sizes[i]]
+                marked[own] = True
+                shared = np.add.reduceat(marked[codes].astype(np.int64), starts)[place[exact]]
+                marked[own] = False
+                exact = exact[100 * shared >= percent * (sizes[i] + sizes[exact] - shared)]
+            rest = near[(place[near] < 0) | (place[i] < 0)]
+            rest = rest[(sketches[rest] == sketches[i]).mean(axis=1) >= least]
+            found += [(nodes[i], nodes[j]) for j in (*exact, *rest)]
         return pd.DataFrame(found, columns=["a", "b"])
 
     return run
@@ -174,18 +193,22 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     # Equal sets are one node, held by the smallest doc_id.
     nodes = stored(profile.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "nodes")
 
-    def of_nodes(columns: list[str], wanted: DataFrame) -> DataFrame:
-        rows = profile.where("node is not null").select("node", "doc_id", *columns)
+    def of_nodes(rows: DataFrame, wanted: DataFrame, columns: list[str]) -> DataFrame:
         same = (rows["node"] == wanted["node"]) & rows["doc_id"].eqNullSafe(wanted["doc_id"])
-        return rows.join(wanted, same).select(rows["node"], rows["doc_id"], *columns)
+        return rows.join(wanted, same).select(rows["node"], *columns)
 
-    buckets = stored(of_nodes(["bands"], nodes).select("node", "doc_id", F.explode("bands").alias("bucket")), "buckets")
+    filled = profile.where("node is not null")
+    banded = stored(of_nodes(filled.select("node", "doc_id", "bands"), nodes, ["bands"]), "bands")
+    buckets = banded.select("node", F.explode("bands").alias("bucket"))
     hubs = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    shared = stored(buckets.join(hubs.select("bucket", "hub"), "bucket"), "shared")
-    sets = stored(
-        of_nodes(["n_shingles", "shingles", "sketch"], shared.select("node", "doc_id").distinct()).dropDuplicates(["node"]),
-        "sets",
-    )
+    shared = stored(buckets.join(stored(hubs.select("bucket", "hub"), "hubs"), "bucket"), "shared")
+
+    needed = stored(nodes.join(shared.select("node").distinct(), "node", "left_semi"), "needed")
+    slot = F.pmod(F.xxhash64("node"), F.lit(SLOTS)).alias("slot")
+    likely = filled.select("node", "doc_id", "n_shingles", "shingles", "sketch", slot)
+    likely = likely.join(F.broadcast(needed.select(slot).distinct()), "slot", "left_semi")
+    sets = of_nodes(likely, needed, ["n_shingles", "shingles", "sketch"]).dropDuplicates(["node"])
+    sets = stored(sets, "sets")
     stars = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = _confirmed(stars, sets, percent)
     roots = stored(connected_components(links), "roots")
@@ -199,11 +222,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     mixed = stored(mixed.where("low != high").select("bucket", F.ceil(F.col("size") / TILE_ROWS).alias("parts")), "mixed")
     part = F.pmod(F.xxhash64("node", "bucket"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    small = F.when(F.col("n_shingles") <= SMALL_SET, F.col("shingles"))
     tiles = (
         members.join(mixed, "bucket")
         .select("bucket", "node", "root", part.alias("part"), other.alias("other"))
         .select("bucket", "node", "root", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
-        .join(sets.select("node", "n_shingles", "sketch"), "node")
+        .join(sets.select("node", "n_shingles", "sketch", small.alias("shingles")), "node")
     )
     alike = tiles.groupBy("bucket", "x", "y").applyInPandas(similar_in_tile(percent), "a binary, b binary").distinct()
     more = _confirmed(alike, sets, percent)
