@@ -217,9 +217,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     members = shared.select("bucket", "node").join(roots, "node", "left")
     members = stored(members.select("bucket", "node", F.coalesce("root", "node").alias("root")), "members")
     mixed = members.groupBy("bucket").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("size")
+        F.min("root").alias("low"),
+        F.max("root").alias("high"),
+        F.count(F.lit(1)).alias("size"),
+        F.bit_xor(F.xxhash64("node")).alias("all"),
     )
-    mixed = stored(mixed.where("low != high").select("bucket", F.ceil(F.col("size") / TILE_ROWS).alias("parts")), "mixed")
+    # Two texts often meet in several buckets; of buckets with the same members, one is enough.
+    mixed = mixed.where("low != high").dropDuplicates(["low", "high", "size", "all"])
+    mixed = stored(mixed.select("bucket", F.ceil(F.col("size") / TILE_ROWS).alias("parts")), "mixed")
     part = F.pmod(F.xxhash64("node", "bucket"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     small = F.when(F.col("n_shingles") <= SMALL_SET, F.col("shingles"))
