@@ -86,14 +86,15 @@ def read_turns(formatted: str) -> list[dict]:
     return turns
 
 
-@F.arrow_udf(FORMATTED)
-def _format(conversations: pa.Array) -> pa.Array:
-    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    attachment = pa.struct(
-        [("turn", pa.int64()), ("place", pa.int64()), ("type", pa.string()), ("ref", pa.string()), ("tokens", pa.int64())]
-    )
-    kind = pa.struct([("formatted", pa.string()), ("loss", pa.list_(span)), ("attachments", pa.list_(attachment))])
-    return pa.array([format_turns(turns) for turns in conversations.to_pylist()], kind)
+def _formatted(turns: Column) -> Column:
+    @F.arrow_udf(FORMATTED)
+    def formatted(conversations: pa.Array) -> pa.Array:
+        span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+        fields = [("turn", pa.int64()), ("place", pa.int64()), ("type", pa.string()), ("ref", pa.string()), ("tokens", pa.int64())]
+        kind = [("formatted", pa.string()), ("loss", pa.list_(span)), ("attachments", pa.list_(pa.struct(fields)))]
+        return pa.array([format_turns(turns) for turns in conversations.to_pylist()], pa.struct(kind))
+
+    return formatted(turns)
 
 
 def format_conversations(conversations: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     """
     parts = F.col("parts").cast(PARTS) if "parts" in conversations.columns else text_part(F.col("text"))
     turns = F.sort_array(F.collect_list(F.struct(F.col("turn"), F.col("role"), parts.alias("parts"))))
-    return conversations.groupBy("conv_id").agg(turns.alias("turns")).select("conv_id", _format("turns").alias("r")).select(
+    return conversations.groupBy("conv_id").agg(turns.alias("turns")).select("conv_id", _formatted(F.col("turns")).alias("r")).select(
         "conv_id", "r.*"
     )
 
