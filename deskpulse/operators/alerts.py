@@ -217,7 +217,7 @@ def deliver_alerts(
                     errors.append(None if ok else "sender returned false")
                 except Exception as exc:  # a failing sender must not stop delivery
                     outcomes.append("failed")
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame(
                 {
                     "kind": pdf["kind"],

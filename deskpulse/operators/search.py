@@ -89,11 +89,11 @@ def team_tickets(t: DataFrame, users: DataFrame, teams: DataFrame, username: str
 def get_tickets(spark: SparkSession, t: DataFrame, ids: list[int]) -> DataFrame:
     """One row per distinct requested id, with ``found`` and the ticket's title and status id.
 
-    The request list is a parameter of bounded size, so it is broadcast.
+    The request list is a parameter of bounded size, so it filters the scan before the join.
     """
     wanted = spark.createDataFrame([(int(i),) for i in dict.fromkeys(ids)], T.StructType([T.StructField("id", T.LongType())]))
-    hits = t.select("id", "title", "status_id", F.lit(True).alias("__hit"))
-    out = F.broadcast(wanted).join(hits, "id", "left")
+    hits = t.where(F.col("id").isin([int(i) for i in ids])).select("id", "title", "status_id", F.lit(True).alias("__hit"))
+    out = wanted.join(hits, "id", "left")
     return out.select("id", F.coalesce("__hit", F.lit(False)).alias("found"), "title", "status_id")
 
 

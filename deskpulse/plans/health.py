@@ -9,7 +9,8 @@ from deskpulse.config import JOURNAL_END
 from deskpulse.operators import alerts as A
 from deskpulse.operators import health as H
 from deskpulse.operators import reports as R
-from deskpulse.sources.tables import read_dims, read_table
+from deskpulse.session import scratch_path
+from deskpulse.sources.tables import read_dims, read_table, written_once
 
 
 def _samples(spark: SparkSession, location: str) -> DataFrame:
@@ -29,7 +30,11 @@ def detect_incidents(spark: SparkSession, location: str) -> DataFrame:
 
 
 def monitor_samples(spark: SparkSession, location: str) -> DataFrame:
-    return H.health_log(_labelled(spark, location))
+    """Monitor all samples: writes the health log, a ticket per incident and alerts to a fresh folder; returns the log."""
+    folder = scratch_path(spark, "monitor")
+    written_once(incident_ticket_load(spark, location), folder, "tickets")
+    written_once(new_ticket_alerts(spark, location), folder, "outbox")
+    return written_once(H.health_log(_labelled(spark, location)), folder, "health_checks")
 
 
 def incident_tickets(spark: SparkSession, location: str) -> DataFrame:

@@ -19,7 +19,8 @@ from deskpulse import schemas
 from deskpulse.config import DEFAULT_SLA, SNAPSHOT_AS_OF, SlaPolicy
 from deskpulse.operators import alerts as A
 from deskpulse.operators import sla as E
-from deskpulse.sources.tables import read_dims, read_table
+from deskpulse.session import scratch_path
+from deskpulse.sources.tables import read_dims, read_table, table_path, write_store, written_once
 
 RUN_COLUMNS = [
     "id", "sla_hours", "age_hours", "overdue", "newly_breached", "newly_escalated", "status",
@@ -40,7 +41,9 @@ def breaches_due_soon(spark: SparkSession, location: str) -> DataFrame:
 
 
 def escalation_run(spark: SparkSession, location: str) -> DataFrame:
-    return _run(spark, location).select(*RUN_COLUMNS)
+    """One SLA run at the snapshot time, written to a fresh folder; returns its active tickets as stored."""
+    folder = write_escalation(spark, location, scratch_path(spark, "escalation"), SNAPSHOT_AS_OF)
+    return spark.read.parquet(table_path(folder, "active")).select(*RUN_COLUMNS)
 
 
 def escalation_events(spark: SparkSession, location: str) -> DataFrame:
@@ -69,10 +72,10 @@ def escalation_replay(spark: SparkSession, location: str) -> DataFrame:
 
 
 def deliver_alerts(spark: SparkSession, location: str) -> DataFrame:
-    """Dry-run delivery of the snapshot run's alerts through a payload-checking sender."""
+    """Dry-run delivery of the snapshot run's alerts through a payload-checking sender; sends once and keeps the outcomes."""
     run = _run(spark, location)
     outbox = A.breach_alerts(run).unionByName(A.escalation_alerts(run))
-    return A.deliver_alerts(outbox, None, A.json_payload_sender)
+    return written_once(A.deliver_alerts(outbox, None, A.json_payload_sender), scratch_path(spark, "delivery"), "outcomes")
 
 
 def run_escalation(
@@ -83,6 +86,19 @@ def run_escalation(
     policy: SlaPolicy = DEFAULT_SLA,
     event_id_base: int | None = None,
 ) -> DataFrame:
+    """One escalation run, written as by ``write_escalation``; returns its summary."""
+    folder = write_escalation(spark, source, target, as_of, policy, event_id_base)
+    return spark.read.parquet(table_path(folder, "summary"))
+
+
+def write_escalation(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    as_of: _dt.datetime,
+    policy: SlaPolicy = DEFAULT_SLA,
+    event_id_base: int | None = None,
+) -> str:
     """One escalation run at ``as_of`` from the store at ``source``, written under ``target``.
 
     Writes ``tickets`` (the full new snapshot), ``ticket_events`` (existing
@@ -90,7 +106,7 @@ def run_escalation(
     and escalation alerts) and ``summary`` into a new folder named by the run
     instant, then a ``_COMPLETE`` marker; nothing written before is replaced.
     Event ids continue after the largest existing id, ordered by ticket id,
-    so a replayed run writes the same ids. Returns the summary.
+    so a replayed run writes the same ids. The folder is a complete store; returns its path.
     """
     tickets = read_table(spark, source, "tickets")
     events = read_table(spark, source, "ticket_events")
@@ -99,16 +115,14 @@ def run_escalation(
     run_dir = f"{target.rstrip('/')}/run={as_of.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
 
     snapshot = passed.select(*[f.name for f in schemas.TICKETS.fields])
-    snapshot.write.parquet(f"{run_dir}/tickets.parquet")
-
-    run = passed.where(F.col("active"))
+    run = written_once(passed.where(F.col("active")), run_dir, "active")
     if event_id_base is None:
         event_id_base = events.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     new_events = E.escalation_events(run, as_of).select(
         (F.lit(event_id_base) + F.col("ticket_id")).alias("id"),
         "author", "ticket_id", "event_type", "message", "created_at",
     )
-    events.unionByName(new_events).write.parquet(f"{run_dir}/ticket_events.parquet")
+    write_store(spark, source, run_dir, {"tickets": snapshot, "ticket_events": events.unionByName(new_events)})
 
     outbox = A.breach_alerts(run).unionByName(A.escalation_alerts(run)).withColumn("created_at", F.lit(as_of))
     outbox.write.parquet(f"{run_dir}/outbox.parquet")
@@ -116,4 +130,4 @@ def run_escalation(
     summary = E.escalation_summary(run).withColumn("as_of", F.lit(as_of))
     summary.write.parquet(f"{run_dir}/summary.parquet")
     spark.createDataFrame([(as_of,)], "as_of timestamp").write.parquet(f"{run_dir}/_COMPLETE")
-    return spark.read.parquet(f"{run_dir}/summary.parquet")
+    return run_dir

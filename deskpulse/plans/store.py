@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,9 @@ def latest_batch(spark: SparkSession, target: str) -> str | None:
     """The folder of the last complete batch written under ``target``, if any."""
     try:
         rows = spark.read.parquet(f"{target.rstrip('/')}/{LATEST}").orderBy(F.desc("written_at")).limit(1).collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return rows[0]["batch"] if rows else None
 

@@ -8,27 +8,25 @@ from pyspark.sql import SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make the session read and print timestamps in UTC, and push simple aggregates into scans.
+    """Make the session read and print timestamps in UTC.
 
     All stored instants are UTC; day and hour buckets are UTC calendar units.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # Plain MIN/MAX/COUNT over a Parquet scan (the largest id of a table) are
-    # answered from file footers instead of reading the column.
-    spark.conf.set("spark.sql.parquet.aggregatePushdown", "true")
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the session has
-    none, a folder under the warehouse location is taken and registered as
-    the checkpoint directory.
+    Uses the cluster's ``spark.checkpoint.dir``. Only a local session may go
+    without: it gets a folder under the warehouse location.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_deskpulse_checkpoints"
         sc.setCheckpointDir(root)

@@ -54,6 +54,27 @@ def write_table(df: DataFrame, location: str, name: str, mode: str = "append") -
     df.select(*cols).write.mode(mode).parquet(table_path(location, name))
 
 
+STORE_TABLES = ["tickets", "ticket_events", "users", "teams", *schemas.LOOKUP_TABLES]
+
+
+def write_store(spark: SparkSession, source: str, target: str, changed: dict[str, DataFrame]) -> None:
+    """Write a complete new store: the changed tables, and those of ``source`` that did not change.
+
+    ``read_table`` and every job read ``target`` like any other store. It must
+    not hold these tables yet: earlier results are never replaced.
+    """
+    kept = {name: read_table(spark, source, name) for name in STORE_TABLES if name not in changed}
+    for name, df in (kept | changed).items():
+        write_table(df, target, name, "errorifexists")
+
+
+def written_once(df: DataFrame, location: str, name: str) -> DataFrame:
+    """Write a job's rows and return them as stored, so that reading them again runs nothing again."""
+    path = table_path(location, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Dims:
     """The six dimension tables of the ticket store."""
