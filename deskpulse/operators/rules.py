@@ -69,9 +69,10 @@ def report_bursts(
         "__slice", F.col("__slice") - 1
     )
     ahead = m.withColumn("__own", F.lit(True)).unionByName(borrowed_head.withColumn("__own", F.lit(False)))
-    w_ahead = Window.partitionBy("__slice").orderBy("__t").rangeBetween(0, width_us)
-    counted = ahead.withColumn("__n", F.count(F.lit(1)).over(w_ahead))
-    anchors = counted.where(F.col("__own") & (F.col("__n") >= F.lit(n))).select("id", "__t", "__slice")
+    # The first of several tickets of one instant sees all of them ahead, so that instant is found.
+    nth = F.lead("__t", n - 1).over(Window.partitionBy("__slice").orderBy("__t"))
+    counted = ahead.withColumn("__nth", nth)
+    anchors = counted.where(F.col("__own") & (F.col("__nth") <= F.col("__t") + width_us)).select("id", "__t", "__slice")
 
     # 2. Group starts: a new group when an anchor is later than the previous anchor's window.
     per_slice = anchors.groupBy("__slice").agg(F.min("__t").alias("__first"), F.max("__t").alias("__last"))
@@ -102,11 +103,14 @@ def report_bursts(
     )
     marks = a.unionByName(borrowed_tail).select("__slice", "__t", "__group", F.lit(None).cast("long").alias("id"))
     tickets = m.select("__slice", "__t", F.lit(None).cast("long").alias("__group"), "id")
-    w_back = Window.partitionBy("__slice").orderBy("__t").rangeBetween(-width_us, 0)
+    # Anchors stand before tickets of the same instant, so the last anchor so far is the nearest.
+    so_far = Window.partitionBy("__slice").orderBy("__t", F.col("__group").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    anchor = F.when(F.col("__group").isNotNull(), F.struct("__t", "__group"))
     covered = (
         marks.unionByName(tickets)
-        .withColumn("__g", F.max("__group").over(w_back))
-        .where(F.col("id").isNotNull() & F.col("__g").isNotNull())
+        .withColumn("__a", F.last(anchor, ignorenulls=True).over(so_far))
+        .where(F.col("id").isNotNull() & (F.col("__a.__t") >= F.col("__t") - width_us))
+        .withColumn("__g", F.col("__a.__group"))
     )
     groups = covered.groupBy("__g").agg(
         F.min_by("id", F.struct("__t", "id")).alias("first_ticket_id"),

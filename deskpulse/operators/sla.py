@@ -30,8 +30,10 @@ def _status_id(dims: Dims, name: str) -> Column:
     return F.lit(ids[0]).cast("long") if ids else F.lit(None).cast("long")
 
 
-def sla_clock(t: DataFrame, dims: Dims, as_of: _dt.datetime, policy: SlaPolicy = DEFAULT_SLA) -> DataFrame:
-    """For every active ticket: SLA hours, deadline, age in hours and whether it is overdue."""
+def sla_clock(
+    t: DataFrame, dims: Dims, as_of: _dt.datetime, policy: SlaPolicy = DEFAULT_SLA, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """For every active ticket: SLA hours, deadline, age in hours and whether it is overdue, then the columns of ``keep``."""
     v = join_name(t, dims.statuses, "status_id", "status", how="inner").where(
         F.col("status").isin(*policy.active_statuses)
     )
@@ -45,6 +47,7 @@ def sla_clock(t: DataFrame, dims: Dims, as_of: _dt.datetime, policy: SlaPolicy =
         deadline.alias("sla_deadline"),
         hours_between("created_at", F.lit(as_of)).alias("age_hours"),
         (F.lit(as_of) > deadline).alias("overdue"),
+        *keep,
     )
 
 
@@ -249,11 +252,10 @@ def breaches_due_soon(
     One projection over the SLA clock: a deadline in (as_of, as_of + hours]
     qualifies. ``minutes_left`` is the exact time to the deadline.
     """
-    clock = sla_clock(t, dims, as_of, policy)
+    clock = sla_clock(t, dims, as_of, policy, keep=("assignee", "team_id"))
     horizon = as_of + _dt.timedelta(hours=hours)
     due = clock.where(~F.col("overdue") & (F.col("sla_deadline") <= F.lit(horizon)))
-    people = t.select("id", "assignee", "team_id")
-    return due.join(people, "id").select(
+    return due.select(
         "id", "priority", "team_id", "assignee", "sla_deadline",
         ((F.unix_micros("sla_deadline") - F.unix_micros(F.lit(as_of))).cast("double") / F.lit(60_000_000.0)).alias(
             "minutes_left"

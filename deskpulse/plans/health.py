@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +51,11 @@ def new_ticket_alerts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def recent_checks(spark: SparkSession, location: str) -> DataFrame:
-    return H.recent_checks(H.health_log(_labelled(spark, location)), 50)
+    """The latest 50 checks. Incidents are looked for only in the histories of the targets among them."""
+    checks = H.classify(H.normalise_samples(_samples(spark, location)))
+    latest = checks.select(*H.KEY, "checked_at", "id").distinct().orderBy(F.desc("checked_at"), F.desc("id")).limit(50)
+    of_targets = checks.join(F.broadcast(latest.select(*H.KEY).distinct()), H.KEY, "left_semi")
+    return H.recent_checks(H.health_log(H.label_incidents(of_targets)), 50)
 
 
 def health_gauges(spark: SparkSession, location: str) -> DataFrame:
@@ -68,7 +74,23 @@ def approx_failing_targets_daily(spark: SparkSession, location: str) -> DataFram
     return H.failing_targets_daily(H.classify_samples(_samples(spark, location)))
 
 
-def gauge_refresh(spark: SparkSession, location: str, observed_at=JOURNAL_END) -> DataFrame:
+def gauge_refresh(spark: SparkSession, location: str, observed_at=JOURNAL_END, history: str | None = None) -> DataFrame:
+    """Append a gauge snapshot to ``history`` (else a fresh folder); returns what that holds of it.
+
+    Readers take the last seven days of a history with :func:`gauge_history`.
+    """
+    history = history or scratch_path(spark, "gauges")
+    gauge_snapshot(spark, location, observed_at).write.mode("append").parquet(history)
+    return gauge_history(spark, history, observed_at).where(F.col("observed_at") == F.lit(observed_at))
+
+
+def gauge_history(spark: SparkSession, history: str, as_of=JOURNAL_END, days: int = 7) -> DataFrame:
+    """The snapshots of the last ``days`` up to ``as_of``; a snapshot appended again by a rerun counts once."""
+    at = F.col("observed_at")
+    return spark.read.parquet(history).where(at.between(F.lit(as_of - _dt.timedelta(days=days)), F.lit(as_of))).distinct()
+
+
+def gauge_snapshot(spark: SparkSession, location: str, observed_at=JOURNAL_END) -> DataFrame:
     """One gauge snapshot of tickets and classified health samples at ``observed_at``."""
     tickets = R.ticket_gauge_snapshot(read_table(spark, location, "tickets"), read_dims(spark, location))
     checks = H.health_gauges(H.classify_samples(_samples(spark, location))).select(
@@ -80,7 +102,7 @@ def gauge_refresh(spark: SparkSession, location: str, observed_at=JOURNAL_END) -
 
 
 def gauge_levels(spark: SparkSession, location: str) -> DataFrame:
-    return R.gauge_levels(gauge_refresh(spark, location))
+    return R.gauge_levels(gauge_snapshot(spark, location))
 
 
 def incident_ticket_load(spark: SparkSession, location: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from deskpulse import schemas
 from deskpulse.config import CATEGORIES
 from deskpulse.operators import store as ST
 from deskpulse.session import scratch_path
-from deskpulse.sources.tables import empty_like, read_table, table_path
+from deskpulse.sources.tables import empty_like, read_if_written, read_table, table_path, write_table, written_once
 
 STORE_TABLES = ["tickets", "ticket_events", "users", "teams", *schemas.LOOKUP_TABLES]
 
@@ -22,11 +21,22 @@ DEFAULT_CATEGORY_NAMES = [*CATEGORIES, "hardware ", "Facilities", "facilities"]
 
 
 def validate_ticket_store(spark: SparkSession, location: str) -> DataFrame:
-    return ST.validate_ticket_store({name: read_table(spark, location, name) for name in STORE_TABLES})
+    """Every row that breaks a rule of its table, as written to a fresh violations table."""
+    found = ST.validate_ticket_store({name: read_table(spark, location, name) for name in STORE_TABLES})
+    return written_once(found, scratch_path(spark, "validation"), "violations")
 
 
 def load_dimensions(spark: SparkSession, location: str) -> DataFrame:
-    return ST.load_dimension(spark, read_table(spark, location, "ticket_categories"), DEFAULT_CATEGORY_NAMES)
+    """The categories with missing names added, as written to a fresh folder."""
+    names = ST.load_dimension(spark, read_table(spark, location, "ticket_categories"), DEFAULT_CATEGORY_NAMES)
+    return written_once(names, scratch_path(spark, "dimensions"), "ticket_categories")
+
+
+def append_users(users: DataFrame, teams: DataFrame, incoming: DataFrame, target: str) -> DataFrame:
+    """Write the users with the unseen ones of ``incoming`` added to ``target``; returns the added rows as stored."""
+    added = written_once(ST.load_users(users, teams, incoming), target, "added_users")
+    write_table(users.unionByName(added, allowMissingColumns=True), target, "users", "errorifexists")
+    return added
 
 
 LATEST = "_LATEST"
@@ -35,13 +45,9 @@ BATCH_TABLES = ["tickets", "ticket_events", "health_checks"]
 
 def latest_batch(spark: SparkSession, target: str) -> str | None:
     """The folder of the last complete batch written under ``target``, if any."""
-    try:
-        rows = spark.read.parquet(f"{target.rstrip('/')}/{LATEST}").orderBy(F.desc("written_at")).limit(1).collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return rows[0]["batch"] if rows else None
+    batches = read_if_written(spark, f"{target.rstrip('/')}/{LATEST}")
+    last = batches and batches.orderBy(F.desc("written_at")).first()
+    return last["batch"] if last else None
 
 
 def write_ticket_store(

@@ -8,11 +8,12 @@ from pyspark.sql import SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make the session read and print timestamps in UTC.
+    """Make the session read and print timestamps in UTC, and keep the last of repeated JSON keys.
 
     All stored instants are UTC; day and hour buckets are UTC calendar units.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     return spark
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +76,16 @@ def written_once(df: DataFrame, location: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet rows at a path, or None where nothing has been written yet. Other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 @dataclass(frozen=True)
 class Dims:
     """The six dimension tables of the ticket store."""

@@ -132,3 +132,28 @@ def test_gauge_stream_snapshot_equals_batch_gauges(spark, sf001, workdir):
     health = {("health_checks", f"{r['check_type']}/{r['status']}"): r["total"] for r in H.health_gauges(H.classify_samples(samples)).collect()}
     tickets = {(r["metric"], r["label"]): r["value"] for r in R.ticket_gauge_snapshot(read_table(spark, sf001, "tickets"), read_dims(spark, sf001)).collect()}
     assert got == {**health, **tickets}
+
+
+def test_incident_stream_logs_late_samples_once(spark, sf0001, workdir):
+    samples = read_table(spark, sf0001, "health_samples").where(F.col("checked_at") < F.lit(dt.datetime(2025, 3, 4)))
+    # The later half arrives first; the second delivery holds the earlier half and copies of some of the first.
+    middle = F.lit(dt.datetime(2025, 3, 2, 12))
+    samples.where(F.col("checked_at") >= middle).coalesce(1).write.parquet(f"{workdir}/in/part-000")
+    samples.where((F.col("checked_at") < middle) | (F.col("id") % 5 == 0)).coalesce(1).write.parquet(f"{workdir}/in/part-001")
+    for part in ("part-000", "part-00[0-1]"):
+        stream = spark.readStream.schema(schemas.HEALTH_SAMPLES).parquet(f"{workdir}/in/{part}")
+        J.stream_incidents(stream, f"{workdir}/ckpt", f"{workdir}/out", ONCE, state_partitions=4).awaitTermination()
+    got = sorted(r["id"] for r in spark.read.parquet(f"{workdir}/out/health_checks").collect())
+    assert got == sorted(r["id"] for r in H.classify_samples(samples).collect())
+
+
+def test_escalation_stream_applies_a_command_once(spark, sf0001, workdir):
+    commands = read_table(spark, sf0001, "desk_commands").where("kind = 'create_ticket'").orderBy("seq").limit(20)
+    commands.coalesce(1).write.parquet(f"{workdir}/in/part-000")
+    commands.coalesce(1).write.parquet(f"{workdir}/in/part-001")
+    for part in ("part-000", "part-00[0-1]"):
+        stream = spark.readStream.schema(schemas.DESK_COMMANDS).parquet(f"{workdir}/in/{part}")
+        J.stream_escalations(stream, sf0001, f"{workdir}/ckpt", f"{workdir}/out", ONCE, state_partitions=4).awaitTermination()
+    first, second = (spark.read.parquet(f"{workdir}/out/batch_id={n}/tickets.parquet") for n in (0, 1))
+    assert second.count() == first.count() == first.select("id").distinct().count()
+    assert first.count() > read_table(spark, sf0001, "tickets").count()
