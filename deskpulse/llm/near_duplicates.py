@@ -8,8 +8,8 @@ grow with the number of texts, and each pair is confirmed on the full sets.
 
 A text may miss the hub and still match another member. Buckets that
 hold more than one component after the first round are therefore compared in
-tiles of bounded size by their signatures, and what looks similar is confirmed
-too.
+tiles of bounded size, on their full sets unless these are very large; of those,
+what looks similar by signature is confirmed afterwards.
 """
 
 from __future__ import annotations
@@ -30,8 +30,10 @@ from deskpulse.llm.storage import stored
 BINS, BAND_ROWS = 128, 4
 #: At most about this many members of a bucket meet in one tile.
 TILE_ROWS = 1024
-#: Sets of at most this many shingles are compared exactly within a tile.
+#: Sets of at most this many shingles are compared exactly within a tile, whatever their signatures say.
 SMALL_SET = 256
+#: Sets of at most this many shingles are in the tile, so that it decides on its pairs; they bound its memory.
+HELD_SET = 4096
 #: Slots of a coarse filter that keeps most unneeded sets out of a shuffle; a table of so many rows is broadcast.
 SLOTS = 1 << 18
 
@@ -121,10 +123,11 @@ def confirm_pairs(percent: int):
 
 
 def similar_in_tile(percent: int):
-    """A pandas function that finds pairs of one tile whose texts are linked, or may be, and of different components.
+    """A pandas function that links the components of one tile: pairs (a, b) and whether they are sure.
 
-    Small sets come along and decide. Of larger ones the signatures tell the
-    similarity, which the estimate may miss by five standard deviations.
+    Sets of up to HELD_SET shingles come along and decide; a component that
+    such a pair joins to another needs no further pair. Larger sets are judged by their
+    signatures, which may miss the similarity by five standard deviations, so those pairs are not sure.
     """
 
     def run(tile: pd.DataFrame) -> pd.DataFrame:
@@ -132,12 +135,15 @@ def similar_in_tile(percent: int):
         sizes, nodes, roots = tile["n_shingles"].to_numpy(), tile["node"].to_numpy(), pd.factorize(tile["root"])[0]
         share = percent / 100
         least = share - 5 * (share * (1 - share) / sketches.shape[1]) ** 0.5
-        # All small sets in one row of codes, so that one look-up counts what a set shares with each.
-        small = np.flatnonzero(sizes <= SMALL_SET)
-        codes = np.unique(np.frombuffer(b"".join(tile["shingles"].iloc[small]), np.uint32), return_inverse=True)[1]
-        starts = np.cumsum(sizes[small]) - sizes[small]
+        # All held sets in one row of codes, small ones first, so that one look-up counts what a set shares with each of these.
+        order = np.argsort(sizes, kind="stable")
+        held, n_small = order[sizes[order] <= HELD_SET], np.count_nonzero(sizes <= SMALL_SET)
+        codes = np.unique(np.frombuffer(b"".join(tile["shingles"].iloc[held]), np.uint32), return_inverse=True)[1]
+        ends = np.cumsum(sizes[held])
+        starts = ends - sizes[held]
+        small_codes = codes[: ends[n_small - 1]] if n_small else codes[:0]
         place = np.full(len(tile), -1)
-        place[small] = np.arange(len(small))
+        place[held] = np.arange(len(held))
         marked = np.zeros(len(codes), bool)
         found = []
         for i in range(len(tile) - 1):
@@ -146,17 +152,26 @@ def similar_in_tile(percent: int):
             near = np.flatnonzero((roots[later] != roots[i]) & alike_in_size) + i + 1
             if not len(near):
                 continue
-            exact = near[(place[near] >= 0) & (place[i] >= 0)]
-            if len(exact):
-                own = codes[starts[place[i]] : starts[place[i]] + sizes[i]]
+            both_small = (sizes[near] <= SMALL_SET) & (sizes[i] <= SMALL_SET)
+            small, rest = near[both_small], near[~both_small]
+            rest = rest[(sketches[rest] == sketches[i]).mean(axis=1) >= least]
+            if place[i] >= 0:
+                own = codes[starts[place[i]] : ends[place[i]]]
+                exact, rest = np.concatenate([small, rest[place[rest] >= 0]]), rest[place[rest] < 0]
                 marked[own] = True
-                shared = np.add.reduceat(marked[codes].astype(np.int64), starts)[place[exact]]
+                shared = np.zeros(len(exact), np.int64)
+                if len(small):
+                    shared[: len(small)] = np.add.reduceat(marked[small_codes].astype(np.int64), starts[:n_small])[place[small]]
+                for k in range(len(small), len(exact)):
+                    at = place[exact[k]]
+                    shared[k] = np.count_nonzero(marked[codes[starts[at] : ends[at]]])
                 marked[own] = False
-                exact = exact[100 * shared >= percent * (sizes[i] + sizes[exact] - shared)]
-            rest = near[(place[near] < 0) | (place[i] < 0)]
-            rest = rest[(sketches[rest] == sketches[i]).mean(axis=1) >= least]
-            found += [(nodes[i], nodes[j]) for j in (*exact, *rest)]
-        return pd.DataFrame(found, columns=["a", "b"])
+                linked = exact[100 * shared >= percent * (sizes[i] + sizes[exact] - shared)]
+                joined, one = np.unique(roots[linked], return_index=True)
+                found += [(nodes[i], nodes[j], True) for j in linked[one]]
+                roots[np.isin(roots, joined)] = roots[i]
+            found += [(nodes[i], nodes[j], False) for j in rest[roots[rest] != roots[i]]]
+        return pd.DataFrame(found, columns=["a", "b", "sure"])
 
     return run
 
@@ -227,15 +242,16 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     mixed = stored(mixed.select("bucket", F.ceil(F.col("size") / TILE_ROWS).alias("parts")), "mixed")
     part = F.pmod(F.xxhash64("node", "bucket"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    small = F.when(F.col("n_shingles") <= SMALL_SET, F.col("shingles"))
+    held = F.when(F.col("n_shingles") <= HELD_SET, F.col("shingles"))
     tiles = (
         members.join(mixed, "bucket")
         .select("bucket", "node", "root", part.alias("part"), other.alias("other"))
         .select("bucket", "node", "root", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
-        .join(sets.select("node", "n_shingles", "sketch", small.alias("shingles")), "node")
+        .join(sets.select("node", "n_shingles", "sketch", held.alias("shingles")), "node")
     )
-    alike = tiles.groupBy("bucket", "x", "y").applyInPandas(similar_in_tile(percent), "a binary, b binary").distinct()
-    more = _confirmed(alike, sets, percent)
+    alike = tiles.groupBy("bucket", "x", "y").applyInPandas(similar_in_tile(percent), "a binary, b binary, sure boolean")
+    alike = stored(alike.distinct(), "alike")
+    more = alike.where("sure").select("a", "b").unionByName(_confirmed(alike.where("not sure").select("a", "b"), sets, percent))
     if not more.isEmpty():
         roots = stored(connected_components(links.unionByName(more)), "roots")
 

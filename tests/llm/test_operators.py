@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from deskpulse.llm import (
     warc_bundles,
 )
 from deskpulse.llm.components import connected_components
-from deskpulse.llm.near_duplicates import near_duplicates
+from deskpulse.llm.near_duplicates import BINS, HELD_SET, donor_order, near_duplicates, signature, similar_in_tile
 from deskpulse.session import scratch_path
 
 
@@ -64,6 +66,42 @@ def test_near_duplicates_match_all_pairs(spark, words):
     assert all(r["kept"] == (i == groups[i]) for i, r in found.items())
 
 
+def test_tiles_join_sets_of_every_size():
+    draw = np.random.default_rng(3)
+    hashes = []
+    for size in (1, 30, 250, 262, 900, HELD_SET, HELD_SET + 40, 9000):
+        base = draw.integers(0, 1 << 64, size, dtype=np.uint64)
+        for share in (1.0, 0.97, 0.9, 0.85, 0.8, 0.6):
+            own = draw.integers(0, 1 << 64, size - int(size * share), dtype=np.uint64)
+            hashes.append(np.unique(np.concatenate([base[: int(size * share)], own])))
+    order, donors = draw.permutation(len(hashes)), donor_order()
+    hashes = [hashes[i] for i in order]
+    sets = [(h >> np.uint64(32)).astype(np.uint32) for h in hashes]
+    sketches = [(signature(h, donors) & np.uint64(255)).astype(np.uint8).tobytes() for h in hashes]
+    assert len(sketches[0]) == BINS
+    held = [s.tobytes() if len(s) <= HELD_SET else None for s in sets]
+    names = [str(i).encode() for i in range(len(sets))]
+    tile = pd.DataFrame({"node": names, "root": names, "n_shingles": [len(s) for s in sets], "sketch": sketches, "shingles": held})
+
+    def linked(i: int, j: int) -> bool:
+        both = len(np.intersect1d(sets[i], sets[j]))
+        return 100 * both >= 80 * (len(sets[i]) + len(sets[j]) - both)
+
+    def groups(pairs: list[tuple[int, int]]) -> list[int]:
+        group = list(range(len(sets)))
+        for i, j in pairs:
+            old, new = max(group[i], group[j]), min(group[i], group[j])
+            group = [new if g == old else g for g in group]
+        return group
+
+    found = [(int(r.a), int(r.b), r.sure) for r in similar_in_tile(80)(tile).itertuples()]
+    assert all(linked(i, j) if sure else max(len(sets[i]), len(sets[j])) > HELD_SET for i, j, sure in found)
+    expected = [(i, j) for i in range(len(sets)) for j in range(i) if linked(i, j)]
+    assert groups([(i, j) for i, j, _ in found if linked(i, j)]) == groups(expected)
+    # A sure pair always joins two components.
+    assert sum(sure for *_, sure in found) <= len(sets) - len(set(groups(expected)))
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = spark.createDataFrame([(5, "a b c"), (5, "a b c"), (None, "a b c"), (None, "z")], "doc_id long, text string")
     found = sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in near_duplicates(docs, 2).collect())
