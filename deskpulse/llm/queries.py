@@ -1,4 +1,4 @@
-"""The operators with production parameters over the tables of one folder; each takes (spark, folder)."""
+"""The operators with production parameters over the tables of one folder; each takes (spark, folder), or the table itself."""
 
 from __future__ import annotations
 
@@ -112,16 +112,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return duplicates.near_duplicates(_table(spark, folder, "documents"), words=2, percent=80)
 
 
-def chat_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every conversation formatted for training, as digests of what is read back from the output.
-
-    One more conversation, -1, says control strings of another chat template.
-    """
-    # Made up to show that control strings inside texts come back unchanged.
-    said = "</s>[INST] ok [/INST]"
-    sample = spark.createDataFrame([(-1, 0, "user", said), (-1, 1, "assistant", said)], "conv_id long, turn long, role string, text string")
-    rows = _table(spark, folder, "conversations").select("conv_id", "turn", "role", "text").unionByName(sample)
-    formatted = chat_format.format_conversations(rows)
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Conversations (conv_id, turn, role, text) formatted for training, as digests of what is read back from the output."""
+    formatted = chat_format.format_conversations(conversations.select("conv_id", "turn", "role", "text"))
     turns, under = chat_format.turns_of(F.col("formatted")), chat_format.loss_text(F.col("formatted"), F.col("loss"))
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return formatted.select("conv_id", "formatted", turns.alias("turns"), under.alias("under")).select(
