@@ -95,9 +95,21 @@ def active_actors(users: DataFrame) -> DataFrame:
     )
 
 
+#: One actor's commands are joined in so many parts.
+ACTOR_PARTS = 16
+
+
 def with_actor(cmds: DataFrame, users: DataFrame) -> DataFrame:
-    actors = active_actors(users)
-    return cmds.join(actors, norm(cmds["actor"]) == actors["__actor_key"], "left").drop("__actor_key")
+    """Commands with actor_id and actor_role, null for unknown or inactive actors.
+
+    Each actor is there once for each part, so a shared account with a large
+    share of all commands does not meet them in one task.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(ACTOR_PARTS - 1))).alias("__part")
+    actors = active_actors(users).select("*", parts)
+    part = F.pmod(F.xxhash64(cmds["seq"]), F.lit(ACTOR_PARTS))
+    same = (norm(cmds["actor"]) == actors["__actor_key"]) & (part == actors["__part"])
+    return cmds.join(actors, same, "left").drop("__actor_key", "__part")
 
 
 def _name_ids(cmds: DataFrame, dim: DataFrame, value: str, out: str) -> DataFrame:

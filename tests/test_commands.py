@@ -260,3 +260,11 @@ def test_journal_patch_on_created_ticket_survives(spark):
     assert (new["status_id"], new["resolved_at"]) == (4, ts("2025-04-02 12:00:00").replace(tzinfo=None))
     messages = sorted(r["message"] for r in out["ticket_events"].collect())
     assert messages == ["Created by agent via manual", "Updated by agent: status"]
+
+
+def test_commands_of_a_busy_actor_meet_the_actor_in_parts(spark):
+    commands = [cmd(n, "add_note", {}, actor="Agent " if n % 2 else "nobody") for n in range(40)]
+    joined = C.with_actor(frame(spark, "desk_commands", commands), standard_dims(spark).users)
+    rows = joined.collect()
+    assert sorted(r["seq"] for r in rows) == list(range(40))
+    assert all((r["actor_id"] is not None) == (r["seq"] % 2 == 1) for r in rows)
