@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -132,6 +135,26 @@ def test_gauge_stream_snapshot_equals_batch_gauges(spark, sf001, workdir):
     health = {("health_checks", f"{r['check_type']}/{r['status']}"): r["total"] for r in H.health_gauges(H.classify_samples(samples)).collect()}
     tickets = {(r["metric"], r["label"]): r["value"] for r in R.ticket_gauge_snapshot(read_table(spark, sf001, "tickets"), read_dims(spark, sf001)).collect()}
     assert got == {**health, **tickets}
+    latest = samples.agg(F.max("received_at")).first()[0]
+    assert written.agg(F.max("observed_at")).first()[0] == latest
+
+
+def test_gauge_stream_goes_on_without_samples(spark, sf0001, workdir):
+    read_table(spark, sf0001, "health_samples").limit(50).coalesce(1).write.parquet(f"{workdir}/in/part-000")
+    query = J.stream_gauges(
+        stream_of(spark, f"{workdir}/in", "health_samples"), sf0001, f"{workdir}/ckpt", workdir,
+        {"processingTime": "1 second"}, state_partitions=2, heartbeat_seconds=1,
+    )
+    deadline = time.monotonic() + 120
+    try:
+        while query.isActive and time.monotonic() < deadline and len(glob.glob(f"{workdir}/gauges/*/_SUCCESS")) < 3:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    finished = [os.path.dirname(p) for p in glob.glob(f"{workdir}/gauges/*/_SUCCESS")]
+    written = [spark.read.parquet(folder) for folder in finished]
+    assert len({w.first()["observed_at"] for w in written}) >= 3
+    assert all(w.where("metric = 'health_checks' and label = ''").isEmpty() for w in written)
 
 
 def test_incident_stream_logs_late_samples_once(spark, sf0001, workdir):
