@@ -21,7 +21,7 @@ from deskpulse.llm.storage import stored
 #: Queries are searched in blocks of at most about this many rows, each in one pass over all vectors.
 BLOCK_ROWS = 8192
 PIVOTS = 16
-#: Candidates are evaluated this many at a time.
+#: So many candidates are evaluated first, then twice as many each time.
 STEP = 64
 
 FOUND = "query_id long, vec_id long, score long"
@@ -50,22 +50,23 @@ def best_products(
     scores = vectors[first] @ query
     least = np.partition(scores, -k)[-k] if len(scores) >= k else None
     # What may still reach the k-th score, best bounds first.
-    rest = np.flatnonzero(bound >= least) if least is not None else first[:0]
-    rest = rest[~np.isin(rest, first)]
-    rest = rest[np.argsort(-bound[rest], kind="stable")]
+    able = bound >= (np.inf if least is None else least)
+    able[first] = False
+    rest = np.flatnonzero(able)
+    rest = rest[np.argsort(-bound[rest])]
     found, taken = [first], [scores]
-    for at in range(0, len(rest), STEP):
-        if bound[rest[at]] < least:
-            break
-        some = rest[at : at + STEP]
+    at, step = 0, STEP
+    while at < len(rest) and bound[rest[at]] >= least:
+        some = rest[at : at + step]
+        at, step = at + step, 2 * step
         found.append(some)
-        taken.append(vectors[some] @ query)
+        taken.append(vectors.take(some, axis=0) @ query)
         scores = np.concatenate([scores, taken[-1]])
         scores = np.partition(scores, -k)[-k:]
         least = scores.min()
     found, scores = np.concatenate(found), np.concatenate(taken)
     best = np.lexsort((ids[found], -scores))[:k]
-    return scores[best], ids[found[best]]
+    return scores[best].astype(np.int64), ids[found[best]]
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -107,8 +108,11 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
             for batch in batches:
                 ids, rows = batch.column("vec_id").to_numpy(), matrix(batch.column("vector"), width)
                 far, sizes = distances(rows, pivots), (rows.astype(np.float64) ** 2).sum(1)
+                # Sums of products are at most the product of both lengths; below 2**53 doubles hold them exactly, and are faster.
+                exact = np.sqrt(lengths.max(initial=0)) * np.sqrt(sizes.max(initial=0)) < 2**52
+                rows, asking = (rows.astype(np.float64), points.astype(np.float64)) if exact else (rows, points)
                 out = []
-                for i, query in enumerate(points):
+                for i, query in enumerate(asking):
                     gap = np.abs(far - table[i][:, None]).max(axis=0)
                     # Rounding must not push a bound below the score.
                     bound = (lengths[i] + sizes - gap * gap) / 2 + 1 + 1e-9 * (lengths[i] + sizes)
