@@ -107,7 +107,7 @@ def find_secrets(documents: DataFrame, keep: list[str], scope: int = 200) -> Dat
 
     def of(role: str, certain: bool | None = None) -> DataFrame:
         kinds = [n for n, k in enumerate(KINDS) if k.role == role and certain in (None, k.certain)]
-        return found.where(F.col("kind").isin(kinds)).withColumn("slot", F.floor(F.col("start") / scope))
+        return found.where(F.col("kind").isin(kinds))
 
     def near(rows: DataFrame, role: str) -> DataFrame:
         """The rows that have a part of the role within the scope, not overlapping them."""
@@ -115,14 +115,17 @@ def find_secrets(documents: DataFrame, keep: list[str], scope: int = 200) -> Dat
         # Each part stands in the slots it may reach from, so that rows compare with close parts only.
         reached = F.sequence(F.floor((F.col("from") - scope) / scope) - 1, F.floor((F.col("to") + scope) / scope))
         other = other.withColumn("slot", F.explode(reached))
+        # The other part may stand before the start or behind the end, which lie far apart in long rows.
+        ends = F.array_distinct(F.array(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)))
+        placed = rows.withColumn("slot", F.explode(ends))
         apart = (F.col("from") >= F.col("end")) & (F.col("from") - F.col("end") <= scope) | (F.col("to") <= F.col("start")) & (
             F.col("start") - F.col("to") <= scope
         )
-        pair = [rows["key"] == other["key"], rows["slot"] == other["slot"], apart]
-        return rows.join(other, pair, "left_semi")
+        pair = [placed["key"] == other["key"], placed["slot"] == other["slot"], apart]
+        return placed.join(other, pair, "left_semi").drop("slot").distinct()
 
     weak = near(of("identifier", False), "secret").unionByName(near(of("secret", False), "identifier"))
-    weak = weak.unionByName(near(near(of("endpoint"), "identifier"), "secret")).drop("slot")
+    weak = weak.unionByName(near(near(of("endpoint"), "identifier"), "secret"))
     sure = found.where(F.col("kind").isin([n for n, k in enumerate(KINDS) if k.certain]))
     spans = F.sort_array(F.collect_list(F.struct("start", "kind", "end")))
     names = F.array(*[F.lit(k.name) for k in KINDS])

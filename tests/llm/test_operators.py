@@ -171,6 +171,24 @@ def test_weak_credentials_count_only_together(spark):
     }
 
 
+def test_long_credentials_are_linked_at_both_ends(spark):
+    # All credentials here are made up.
+    blob, url, login, gap = "aB3x" * 500, "https://host/" + "x" * 2000, "login=somebody", " -" * 99 + "  "
+    texts = [f"{blob} {login}", f"{login} {blob}", blob + gap + login, login + gap + blob, f"{url} {login} {blob}", f"{login} {blob} {url}", f"{blob}{gap} {login}"]
+    rows = [(i, "é " * 70 * i + text) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: [s["kind"] for s in r["secrets"]] for r in credential_links.find_secrets(docs, ["doc_id"]).collect()}
+    assert found == {
+        0: ["blob", "login"],
+        1: ["login", "blob"],
+        2: ["blob", "login"],
+        3: ["login", "blob"],
+        4: ["endpoint", "login", "blob"],
+        5: ["login", "blob"],
+        6: [],
+    }
+
+
 def test_aliases_follow_blocked_pages(spark):
     rules = [url_policy.Rule("block", "bad.test", "/"), url_policy.Rule("allow", "bad.test", "/ok")]
     canonical = '<link href="{}" rel=canonical>'
