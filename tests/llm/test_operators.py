@@ -285,6 +285,24 @@ def test_shards_are_equal_and_keep_groups(spark):
     assert sorted(r["count"] for r in few) == [1, 1, 2, 2]
 
 
+def test_shards_cut_only_groups_without_room(spark):
+    # For 8 shards of 1000 rows: a group of two and a half, one of nearly a whole, and many small ones.
+    groups = ["hot"] * 2500 + ["big"] * 960 + [f"g{i // 5}" for i in range(4000)] + [None] * 540
+    docs = spark.createDataFrame(list(enumerate(groups)), "id long, g string")
+
+    def shards_of(docs, shards: int) -> dict:
+        found: dict = {}
+        for r in balanced_shards.balanced_shards(docs, F.col("g"), shards=shards).where("g is not null").collect():
+            found.setdefault(r["g"], set()).add(r["shard"])
+        return {g: len(s) for g, s in found.items()}
+
+    found = shards_of(docs, 8)
+    assert (found.pop("hot"), found.pop("big")) == (3, 1)
+    assert sum(n > 1 for n in found.values()) <= 8
+    pairs = spark.createDataFrame([(i, f"p{i // 2}" if i < 20 else None) for i in range(240)], "id long, g string")
+    assert set(shards_of(pairs, 24).values()) == {1}
+
+
 def test_search_equals_all_products(spark, monkeypatch):
     monkeypatch.setattr(pivot_search, "BLOCK_ROWS", 7)
     draw = random.Random(5)
