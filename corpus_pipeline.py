@@ -29,8 +29,14 @@ def _with_text(docs: DataFrame, text: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that can be told; those without text or letters go."""
-    model = spark.sparkContext.broadcast(language_gru.learn_languages(docs))
+    """Documents in a language that can be told; those without text or letters go.
+
+    Without any labelled text no language can be learnt, and all texts with a letter go on.
+    """
+    learnt = language_gru.learn_languages(docs)
+    if not learnt["languages"]:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    model = spark.sparkContext.broadcast(learnt)
     found = docs.select(F.struct("*").alias("row"), language_gru.language_of(F.col("text"), model).alias("found"))
     return found.where(F.col("found.lang") != language_gru.UNKNOWN).select("row.*")
 

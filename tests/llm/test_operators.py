@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from deskpulse.llm import (
     balanced_shards,
     benchmark_overlap,
@@ -148,6 +149,11 @@ def test_languages_are_told_apart(spark):
     assert spark.createDataFrame([("abc",)], "text string").select(language_gru.language_of(F.col("text"), empty)["lang"]).first()[0] == "und"
 
 
+def test_texts_go_on_where_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
+
+
 def test_weak_credentials_count_only_together(spark):
     # All credentials here are made up.
     blob = "aB3" * 14
