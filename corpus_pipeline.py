@@ -42,9 +42,15 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest doc_id. Documents without an id stay."""
-    copies = near_duplicates(docs, words=5, percent=80).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, that with the smallest doc_id; one without an id only if none has one."""
+    # Ids may repeat or be missing, so rows are told apart by a number of their own.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    texts = rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text"))
+    found = near_duplicates(texts, words=5, percent=80).select(F.col("doc_id").alias("number"), "component_id")
+    ids = rows.select("number", F.col("row.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number"))["number"]
+    kept = found.join(ids, "number").groupBy("component_id").agg(first.alias("number")).select("number")
+    return rows.join(stored(kept, "kept"), "number", "left_semi").select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

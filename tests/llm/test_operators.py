@@ -110,6 +110,13 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates(docs.limit(0), 2).count() == 0
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    rows = [(5, "a b c d e f"), (5, "a b c d e f"), (None, "a b c d e f"), (7, "a b c d e f"), (7, "other words"), (None, "x y"), (None, "x y"), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.without_copies(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [rows[0], rows[4], rows[5], rows[7]]))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (200, 201), (200, 201)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
