@@ -45,8 +45,9 @@ def distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 def best_products(
     query: np.ndarray, bound: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Scores and ids of the k best vectors, ties to smaller ids; bound is at least each one's score."""
+    """Scores and ids of the k best vectors, ties to smaller ids; bound is at least each one's score, or -inf to leave it out."""
     first = np.argpartition(-bound, min(k + STEP, len(bound)) - 1)[: k + STEP] if len(bound) > k + STEP else np.arange(len(bound))
+    first = first[bound[first] > -np.inf]
     scores = vectors[first] @ query
     least = np.partition(scores, -k)[-k] if len(scores) >= k else None
     # What may still reach the k-th score, best bounds first.
@@ -117,9 +118,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
                     # Rounding must not push a bound below the score.
                     bound = (lengths[i] + sizes - gap * gap) / 2 + 1 + 1e-9 * (lengths[i] + sizes)
                     bound[ids == query_ids[i]] = -np.inf
-                    scores, best = best_products(query, bound, rows, ids, k + 1)
-                    other = np.flatnonzero(best != query_ids[i])[:k]
-                    out.append((np.full(len(other), query_ids[i]), best[other], scores[other]))
+                    scores, best = best_products(query, bound, rows, ids, k)
+                    out.append((np.full(len(best), query_ids[i]), best, scores))
                 if out:
                     yield pa.record_batch([np.concatenate(x) for x in zip(*out, strict=True)], names=["query_id", "vec_id", "score"])
 

@@ -329,3 +329,10 @@ def test_search_equals_all_products(spark, monkeypatch):
         expected += [(i, rank, j, -score) for rank, (score, j) in enumerate(scores, 1)]
     assert sorted(map(tuple, found)) == expected
     assert pivot_search.top_products(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_search_leaves_out_every_row_of_the_query(spark):
+    rows = [(0, [9]), (0, [9]), (0, [8]), *((i, [i % 5]) for i in range(1, 31))]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>").coalesce(1)
+    found = pivot_search.top_products(table, table.where("vec_id = 0"), k=20).count()
+    assert found == 20
