@@ -13,11 +13,14 @@ from deskpulse.llm import (
     byte_pairs,
     chat_format,
     credential_links,
+    hard_negatives,
     language_gru,
     pivot_search,
+    repetition,
     url_policy,
     warc_bundles,
 )
+from deskpulse.llm import collocations as phrases
 from deskpulse.llm import near_duplicates as duplicates
 from deskpulse.session import scratch_path
 
@@ -141,10 +144,41 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown)
 
 
+def _fixed_point(embedding: Column, scale: int) -> Column:
+    """The components as integers; null where one is missing or not finite."""
+    finite = ~F.exists(embedding, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return F.when(finite, F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 largest inner products of every 20th embedding with all others, in fixed point."""
     rows = _table(spark, folder, "embeddings").select("vec_id", "embedding")
-    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
-    rows = rows.where(F.col("embedding").isNotNull() & finite).select("vec_id", vector.alias("vector"))
+    rows = rows.select("vec_id", _fixed_point(F.col("embedding"), 64).alias("vector"))
     return pivot_search.top_products(rows, rows.where("vec_id % 20 = 0"), k=20)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of every language among those that occur at least 100 times."""
+    found = phrases.collocations(_table(spark, folder, "documents"))
+    return found.withColumn("rank", F.col("rank").cast("long"))
+
+
+def hard_negative_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to three hard negatives for each of the five positives of every 50th embedding.
+
+    Every seventh label is moved on by one, so that close rows of other labels exist.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, folder, "embeddings").select(
+        "vec_id", moved.alias("label"), _fixed_point(F.col("embedding"), 256).alias("vector")
+    )
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0)
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are long enough and repeat little, with the counts that tell."""
+    measures = _table(spark, folder, "documents").select("doc_id", repetition.repetition(F.col("text")).alias("found"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    failed = (F.col("found.n_words") < 50) | (100 * F.col("found.n_repeat_words") > 50 * F.col("found.n_words"))
+    kept = ~failed & repetition.repeats_little(F.col("found"))
+    return measures.select("doc_id", *[f"found.{c}" for c in counts], failed.alias("base_failed"), kept.alias("kept"))

@@ -11,22 +11,23 @@ import pyarrow as pa
 PIECE_BYTES = 1 << 21
 
 
-def _mixed(h: np.ndarray) -> np.ndarray:
+def mixed(h: np.ndarray) -> np.ndarray:
     """A bijective 64-bit finaliser (two multiply-xorshift rounds)."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return h ^ (h >> np.uint64(32))
 
 
-def _byte_values() -> np.ndarray:
-    """A random 64-bit value per byte: A-Z share those of a-z, white space has 0 and so adds nothing."""
+def byte_values(separators: bytes, fold_case: bool = True) -> np.ndarray:
+    """A random 64-bit value per byte: A-Z may share those of a-z, separators have 0 and so add nothing."""
     values = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
-    values[65:91] = values[97:123]
-    values[[9, 10, 11, 12, 13, 32]] = 0
+    if fold_case:
+        values[65:91] = values[97:123]
+    values[list(separators)] = 0
     return values
 
 
-BYTE_VALUES = _byte_values()
+BYTE_VALUES = byte_values(b"\t\n\v\f\r ")
 POSITION_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -37,14 +38,16 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def word_hashes(data: np.ndarray, starts_of_texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of the texts that lie one after another in data.
+def word_hashes(
+    data: np.ndarray, starts_of_texts: np.ndarray, table: np.ndarray = BYTE_VALUES
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word of the texts that lie one after another in data; bytes with 0 in the table separate words.
 
     Returns the hashes in order and the offset in data at which each word starts.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    values = BYTE_VALUES[data]
+    values = table[data]
     inside = values != 0
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -57,7 +60,19 @@ def word_hashes(data: np.ndarray, starts_of_texts: np.ndarray) -> tuple[np.ndarr
     place = np.arange(starts[0], len(data)) - np.repeat(starts, spans)
     # White space after a word has value 0, whatever its place.
     values = values[starts[0] :] * _powers(int(spans.max()))[place]
-    return _mixed(np.add.reduceat(values, starts - starts[0])), starts
+    return mixed(np.add.reduceat(values, starts - starts[0])), starts
+
+
+def text_bytes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Whole texts in runs of about PIECE_BYTES: the index of the first, their bytes, and where each text starts and the last ends."""
+    texts = texts.cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    begin = 0
+    while begin < len(texts):
+        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + PIECE_BYTES, "right")) - 1)
+        yield begin, data[offsets[begin] : offsets[end]], offsets[begin : end + 1] - offsets[begin]
+        begin = end
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -66,28 +81,21 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     A text with fewer words than a shingle has its whole word sequence as the
     only one; a null text or one without words has none.
     """
-    texts = texts.cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     valid = np.asarray(texts.is_valid())
-    begin = 0
-    while begin < len(texts):
-        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + PIECE_BYTES, "right")) - 1)
-        base = offsets[begin : end + 1] - offsets[begin]
-        hashes, starts = word_hashes(data[offsets[begin] : offsets[end]], base[:-1])
+    for begin, data, base in text_bytes(texts):
+        hashes, starts = word_hashes(data, base[:-1])
         bounds = np.searchsorted(starts, base)
         joined = hashes
         for k in range(1, words):
-            joined = _mixed(joined[:-1] * np.uint64(3) + hashes[k:])
-        for i in range(end - begin):
+            joined = mixed(joined[:-1] * np.uint64(3) + hashes[k:])
+        for i in range(len(base) - 1):
             low, high = bounds[i], bounds[i + 1]
             if low == high or not valid[begin + i]:
                 yield np.zeros(0, np.uint64)
             elif high - low < words:
                 whole = hashes[low : low + 1]
                 for k in range(low + 1, high):
-                    whole = _mixed(whole * np.uint64(5) + hashes[k : k + 1])
+                    whole = mixed(whole * np.uint64(5) + hashes[k : k + 1])
                 yield whole
             else:
                 yield np.unique(joined[low : high - words + 1])
-        begin = end
