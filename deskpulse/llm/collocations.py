@@ -1,9 +1,10 @@
 """Phrases that occur often and hold together, found in two passes over the texts.
 
-The first pass summarises words and word pairs. Each partition of their hashes
-keeps a Misra-Gries summary, with more counters than its mass divided by the
-threshold, so that everything frequent survives. A frequent phrase consists
-of frequent pairs; the second pass counts exactly the phrases made of survivors.
+First the texts are summarised: each partition of the phrases' hashes has
+Misra-Gries summaries that merge into one, with more counters than its mass
+divided by the threshold, so that everything frequent survives. Words and pairs
+come first, then longer phrases, which can only be frequent if their pairs are.
+A last pass counts the survivors exactly, by their text.
 """
 
 from __future__ import annotations
@@ -27,13 +28,13 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 #: A task counts so many occurrences before it passes their counts on.
-COUNTED = 1 << 22
+COUNTED = 1 << 21
 #: Counters of a summary. There are so many summaries that each has four times its mass divided by the threshold.
 COUNTERS = 1 << 18
-#: Survivors are told by a bitmap of this fixed size; when it fills up, more phrases are counted, and results stay the same.
+#: Survivors are told by a bitmap of this fixed size; when it fills up, more is counted, and results stay the same.
 SLOT_BITS = 27
 
-COUNTS = "gram long, n long"
+COUNTS = "part int, grams binary, counts binary"
 PHRASES = "lang string, phrase string, words int, n long"
 
 
@@ -48,7 +49,7 @@ class Summary:
 
     def __init__(self, threshold: int, counters: int = COUNTERS):
         self.threshold, self.counters, self.lowered = threshold, counters, 0
-        self.keys, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
     def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
         self.keys, self.counts = counted(np.concatenate([self.keys, keys]), np.concatenate([self.counts, counts]))
@@ -98,44 +99,91 @@ class Words:
         return at, joined
 
 
-def _short_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of all words and pairs with their counts."""
-    held: list[np.ndarray] = []
+def _survive(survivors: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    slot = grams & np.uint64((1 << SLOT_BITS) - 1)
+    return (survivors[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
-    def passed_on() -> pa.RecordBatch:
-        keys = np.concatenate(held) if held else np.zeros(0, np.int64)
-        keys, counts = counted(keys, np.ones(len(keys), np.int64))
-        held.clear()
-        return pa.record_batch([pa.array(keys), pa.array(counts)], names=["gram", "n"])
 
-    for batch in batches:
-        languages = batch.column("key").to_numpy().view(np.uint64)
-        for begin, data, base in text_bytes(batch.column("text")):
-            words = Words(data, base, languages[begin : begin + len(base) - 1])
-            held += [words.grams(n)[1].view(np.int64) for n in (1, 2)]
-            if sum(map(len, held)) >= COUNTED:
-                yield passed_on()
-    yield passed_on()
+def _linked(words: Words, survivors: np.ndarray) -> np.ndarray:
+    """For each word, whether it and the next one of its piece form a pair that survives."""
+    linked = np.zeros(len(words.starts), bool)
+    at, pairs = words.grams(2)
+    linked[at] = _survive(survivors, pairs)
+    return linked
 
 
-def _survivors(threshold: int):
-    """An Arrow function that summarises one partition of the hashes."""
+def _gram_counts(parts: int, lengths: range, survivors: Broadcast | None):
+    """An Arrow function that counts the hashes of phrases of these lengths, in the parts that its summaries hold.
+
+    With survivors, only phrases whose pairs are all among them count.
+    """
+
+    def of_pairs(words: Words, length: int, linked: np.ndarray | None) -> np.ndarray:
+        at, grams = words.grams(length)
+        for k in range(length - 1 if linked is not None else 0):
+            some = linked[at + k]
+            at, grams = at[some], grams[some]
+        return grams
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary, held, size = Summary(threshold), [], 0
+        held: list[np.ndarray] = []
+
+        def passed_on() -> pa.RecordBatch:
+            keys = np.concatenate(held) if held else np.zeros(0, np.uint64)
+            keys, counts = counted(keys, np.ones(len(keys), np.int64))
+            held.clear()
+            # The highest bits of a hash tell its part.
+            part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            numbers, starts = np.unique(part, return_index=True)
+            counts = counts.astype(np.uint32)
+            ends = [*starts[1:], len(keys)]
+            some = [(keys[i:j].tobytes(), counts[i:j].tobytes()) for i, j in zip(starts, ends, strict=True)]
+            return pa.record_batch(
+                [
+                    pa.array(numbers.astype(np.int32)),
+                    pa.array([x for x, _ in some], pa.binary()),
+                    pa.array([x for _, x in some], pa.binary()),
+                ],
+                names=["part", "grams", "counts"],
+            )
+
         for batch in batches:
-            held.append((batch.column("gram").to_numpy(), batch.column("n").to_numpy()))
-            size += len(batch)
-            if size >= summary.counters:
-                summary.merge(*map(np.concatenate, zip(*held, strict=True)))
-                held, size = [], 0
-        if held:
-            summary.merge(*map(np.concatenate, zip(*held, strict=True)))
-        yield pa.record_batch([pa.array(summary.frequent())], names=["gram"])
+            languages = batch.column("key").to_numpy().view(np.uint64)
+            for begin, data, base in text_bytes(batch.column("text")):
+                words = Words(data, base, languages[begin : begin + len(base) - 1])
+                linked = None if survivors is None else _linked(words, survivors.value)
+                for length in lengths:
+                    held.append(of_pairs(words, length, linked))
+                if sum(map(len, held)) >= COUNTED:
+                    yield passed_on()
+        yield passed_on()
 
     return run
 
 
+def _summarised(threshold: int):
+    """An Arrow function that merges the counts of each part into its summary, and returns what survives."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries: dict[int, Summary] = {}
+        for batch in batches:
+            for part, grams, counts in zip(*(batch.column(c) for c in ("part", "grams", "counts")), strict=True):
+                summary = summaries.setdefault(part.as_py(), Summary(threshold))
+                counts = np.frombuffer(counts.as_py(), np.uint32).astype(np.int64)
+                summary.merge(np.frombuffer(grams.as_py(), np.uint64), counts)
+        for summary in summaries.values():
+            yield pa.record_batch([pa.array(summary.frequent().view(np.int64))], names=["gram"])
+
+    return run
+
+
+def _survivors(texts: DataFrame, lengths: range, threshold: int, mass: int, known: Broadcast | None) -> DataFrame:
+    """Hashes of all phrases of these lengths that may occur `threshold` times; mass is at least how many there are."""
+    parts = 1 + 4 * mass // (threshold * COUNTERS)
+    counts = texts.mapInArrow(_gram_counts(parts, lengths, known), COUNTS).repartition(parts, "part")
+    return stored(counts.mapInArrow(_summarised(threshold), "gram long"), "survivors")
+
+
 def _bitmap(grams: DataFrame) -> np.ndarray:
     """A bit for each slot of the hashes of grams, packed; its size is fixed."""
     slot = F.col("gram").bitwiseAND((1 << SLOT_BITS) - 1) + 1
@@ -150,11 +198,7 @@ def _bitmap(grams: DataFrame) -> np.ndarray:
 
 
 def _phrase_counts(survivors: Broadcast, longest: int):
-    """An Arrow function that counts the phrases of up to `longest` words made of survivors; none has zero words, all words of a language."""
-
-    def among(grams: np.ndarray) -> np.ndarray:
-        slot = grams & np.uint64((1 << SLOT_BITS) - 1)
-        return (survivors.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    """An Arrow function that counts the phrases of up to `longest` words that survive, and all words as the phrase of none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple, int] = {}
@@ -177,16 +221,10 @@ def _phrase_counts(survivors: Broadcast, longest: int):
                 clean = np.full(int(sizes.sum()), 32, np.uint8)
                 clean[np.arange(int(lengths.sum())) + np.repeat(np.arange(len(lengths)), lengths)] = LOWER[data[inside]]
                 clean = clean.tobytes()
-                pair_at, pairs = words.grams(2)
-                linked = np.zeros(len(words.starts), bool)
-                linked[pair_at] = among(pairs)
-                able = among(words.hashes)
                 for n in range(1, longest + 1):
                     at, grams = words.grams(n)
-                    whole = able[at]
-                    for k in range(n - 1):
-                        whole &= linked[at + k]
-                    at, grams = at[whole], grams[whole]
+                    able = _survive(survivors.value, grams)
+                    at, grams = at[able], grams[able]
                     _, first, times = np.unique(grams, return_index=True, return_counts=True)
                     first = at[first]
                     last = first + n - 1
@@ -196,7 +234,7 @@ def _phrase_counts(survivors: Broadcast, longest: int):
                     ):
                         key = name, clean[low:high], n
                         held[key] = held.get(key, 0) + count
-                if len(held) * 16 >= COUNTED:
+                if len(held) * 8 >= COUNTED:
                     yield _phrase_rows(held)
         yield _phrase_rows(held)
 
@@ -226,12 +264,13 @@ def frequent_phrases(documents: DataFrame, threshold: int = 100, longest: int =
     spark = documents.sparkSession
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     texts = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("key"), F.col("text").cast("string").alias("text"))
-    # Words and pairs together are at most as many as bytes.
-    mass = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    summaries = 1 + 4 * mass // (threshold * COUNTERS)
-    grams = texts.mapInArrow(_short_grams, COUNTS).repartition(summaries, "gram")
-    survivors = stored(grams.mapInArrow(_survivors(threshold), "gram long"), "survivors")
-    counts = texts.mapInArrow(_phrase_counts(spark.sparkContext.broadcast(_bitmap(survivors)), longest), PHRASES)
+    # There is at most one word, and so one phrase of each length, for every two bytes.
+    mass = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    short = _survivors(texts, range(1, 3), threshold, mass, None)
+    pairs = spark.sparkContext.broadcast(_bitmap(short))
+    long = _survivors(texts, range(3, longest + 1), threshold, mass * max(longest - 2, 0) // 2, pairs)
+    survivors = spark.sparkContext.broadcast(_bitmap(short.unionByName(long)))
+    counts = texts.mapInArrow(_phrase_counts(survivors, longest), PHRASES)
     counts = counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     return stored(counts.where((F.col("n") >= threshold) | (F.col("words") == 0)), "phrases")
 
