@@ -136,7 +136,7 @@ def _gram_counts(parts: int, lengths: range, survivors: Broadcast | None):
             part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
             numbers, starts = np.unique(part, return_index=True)
             counts = counts.astype(np.uint32)
-            ends = [*starts[1:], len(keys)]
+            ends = np.append(starts, len(keys))[1:]
             some = [(keys[i:j].tobytes(), counts[i:j].tobytes()) for i, j in zip(starts, ends, strict=True)]
             return pa.record_batch(
                 [
