@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.llm.pivot_search import matrix
+from deskpulse.llm.pivot_search import Best, matrix
 from deskpulse.llm.storage import stored
 
 #: Anchors meet the candidates in blocks of about this many, each in two passes over all candidates.
@@ -58,33 +58,6 @@ def scores(planes: np.ndarray, table: np.ndarray) -> np.ndarray:
     return total
 
 
-class Best:
-    """The k largest scores for each of several places, ties to smaller ids; what cannot enter is left out early."""
-
-    def __init__(self, places: int, k: int):
-        self.k = k
-        self.least = np.full(places, np.iinfo(np.int64).min)
-        self.held = [np.zeros(0, np.int64)] * 3
-
-    def add(self, place: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
-        able = score >= self.least[place]
-        if not able.any():
-            return
-        place, ids, score = (
-            np.concatenate([old, new[able].astype(np.int64)]) for old, new in zip(self.held, (place, ids, score), strict=True)
-        )
-        order = np.lexsort((ids, -score, place))
-        place, ids, score = place[order], ids[order], score[order]
-        starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-        rank = np.arange(len(place)) - np.repeat(starts, np.diff(starts, append=len(place)))
-        self.held = [x[rank < self.k] for x in (place, ids, score)]
-        full = rank == self.k - 1
-        self.least[place[full]] = score[full]
-
-    def batch(self) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(x) for x in self.held], names=["place", "vec_id", "score"])
-
-
 def _packed(batch: pa.RecordBatch, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     labels = np.array(batch.column("label").to_pylist(), object)
     planes = np.frombuffer(b"".join(batch.column("planes").to_pylist()), np.uint8)
