@@ -10,6 +10,9 @@ A text may miss the hub and still match another member. Buckets that
 hold more than one component after the first round are therefore compared in
 tiles of bounded size, on their full sets unless these are very large; of those,
 what looks similar by signature is confirmed afterwards.
+
+Full sets are larger than the texts, so they are made only of texts that share
+a bucket with others, in a second scan.
 """
 
 from __future__ import annotations
@@ -30,14 +33,13 @@ from deskpulse.llm.storage import stored
 BINS, BAND_ROWS = 128, 4
 #: At most about this many members of a bucket meet in one tile.
 TILE_ROWS = 1024
-#: Sets of at most this many shingles are compared exactly within a tile, whatever their signatures say.
-SMALL_SET = 256
 #: Sets of at most this many shingles are in the tile, so that it decides on its pairs; they bound its memory.
 HELD_SET = 4096
 #: Slots of a coarse filter that keeps most unneeded sets out of a shuffle; a table of so many rows is broadcast.
 SLOTS = 1 << 18
 
-PROFILE = "doc_id long, n_shingles long, node binary, shingles binary, sketch binary, bands array<long>"
+PROFILE = "doc_id long, n_shingles long, node binary, bands array<long>"
+SETS = "doc_id long, n_shingles long, node binary, shingles binary, sketch binary"
 
 
 def donor_order() -> np.ndarray:
@@ -70,6 +72,11 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _node(hashes: np.ndarray) -> bytes | None:
+    """What equal sets have in common; an empty set has none."""
+    return hashlib.blake2b(hashes.tobytes(), digest_size=16).digest() if len(hashes) else None
+
+
 def profile_texts(words: int):
     """An Arrow function from (doc_id, text) to PROFILE rows."""
 
@@ -78,30 +85,44 @@ def profile_texts(words: int):
         for batch in batches:
             for start in range(0, len(batch), 2000):
                 part = batch.slice(start, 2000)
-                counts, nodes, sets, signatures = [], [], [], []
+                counts, nodes, signatures = [], [], []
                 for hashes in shingle_sets(part.column("text"), words):
                     counts.append(len(hashes))
-                    if len(hashes):
-                        nodes.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
-                        sets.append((hashes >> np.uint64(32)).astype(np.uint32).tobytes())
-                        signatures.append(signature(hashes, donors))
-                    else:
-                        nodes.append(None)
-                        sets.append(None)
-                        signatures.append(np.zeros(BINS, np.uint64))
-                signatures = np.array(signatures)
-                low = np.ascontiguousarray((signatures & np.uint64(255)).astype(np.uint8))
-                keys = band_keys(signatures)
+                    nodes.append(_node(hashes))
+                    signatures.append(signature(hashes, donors) if len(hashes) else np.zeros(BINS, np.uint64))
+                keys = band_keys(np.array(signatures))
                 yield pa.record_batch(
                     [
-                        part.column("doc_id").cast(pa.int64()),
+                        part.column("doc_id"),
                         pa.array(counts, pa.int64()),
                         pa.array(nodes, pa.binary()),
-                        pa.array(sets, pa.binary()),
-                        pa.array([x.tobytes() for x in low], pa.binary()),
                         pa.array(list(keys), pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "n_shingles", "node", "shingles", "sketch", "bands"],
+                    names=["doc_id", "n_shingles", "node", "bands"],
+                )
+
+    return run
+
+
+def full_sets(words: int):
+    """An Arrow function from (doc_id, text) to SETS rows: all hashes, and a byte of each bin's minimum."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        donors = donor_order()
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
+                sets = list(shingle_sets(part.column("text"), words))
+                low = [(signature(x, donors) & np.uint64(255)).astype(np.uint8).tobytes() if len(x) else None for x in sets]
+                yield pa.record_batch(
+                    [
+                        part.column("doc_id"),
+                        pa.array([len(x) for x in sets], pa.int64()),
+                        pa.array([_node(x) for x in sets], pa.binary()),
+                        pa.array([x.tobytes() for x in sets], pa.binary()),
+                        pa.array(low, pa.binary()),
+                    ],
+                    names=["doc_id", "n_shingles", "node", "shingles", "sketch"],
                 )
 
     return run
@@ -114,8 +135,8 @@ def confirm_pairs(percent: int):
         for batch in batches:
             linked = []
             for left, right in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                x, y = np.frombuffer(left.as_py(), np.uint32), np.frombuffer(right.as_py(), np.uint32)
-                both = len(np.intersect1d(x, y))
+                x, y = np.frombuffer(left.as_py(), np.uint64), np.frombuffer(right.as_py(), np.uint64)
+                both = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
@@ -125,52 +146,42 @@ def confirm_pairs(percent: int):
 def similar_in_tile(percent: int):
     """A pandas function that links the components of one tile: pairs (a, b) and whether they are sure.
 
-    Sets of up to HELD_SET shingles come along and decide; a component that
+    Sets of up to HELD_SET shingles come along and are compared in full; a component that
     such a pair joins to another needs no further pair. Larger sets are judged by their
-    signatures, which may miss the similarity by five standard deviations, so those pairs are not sure.
+    signatures, which would have to miss the similarity by eight standard deviations to lose a pair; those pairs are not sure.
     """
 
     def run(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.iloc[np.argsort(tile["n_shingles"].to_numpy(), kind="stable")]
         sketches = np.frombuffer(b"".join(tile["sketch"]), np.uint8).reshape(len(tile), -1)
         sizes, nodes, roots = tile["n_shingles"].to_numpy(), tile["node"].to_numpy(), pd.factorize(tile["root"])[0]
         share = percent / 100
-        least = share - 5 * (share * (1 - share) / sketches.shape[1]) ** 0.5
-        # All held sets in one row of codes, small ones first, so that one look-up counts what a set shares with each of these.
-        order = np.argsort(sizes, kind="stable")
-        held, n_small = order[sizes[order] <= HELD_SET], np.count_nonzero(sizes <= SMALL_SET)
-        codes = np.unique(np.frombuffer(b"".join(tile["shingles"].iloc[held]), np.uint32), return_inverse=True)[1]
-        ends = np.cumsum(sizes[held])
-        starts = ends - sizes[held]
-        small_codes = codes[: ends[n_small - 1]] if n_small else codes[:0]
-        place = np.full(len(tile), -1)
-        place[held] = np.arange(len(held))
-        marked = np.zeros(len(codes), bool)
+        least = share - 8 * (share * (1 - share) / sketches.shape[1]) ** 0.5
+        # All held sets in one row of codes, so that one look-up counts what a set shares with each of the others.
+        held = int(np.searchsorted(sizes, HELD_SET, "right"))
+        codes = np.unique(np.frombuffer(b"".join(tile["shingles"].iloc[:held]), np.uint64), return_inverse=True)[1]
+        ends = np.cumsum(sizes[:held])
+        starts = ends - sizes[:held]
+        marked = np.zeros(len(codes), np.int32)
         found = []
         for i in range(len(tile) - 1):
-            later = slice(i + 1, None)
-            alike_in_size = 100 * np.minimum(sizes[later], sizes[i]) >= percent * np.maximum(sizes[later], sizes[i])
-            near = np.flatnonzero((roots[later] != roots[i]) & alike_in_size) + i + 1
-            if not len(near):
-                continue
-            both_small = (sizes[near] <= SMALL_SET) & (sizes[i] <= SMALL_SET)
-            small, rest = near[both_small], near[~both_small]
-            rest = rest[(sketches[rest] == sketches[i]).mean(axis=1) >= least]
-            if place[i] >= 0:
-                own = codes[starts[place[i]] : ends[place[i]]]
-                exact, rest = np.concatenate([small, rest[place[rest] >= 0]]), rest[place[rest] < 0]
-                marked[own] = True
-                shared = np.zeros(len(exact), np.int64)
-                if len(small):
-                    shared[: len(small)] = np.add.reduceat(marked[small_codes].astype(np.int64), starts[:n_small])[place[small]]
-                for k in range(len(small), len(exact)):
-                    at = place[exact[k]]
-                    shared[k] = np.count_nonzero(marked[codes[starts[at] : ends[at]]])
-                marked[own] = False
+            # Sets that are larger than this cannot be similar.
+            last = int(np.searchsorted(sizes, 100 * sizes[i] // percent, "right"))
+            near = np.flatnonzero(roots[i + 1 : last] != roots[i]) + i + 1
+            exact = near[near < held]
+            if len(exact):
+                low, high = exact[0], exact[-1] + 1
+                own = codes[starts[i] : ends[i]]
+                marked[own] = 1
+                shared = np.add.reduceat(marked[codes[starts[low] : ends[high - 1]]], starts[low:high] - starts[low])[exact - low]
+                marked[own] = 0
                 linked = exact[100 * shared >= percent * (sizes[i] + sizes[exact] - shared)]
                 joined, one = np.unique(roots[linked], return_index=True)
                 found += [(nodes[i], nodes[j], True) for j in linked[one]]
                 roots[np.isin(roots, joined)] = roots[i]
-            found += [(nodes[i], nodes[j], False) for j in rest[roots[rest] != roots[i]]]
+            rest = near[near >= held]
+            rest = rest[roots[rest] != roots[i]]
+            found += [(nodes[i], nodes[j], False) for j in rest[(sketches[rest] == sketches[i]).mean(axis=1) >= least]]
         return pd.DataFrame(found, columns=["a", "b", "sure"])
 
     return run
@@ -198,13 +209,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     text with fewer words than a shingle counts as one. Null texts and texts
     without words are linked with nothing and keep their own doc_id. Repeated
     rows give repeated results. A row with a null doc_id gets the id of its
-    group, if there is one, and is not kept then. No rows give no rows.
+    group, if there is one, and is not kept then. No rows give no rows. The
+    documents are read twice.
     """
-    profile = stored(
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        .mapInArrow(profile_texts(words), PROFILE),
-        "profile",
-    )
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    profile = stored(texts.mapInArrow(profile_texts(words), PROFILE), "profile")
     # Equal sets are one node, held by the smallest doc_id.
     nodes = stored(profile.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "nodes")
 
@@ -219,9 +228,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     shared = stored(buckets.join(stored(hubs.select("bucket", "hub"), "hubs"), "bucket"), "shared")
 
     needed = stored(nodes.join(shared.select("node").distinct(), "node", "left_semi"), "needed")
-    slot = F.pmod(F.xxhash64("node"), F.lit(SLOTS)).alias("slot")
-    likely = filled.select("node", "doc_id", "n_shingles", "shingles", "sketch", slot)
-    likely = likely.join(F.broadcast(needed.select(slot).distinct()), "slot", "left_semi")
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
+    likely = texts.select("*", slot).join(F.broadcast(needed.select(slot).distinct()), "slot", "left_semi")
+    likely = likely.select("doc_id", "text").mapInArrow(full_sets(words), SETS)
     sets = of_nodes(likely, needed, ["n_shingles", "shingles", "sketch"]).dropDuplicates(["node"])
     sets = stored(sets, "sets")
     stars = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()

@@ -22,6 +22,7 @@ from deskpulse.llm import (
 )
 from deskpulse.llm import collocations as phrases
 from deskpulse.llm import near_duplicates as duplicates
+from deskpulse.llm.storage import small_batches
 from deskpulse.session import scratch_path
 
 URL_RULES = (
@@ -33,6 +34,7 @@ URL_RULES = (
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.session import scratch_path
 
@@ -16,3 +16,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Rows that a Python worker gets at once; it holds several copies of them.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Send whole texts to Python workers in smaller batches than Spark's default, unless the session has a limit of its own."""
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(limit) == "10000":
+        spark.conf.set(limit, str(BATCH_ROWS))

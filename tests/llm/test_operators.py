@@ -77,7 +77,7 @@ def test_tiles_join_sets_of_every_size():
             hashes.append(np.unique(np.concatenate([base[: int(size * share)], own])))
     order, donors = draw.permutation(len(hashes)), donor_order()
     hashes = [hashes[i] for i in order]
-    sets = [(h >> np.uint64(32)).astype(np.uint32) for h in hashes]
+    sets = hashes
     sketches = [(signature(h, donors) & np.uint64(255)).astype(np.uint8).tobytes() for h in hashes]
     assert len(sketches[0]) == BINS
     held = [s.tobytes() if len(s) <= HELD_SET else None for s in sets]
@@ -103,6 +103,19 @@ def test_tiles_join_sets_of_every_size():
     assert sum(sure for *_, sure in found) <= len(sets) - len(set(groups(expected)))
 
 
+def test_very_long_texts_are_linked_at_the_limit(spark):
+    # A million word pairs, of which exactly 80 % are all that the other text has; one pair fewer is too few.
+    words = [f"w{i}" for i in range(1_000_001)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:800_001])), (3, " ".join(f"x{w}" for w in words)), (4, " ".join(f"x{w}" for w in words[:800_000]))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=2, percent=80)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == {
+        1: (1_000_000, 1),
+        2: (800_000, 1),
+        3: (1_000_000, 3),
+        4: (799_999, 4),
+    }
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = spark.createDataFrame([(5, "a b c"), (5, "a b c"), (None, "a b c"), (None, "z")], "doc_id long, text string")
     found = sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in near_duplicates(docs, 2).collect())
