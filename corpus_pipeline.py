@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm import benchmark_overlap, byte_pairs, credential_links, language_gru
 from deskpulse.llm.near_duplicates import near_duplicates
-from deskpulse.llm.storage import stored
+from deskpulse.llm.storage import small_batches, stored
 
 
 def _with_text(docs: DataFrame, text: str) -> DataFrame:
@@ -33,6 +33,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     Without any labelled text no language can be learnt, and all texts with a letter go on.
     """
+    small_batches(spark)
     learnt = language_gru.learn_languages(docs)
     if not learnt["languages"]:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
@@ -43,6 +44,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest doc_id; one without an id only if none has one."""
+    small_batches(spark)
     # Ids may repeat or be missing, so rows are told apart by a number of their own.
     rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
     texts = rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text"))
@@ -55,6 +57,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of the benchmark; those that held nothing else go."""
+    small_batches(spark)
     rows = docs.select("text", F.struct("*").alias("row"))
     found = benchmark_overlap.find_benchmark_text(rows, spark.read.parquet(f"{folder}/benchmark.parquet"))
     hit = F.aggregate("passages.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
@@ -70,6 +73,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document (little-endian unsigned 32-bit integers) and whether they decode to its text."""
+    small_batches(spark)
     vocabulary = byte_pairs.shared_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     made = byte_pairs.encode_and_decode(F.col("text"), vocabulary)
     tokens = docs.select("doc_id", "lang", "source", "text", made.alias("made")).select("*", "made.*")
