@@ -9,6 +9,8 @@ monitor host never puts its whole history into one task.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -383,3 +385,46 @@ SELECT CAST(timezone('UTC', opened_at) AS DATE) AS day, check_type, count(*)::BI
          AS mean_hours_to_recover
 FROM i GROUP BY ALL
 """
+
+
+def disk_full_forecast(samples: DataFrame, as_of: _dt.datetime, threshold: float = 85.0) -> DataFrame:
+    """Days until each disk reaches the threshold, from the straight line through its readings.
+
+    Returns target, readings, growth_per_day (percentage points), usage (the
+    line at ``as_of``) and days_left: 0 above the threshold, null without noticeable growth.
+    With readings at one instant only there is no line. Sums are kept around
+    their means, so they merge without losing precision.
+    """
+    disk = distinct_samples(samples).where((F.lower(F.trim("check_type")) == "disk") & F.col("reading").between(0, 100))
+    days = (F.unix_micros("checked_at") - F.unix_micros(F.lit(as_of))).cast("double") / F.lit(86_400e6)
+    lines = disk.groupBy("target").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.regr_slope("reading", days).alias("growth_per_day"),
+        F.avg("reading").alias("__reading"),
+        F.avg(days).alias("__days"),
+    )
+    usage = F.col("__reading") - F.col("growth_per_day") * F.col("__days")
+    growth = F.col("growth_per_day")
+    left = F.when(F.col("usage") >= threshold, 0.0).when(growth >= 0.001, (F.lit(threshold) - F.col("usage")) / growth)
+    return lines.withColumn("usage", usage).select("target", "readings", "growth_per_day", "usage", left.alias("days_left"))
+
+
+def target_availability(classified: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Share of each target's monitored time outside incidents, their number and the longest one.
+
+    Monitored time runs from a target's first to its last sample; an incident
+    without recovery lasts until then.
+    """
+    seen = classified.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("samples"), F.min("checked_at").alias("__first"), F.max("checked_at").alias("__last")
+    )
+    ends = incidents.select(*KEY, "opened_at", "recovered_at").join(seen.select(*KEY, "__last"), KEY)
+    lasted = hours_between("opened_at", F.coalesce("recovered_at", "__last"))
+    down = ends.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("incidents"), F.sum(lasted).alias("down_hours"), F.max(lasted).alias("longest_outage_hours")
+    )
+    monitored, hours = hours_between("__first", "__last"), F.col("monitored_hours")
+    none = {"incidents": 0, "down_hours": 0.0, "longest_outage_hours": 0.0}
+    share = F.when(hours > 0, F.greatest(F.lit(0.0), 1 - F.col("down_hours") / hours))
+    rows = seen.join(down, KEY, "left").fillna(none).withColumn("monitored_hours", monitored)
+    return rows.select(*KEY, "samples", "incidents", "monitored_hours", "down_hours", "longest_outage_hours", share.alias("availability"))

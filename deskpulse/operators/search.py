@@ -86,6 +86,30 @@ def team_tickets(t: DataFrame, users: DataFrame, teams: DataFrame, username: str
     return t.where(norm("assignee") == norm(F.lit(names[0]["name"])))
 
 
+def unowned_tickets(t: DataFrame, dims: Dims) -> DataFrame:
+    """Active tickets whose assignee text names neither an active user nor a team with active members.
+
+    Returns id, priority, assignee, created_at and the reason: unassigned,
+    inactive_user, empty_team or unknown_name. Names compare by lower(rtrim).
+    """
+    people = dims.users.groupBy(norm("username").alias("__user")).agg(F.coalesce(F.max("is_active"), F.lit(False)).alias("__works"))
+    staffed = dims.users.where("is_active").select(F.col("team_id").alias("id")).distinct().withColumn("__staffed", F.lit(True))
+    teams = dims.teams.join(staffed, "id", "left").groupBy(norm("name").alias("__team"))
+    teams = teams.agg(F.coalesce(F.max("__staffed"), F.lit(False)).alias("__staffed"))
+    v = with_names(t, dims).where(F.col("status").isin("open", "in_progress", "escalated"))
+    v = v.withColumn("__name", norm("assignee"))
+    v = v.join(people, F.col("__name") == F.col("__user"), "left").join(F.broadcast(teams), F.col("__name") == F.col("__team"), "left")
+    unassigned = F.coalesce(F.col("__name"), F.lit("")) == ""
+    reason = (
+        F.when(unassigned, "unassigned")
+        .when(F.col("__works") | F.col("__staffed"), None)
+        .when(F.col("__user").isNotNull(), "inactive_user")
+        .when(F.col("__team").isNotNull(), "empty_team")
+        .otherwise("unknown_name")
+    )
+    return v.withColumn("reason", reason).where("reason is not null").select("id", "priority", "assignee", "reason", "created_at")
+
+
 def get_tickets(spark: SparkSession, t: DataFrame, ids: list[int]) -> DataFrame:
     """One row per distinct requested id, with ``found`` and the ticket's title and status id.
 

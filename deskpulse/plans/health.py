@@ -66,6 +66,15 @@ def sustained_load(spark: SparkSession, location: str) -> DataFrame:
     return H.sustained_load(_samples(spark, location), 90.0, 2.0)
 
 
+def disk_full_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return H.disk_full_forecast(_samples(spark, location), JOURNAL_END)
+
+
+def target_availability(spark: SparkSession, location: str) -> DataFrame:
+    samples = _samples(spark, location)
+    return H.target_availability(H.classify_samples(samples), H.detect_incidents(samples))
+
+
 def incident_daily_summary(spark: SparkSession, location: str) -> DataFrame:
     return H.incident_daily_summary(H.detect_incidents(_samples(spark, location)))
 

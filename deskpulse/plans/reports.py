@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.config import SNAPSHOT_AS_OF
 from deskpulse.operators import reports as R
 from deskpulse.operators import search as S
+from deskpulse.operators import similar
 from deskpulse.operators import views as V
 from deskpulse.sources.tables import read_dims, read_table
 
@@ -128,3 +129,11 @@ def first_response_times(spark: SparkSession, location: str) -> DataFrame:
     return R.first_response_times(
         _tickets(spark, location), read_table(spark, location, "ticket_events"), read_dims(spark, location)
     )
+
+
+def unowned_tickets(spark: SparkSession, location: str) -> DataFrame:
+    return S.unowned_tickets(_tickets(spark, location), read_dims(spark, location))
+
+
+def similar_resolved_tickets(spark: SparkSession, location: str) -> DataFrame:
+    return similar.similar_resolved_tickets(_tickets(spark, location), read_dims(spark, location))
