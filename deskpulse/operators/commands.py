@@ -128,7 +128,7 @@ def _valid_names(dim: DataFrame) -> str:
 
 
 def _invalid_name(label: str, value: Column, valid: str) -> Column:
-    return F.concat(F.lit(f"Invalid {label} '"), F.coalesce(value, F.lit("None")), F.lit(f"'. Valid values: {valid}"))
+    return F.concat(F.lit(f"No {label} is called '"), F.coalesce(value, F.lit("")), F.lit(f"'; known are {valid}"))
 
 
 def _max_id(df: DataFrame) -> Column:
@@ -171,11 +171,12 @@ def with_existence(cmds: DataFrame, lifetimes: Lifetimes) -> DataFrame:
 
 @dataclass(frozen=True)
 class Outcome:
-    """Per-command result of a feed: the output rows, the accepted rows and the rejects."""
+    """Per-command result of a feed: the output rows, the accepted rows, the rejects and changed ticket rows."""
 
     rows: DataFrame
     accepted: DataFrame
     rejects: DataFrame
+    tickets: DataFrame | None = None
 
 
 def _rejects(validated: DataFrame, kind: str) -> DataFrame:
@@ -189,8 +190,8 @@ def create_tickets(
 
     Rejected with 401 when the actor is not an active user (the health
     monitor may create ``auto`` tickets), 422 for an invalid payload or a
-    title outside 5 to 255 characters, 400 for an unknown priority,
-    category or source, or an unknown assignee_id or team_id.
+    title outside 5 to 255 characters or a priority, category or source given
+    as null, 400 for an unknown one, or an unknown assignee_id or team_id.
     """
     base = ticket_id_base if ticket_id_base is not None else _max_id(tickets)
     c = parse_payload(distinct_commands(commands, "create_ticket"), CREATE_FIELDS)
@@ -219,6 +220,8 @@ def create_tickets(
         (~F.col("__ok"), 422, F.lit("Payload is not a JSON object")),
         (F.col("p_title").isNull() | (title_len < TITLE_MIN) | (title_len > TITLE_MAX), 422,
          F.lit(f"title must be {TITLE_MIN} to {TITLE_MAX} characters")),
+        (F.col("__priority").isNull() | F.col("__category").isNull() | F.col("__source").isNull(), 422,
+         F.lit("priority, category and source must not be null")),
         (F.col("__assignee_id").isNotNull() & F.col("__uid").isNull(), 400,
          F.concat(F.lit("User "), F.col("__assignee_id").cast("string"), F.lit(" not found"))),
         (F.col("priority_id").isNull(), 400, _invalid_name("priority", F.col("__priority"), _valid_names(dims.priorities))),
@@ -463,7 +466,7 @@ def patch_tickets(commands: DataFrame, tickets: DataFrame, dims: Dims, lifetimes
     folds = fold_ticket_patches(accepted, status_id_of(dims, "resolved"))
     patched = apply_ticket_folds(tickets, folds)
     rows = patched.select(*PATCH_OUTPUT)
-    return Outcome(rows, accepted, _rejects(v, "patch_ticket"))
+    return Outcome(rows, accepted, _rejects(v, "patch_ticket"), patched)
 
 
 # ---------------------------------------------------------------- notes

@@ -49,7 +49,7 @@ def test_create_defaults_and_rejections(spark):
     assert rows[1]["reporter"] == "agent" and rows[1]["ticket_id"] == 1
     assert (rows[2]["assignee"], rows[2]["source_id"], rows[2]["category_id"], rows[2]["priority_id"]) == ("Service Desk", 2, 7, 3)
     assert [rows[i]["code"] for i in (3, 4, 5, 6, 7, 10)] == [422, 400, 400, 401, 422, 400]
-    assert rows[4]["ticket_id"] is None and "Valid values" in rows[4]["reason"]
+    assert rows[4]["ticket_id"] is None and "; known are" in rows[4]["reason"]
     assert rows[8]["assignee"] == "agent"
     assert rows[9]["accepted"] and rows[11]["accepted"] and rows[11]["priority_id"] == 2
 
