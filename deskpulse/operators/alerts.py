@@ -9,6 +9,7 @@ rows from the outbox, so a repeated job never alerts twice for the same key.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -231,6 +232,61 @@ def deliver_alerts(
     return pending.mapInPandas(send_all, OUTCOME_SCHEMA)
 
 
+ATTEMPTS = "kind string, ticket_id long, escalation_count int, attempt int, run_at timestamp, outcome string, error string"
+
+
+def delivery_attempts(
+    outbox: DataFrame, attempts: DataFrame | None, runs: list[_dt.datetime], sender: Callable[[dict, int], None]
+) -> DataFrame:
+    """Hand every alert that is not yet sent to ``sender`` at each of the runs, until it is.
+
+    ``outbox`` rows take part from their ``created_at`` on; ``attempts`` are the
+    stored attempts of earlier runs. ``sender`` gets the alert (kind, ticket_id,
+    escalation_count, payload) and the number of the attempt, runs on the
+    executors and raises an error when it fails, which never stops the others.
+    Returns one row per attempt. A task that is repeated after a lost
+    executor may send an alert again.
+    """
+    pending = outbox.select(*ALERT_KEY, "payload", F.unix_micros("created_at").alias("since")).dropDuplicates(ALERT_KEY)
+    if attempts is not None:
+        before = attempts.groupBy(*ALERT_KEY).agg(F.count(F.lit(1)).alias("tries"), F.max(F.col("outcome") == "sent").alias("sent"))
+        pending = pending.join(before, ALERT_KEY, "left").where("sent is null or not sent").drop("sent")
+    else:
+        pending = pending.withColumn("tries", F.lit(0).cast("long"))
+    epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+    times = [(run - epoch) // _dt.timedelta(microseconds=1) for run in sorted(runs)]
+
+    def send_all(batches: Iterator) -> Iterator:
+        import pandas as pd
+
+        for pdf in batches:
+            made = []
+            for row in pdf.fillna({"tries": 0}).to_dict("records"):
+                since, tries = row.pop("since"), int(row.pop("tries"))
+                for at in times:
+                    if at < since:
+                        continue
+                    tries, error = tries + 1, None
+                    try:
+                        sender(row, tries)
+                    except Exception as failure:
+                        error = str(failure)
+                    made.append((*[row[k] for k in ALERT_KEY], tries, at, error))
+                    if error is None:
+                        break
+            yield pd.DataFrame(made, columns=[*ALERT_KEY, "attempt", "at", "error"])
+
+    sent = pending.mapInPandas(send_all, "kind string, ticket_id long, escalation_count int, attempt int, at long, error string")
+    outcome = F.when(F.col("error").isNull(), "sent").otherwise("failed")
+    return sent.select(*ALERT_KEY, "attempt", F.timestamp_micros("at").alias("run_at"), outcome.alias("outcome"), "error")
+
+
+def unsteady_sender(alert: dict, attempt: int) -> None:
+    """A sender for dry runs that reaches nobody and fails up to twice for an alert, depending on its ticket."""
+    if attempt <= alert["ticket_id"] % 3:
+        raise ConnectionError("HTTP 503")
+
+
 def json_payload_sender(payload: str) -> bool:
     """A sender that accepts any well-formed attachment payload (for dry runs)."""
     import json

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from deskpulse.config import DEFAULT_THRESHOLDS, HealthThresholds
 from deskpulse.functions.columns import fmt1, hours_between, iso_utc
 from deskpulse.functions.runs import label_runs
+from deskpulse.sources.tables import Dims
 
 CHECK_TYPES = ("http", "disk", "cpu", "ram")
 KEY = ["check_type", "target"]
@@ -222,6 +223,26 @@ def incident_tickets(incidents: DataFrame, th: HealthThresholds = DEFAULT_THRESH
 MONITOR_ACTOR = "health_monitor"
 
 
+def monitor_tickets(incidents: DataFrame, dims: Dims, id_base: Column) -> DataFrame:
+    """An open ticket for each incident, with the names of its priority and category and its incident_id.
+
+    A ticket's id is the incident's above ``id_base``; it was created when the incident opened.
+    """
+    requests = incident_tickets(incidents).join(incidents.select("incident_id", "opened_at"), "incident_id")
+    status = dims.statuses.where("name = 'open'").select(F.col("id").alias("status_id"))
+    for name, table in (("priority", dims.priorities), ("category", dims.categories), ("source", dims.sources)):
+        ids = table.select(F.col("name").alias(name), F.col("id").alias(f"{name}_id"))
+        requests = requests.join(F.broadcast(ids), name, "left")
+    none = {"assignee": "string", "assignee_id": "long", "team_id": "long", "resolved_at": "timestamp"}
+    return requests.join(F.broadcast(status), how="left").select(
+        (id_base + F.col("incident_id")).alias("id"), "title", "description", "reporter",
+        *[F.lit(None).cast(kind).alias(name) for name, kind in none.items()],
+        F.lit(False).alias("escalated"), F.lit(0).alias("escalation_count"), F.lit(False).alias("sla_breached"),
+        F.col("opened_at").alias("created_at"), F.col("opened_at").alias("updated_at"),
+        "status_id", "priority_id", "category_id", "source_id", "priority", "category", "incident_id",
+    )
+
+
 def incident_ticket_commands(requests: DataFrame, incidents: DataFrame) -> DataFrame:
     """Ticket requests of incidents as create commands from the monitor, one per incident.
 

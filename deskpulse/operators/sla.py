@@ -180,6 +180,23 @@ def escalation_replay(
     )
 
 
+def replayed_alert_rows(t: DataFrame, replay: DataFrame, dims: Dims, policy: SlaPolicy = DEFAULT_SLA) -> DataFrame:
+    """The tickets that a replay breached or escalated, as their run saw them, with the run's time (``run_at``)."""
+    found = replay.where("breached_at is not null or escalated_at is not null").select(
+        "id", "breached_at", "escalated_at", F.coalesce("escalation_count", F.lit(0)).alias("escalation_count")
+    )
+    rows = join_name(t.select("id", "title", "assignee", "created_at", "priority_id").join(found, "id"), dims.priorities, "priority_id", "priority")
+    run_at = F.coalesce("breached_at", "escalated_at")
+    return rows.select(
+        "*",
+        run_at.alias("run_at"),
+        sla_hours("priority", policy).alias("sla_hours"),
+        hours_between("created_at", run_at).alias("age_hours"),
+        F.col("breached_at").isNotNull().alias("newly_breached"),
+        F.col("escalated_at").isNotNull().alias("newly_escalated"),
+    )
+
+
 # Reference SQL (DuckDB dialect) of the run at the default instant 2025-04-01 00:00:00 UTC.
 ESCALATION_RUN_SQL = """
 WITH a AS (

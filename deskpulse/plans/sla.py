@@ -19,7 +19,9 @@ from deskpulse import schemas
 from deskpulse.config import DEFAULT_SLA, SNAPSHOT_AS_OF, SlaPolicy
 from deskpulse.operators import alerts as A
 from deskpulse.operators import sla as E
+from deskpulse.plans.desk import escalate
 from deskpulse.session import scratch_path
+from deskpulse.sources.loads import LoadedStore
 from deskpulse.sources.tables import read_dims, read_table, table_path, write_store, written_once
 
 RUN_COLUMNS = [
@@ -41,8 +43,8 @@ def breaches_due_soon(spark: SparkSession, location: str) -> DataFrame:
 
 
 def escalation_run(spark: SparkSession, location: str) -> DataFrame:
-    """One SLA run at the snapshot time, written to a fresh folder; returns its active tickets as stored."""
-    folder = write_escalation(spark, location, scratch_path(spark, "escalation"), SNAPSHOT_AS_OF)
+    """One SLA run at the snapshot time, written as a load of what it changed; returns its active tickets as stored."""
+    folder = escalate(LoadedStore(spark, scratch_path(spark, "escalation-run"), location), SNAPSHOT_AS_OF)
     return spark.read.parquet(table_path(folder, "active")).select(*RUN_COLUMNS)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from deskpulse.operators import alerts as A
 from deskpulse.operators import commands as C
 from deskpulse.operators import health as H
+from deskpulse.plans import desk
 from deskpulse.plans import health as health_jobs
 from deskpulse.plans import reports as report_jobs
 from tests.helpers import frame, standard_dims, ticket, ts
@@ -54,7 +55,7 @@ def test_failing_targets_close_to_exact(spark, sf001):
 
 def test_recent_checks_are_the_latest(spark, sf001):
     got = health_jobs.recent_checks(spark, sf001).orderBy("position").collect()
-    log = health_jobs.monitor_samples(spark, sf001).toPandas().sort_values(["checked_at", "id"], ascending=False).head(50)
+    log = desk.monitor_samples(spark, sf001).toPandas().sort_values(["checked_at", "id"], ascending=False).head(50)
     assert [r["checked_at"] for r in got] == list(log.checked_at)
     assert [r["position"] for r in got] == list(range(1, 51))
 

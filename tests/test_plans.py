@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from deskpulse.plans import commands, health, logs, reports, rules, sla
+from deskpulse.plans import commands, desk, health, logs, reports, rules, sla
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
 BATCH_JOBS = [
     reports.category_summary, reports.sla_compliance, reports.resolution_times, reports.ticket_view,
     reports.agent_workload, reports.attach_events, reports.active_in_category, sla.escalation_run, sla.escalation_replay,
-    health.detect_incidents, health.monitor_samples, health.sustained_load, logs.ingest_service_logs,
+    health.detect_incidents, desk.monitor_samples, health.sustained_load, logs.ingest_service_logs,
     logs.request_latency_percentiles, rules.report_bursts, rules.expiring_certificates, commands.create_tickets,
     reports.first_response_times, sla.breaches_due_soon, health.incident_ticket_load, commands.patch_tickets,
 ]
