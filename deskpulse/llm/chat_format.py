@@ -36,32 +36,43 @@ class PartFormatter:
 
     An image takes a token per 28 x 28 pixels, audio 25 a second and a document
     600 a page, at least one each. Parts of other types count as their text.
+    Neighbouring texts are escaped as one, since a control string may be cut between them.
     """
 
     def __init__(self):
-        self.attachments = []
+        self.attachments, self.said, self.body = [], [], []
 
-    def visit(self, part: dict, turn: int) -> str:
-        return getattr(self, f"visit_{part['type']}", self.visit_text)(part, turn)
+    def flatten(self, parts: list[dict], turn: int) -> str:
+        """The body of a turn: its texts and placeholders in order."""
+        for part in parts:
+            getattr(self, f"visit_{part['type']}", self.visit_text)(part, turn)
+        self.end_text()
+        body, self.body = "".join(self.body), []
+        return body
 
-    def visit_text(self, part: dict, turn: int) -> str:
-        return escape(part["text"] or "")
+    def end_text(self) -> None:
+        self.body.append(escape("".join(self.said)))
+        self.said = []
 
-    def visit_image(self, part: dict, turn: int) -> str:
-        return self.attach(part, turn, math.ceil((part["width"] or 0) / 28) * math.ceil((part["height"] or 0) / 28))
+    def visit_text(self, part: dict, turn: int) -> None:
+        self.said.append(part["text"] or "")
 
-    def visit_audio(self, part: dict, turn: int) -> str:
-        return self.attach(part, turn, math.ceil((part["seconds"] or 0) * 25))
+    def visit_image(self, part: dict, turn: int) -> None:
+        self.attach(part, turn, math.ceil((part["width"] or 0) / 28) * math.ceil((part["height"] or 0) / 28))
 
-    def visit_document(self, part: dict, turn: int) -> str:
-        return self.attach(part, turn, (part["pages"] or 0) * 600)
+    def visit_audio(self, part: dict, turn: int) -> None:
+        self.attach(part, turn, math.ceil((part["seconds"] or 0) * 25))
 
-    def attach(self, part: dict, turn: int, tokens: int) -> str:
+    def visit_document(self, part: dict, turn: int) -> None:
+        self.attach(part, turn, (part["pages"] or 0) * 600)
+
+    def attach(self, part: dict, turn: int, tokens: int) -> None:
+        self.end_text()
         place = len(self.attachments)
         self.attachments.append(
             {"turn": turn, "place": place, "type": part["type"], "ref": part["ref"], "tokens": max(1, tokens)}
         )
-        return f"<|{part['type']}:{place}|>"
+        self.body.append(f"<|{part['type']}:{place}|>")
 
 
 def format_turns(turns: list[dict]) -> dict:
@@ -69,7 +80,7 @@ def format_turns(turns: list[dict]) -> dict:
     visitor, pieces, loss, length = PartFormatter(), [], [], 0
     for number, turn in enumerate(turns):
         head = TURN + escape(turn["role"] or "") + TEXT
-        body = "".join(visitor.visit(part, number) for part in turn["parts"] or [] if part)
+        body = visitor.flatten([part for part in turn["parts"] or [] if part], number)
         if turn["role"] == "assistant":
             loss.append({"start": length + len(head), "end": length + len(head) + len(body)})
         pieces += [head, body, END]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import html
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,15 +47,33 @@ def rule_for(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def address(url: Column) -> Column:
-    """A URL without its fragment."""
-    return F.regexp_extract(url, r"(?s)^[^#]*", 0)
+    """A URL without its fragment, scheme and host lower-cased (A-Z)."""
+    whole = F.regexp_extract(url, r"(?s)^[^#]*", 0)
+    root = F.regexp_extract(whole, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?]*", 0)
+    return F.concat(F.translate(root, UPPER, LOWER), F.substr(whole, F.length(root) + 1))
+
+
+def resolved(url: Column, target: Column) -> Column:
+    """The address that a link in the HTML of a page leads to; null where it can't be read."""
+
+    def join(base: str, link: str) -> str | None:
+        try:
+            return urljoin(base, html.unescape(link))
+        except ValueError:
+            return None
+
+    @F.arrow_udf("string")
+    def joined(bases: pa.Array, links: pa.Array) -> pa.Array:
+        return pa.array(map(join, bases.to_pylist(), links.to_pylist()), pa.string(), size=len(bases))
+
+    return joined(url, target)
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
     """Links (a, b) from each page (url, html) to the target of its canonical link or its refresh.
 
-    Targets without a scheme count from the page's host. Null and empty
-    targets give no link.
+    Targets are decoded and resolved against the page as browsers do. Null and
+    empty targets give no link.
     """
     canonical = F.regexp_extract("html", r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(
@@ -61,14 +82,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
     marked = pages.where(F.col("html").rlike(r"(?i)\bcanonical\b|\brefresh\b") & F.col("url").isNotNull())
     target = F.explode(F.array(canonical, refresh))
     links = marked.select("url", target.alias("target")).where("target != ''")
-    root = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
-    scheme = F.regexp_extract("url", r"(?s)^.*?:(?=//)", 0)
-    whole = (
-        F.when(F.col("target").contains("://"), F.col("target"))
-        .when(F.col("target").startswith("//"), F.concat(scheme, "target"))
-        .otherwise(F.concat(root, F.lit("/"), F.ltrim("target", F.lit("/"))))
-    )
-    return links.select(address(F.col("url")).alias("a"), address(whole).alias("b"))
+    return links.select(address(F.col("url")).alias("a"), address(resolved(F.col("url"), F.col("target"))).alias("b"))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule]) -> DataFrame:
