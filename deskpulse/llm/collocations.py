@@ -9,6 +9,8 @@ A last pass counts the survivors exactly, by their text.
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +38,7 @@ SLOT_BITS = 27
 
 COUNTS = "part int, grams binary, counts binary"
 PHRASES = "lang string, phrase string, words int, n long"
+PACKED = "part int, lang array<string>, phrase array<string>, words array<int>, n array<long>"
 
 
 class Summary:
@@ -197,7 +200,7 @@ def _bitmap(grams: DataFrame) -> np.ndarray:
     return bits
 
 
-def _phrase_counts(survivors: Broadcast, longest: int):
+def _phrase_counts(survivors: Broadcast, longest: int, parts: int):
     """An Arrow function that counts the phrases of up to `longest` words that survive, and all words as the phrase of none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,21 +238,39 @@ def _phrase_counts(survivors: Broadcast, longest: int):
                         key = name, clean[low:high], n
                         held[key] = held.get(key, 0) + count
                 if len(held) * 8 >= COUNTED:
-                    yield _phrase_rows(held)
-        yield _phrase_rows(held)
+                    yield _packed(held, parts)
+        yield _packed(held, parts)
 
     return run
 
 
-def _phrase_rows(held: dict[tuple, int]) -> pa.RecordBatch:
-    names, phrases, words = zip(*held, strict=True) if held else ((), (), ())
-    counts = list(held.values())
+def _packed(held: dict[tuple, int], parts: int) -> pa.RecordBatch:
+    """The counts so far in one row for each part that phrases are dealt to; empties held."""
+    dealt: dict[int, list] = {}
+    for (lang, phrase, words), n in held.items():
+        dealt.setdefault(zlib.crc32(phrase or b"") % parts, []).append((lang, (phrase or b"").decode("utf-8", "replace"), words, n))
     held.clear()
-    phrases = pa.array([x or b"" for x in phrases], pa.binary()).cast(pa.string())
-    return pa.record_batch(
-        [pa.array(names, pa.string()), phrases, pa.array(words, pa.int32()), pa.array(counts, pa.int64())],
-        names=["lang", "phrase", "words", "n"],
-    )
+    columns = [[list(column) for column in zip(*rows, strict=True)] for rows in dealt.values()]
+    kinds = (pa.string(), pa.string(), pa.int32(), pa.int64())
+    arrays = [pa.array([c[i] for c in columns], pa.list_(kind)) for i, kind in enumerate(kinds)]
+    return pa.record_batch([pa.array(list(dealt), pa.int32()), *arrays], names=["part", "lang", "phrase", "words", "n"])
+
+
+def _summed(threshold: int):
+    """An Arrow function that adds up the counts of its parts, and returns what reaches the threshold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: Counter = Counter()
+        for batch in batches:
+            lang, phrase, words, n = (batch.column(c).flatten().to_pylist() for c in ("lang", "phrase", "words", "n"))
+            for key, count in zip(zip(lang, phrase, words, strict=True), n, strict=True):
+                total[key] += count
+        rows = [(*key, n) for key, n in total.items() if n >= threshold or key[2] == 0]
+        lang, phrase, words, n = zip(*rows, strict=True) if rows else ((), (), (), ())
+        arrays = [pa.array(lang, pa.string()), pa.array(phrase, pa.string()), pa.array(words, pa.int32()), pa.array(n, pa.int64())]
+        yield pa.record_batch(arrays, names=["lang", "phrase", "words", "n"])
+
+    return run
 
 
 def frequent_phrases(documents: DataFrame, threshold: int = 100, longest: int = LONGEST_PHRASE) -> DataFrame:
@@ -270,9 +291,9 @@ def frequent_phrases(documents: DataFrame, threshold: int = 100, longest: int =
     pairs = spark.sparkContext.broadcast(_bitmap(short))
     long = _survivors(texts, range(3, longest + 1), threshold, mass * max(longest - 2, 0) // 2, pairs)
     survivors = spark.sparkContext.broadcast(_bitmap(short.unionByName(long)))
-    counts = texts.mapInArrow(_phrase_counts(survivors, longest), PHRASES)
-    counts = counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    return stored(counts.where((F.col("n") >= threshold) | (F.col("words") == 0)), "phrases")
+    parts = 1 + 4 * mass // (threshold * COUNTERS)
+    counts = texts.mapInArrow(_phrase_counts(survivors, longest, parts), PACKED).repartition(parts, "part")
+    return stored(counts.mapInArrow(_summed(threshold), PHRASES), "phrases")
 
 
 def _part(words: Column, start: int | Column, length: int | Column) -> Column:
