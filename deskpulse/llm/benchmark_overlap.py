@@ -24,7 +24,15 @@ AUTOMATON_WORDS = 200_000
 #: A-Z become a-z; ASCII characters that are neither letters nor digits become spaces.
 WORD_BYTES = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
 
-FOUND = "struct<n_words:long,spans:array<struct<start:long,end:long>>,items:array<string>>"
+FOUND = "struct<n_words:long,spans:array<struct<start:long,end:long>>,items:array<string>,rest:string>"
+FOUND_ARROW = pa.struct(
+    [
+        ("n_words", pa.int64()),
+        ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+        ("items", pa.list_(pa.string())),
+        ("rest", pa.string()),
+    ]
+)
 
 
 def words_of(text: str) -> list[bytes]:
@@ -156,34 +164,47 @@ def _joined(spans: list[list[int]]) -> list[list[int]]:
     return joined
 
 
-def _passages(text: Column, before: Column, automaton: Broadcast) -> Column:
+def without_spans(text: str, spans: list[list[int]]) -> str:
+    """The text without the words in spans [start, end) and what stands between them."""
+    data = text.encode()
+    places = [m.span() for m in re.finditer(rb"[^ ]+", data.translate(WORD_BYTES))]
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(data[at : places[start][0]])
+        at = places[end - 1][1]
+    return b"".join([*kept, data[at:]]).decode()
+
+
+def _rest(text: str | None, n_words: int, spans: list[list[int]], coverage: int) -> str | None:
+    hit = sum(end - start for start, end in spans)
+    if not hit:
+        return text
+    return None if 100 * hit >= coverage * n_words else without_spans(text, spans)
+
+
+def _passages(text: Column, before: Column, automaton: Broadcast, coverage: int | None) -> Column:
     @F.arrow_udf(FOUND)
     def found(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known = automaton.value
         for texts, earlier in batches:
             rows = []
             for text, last in zip(texts, earlier, strict=True):
-                words = words_of(text.as_py() or "")
+                text = text.as_py()
+                words = words_of(text or "")
                 spans, items = find_passages(words, known)
                 if last.is_valid:
                     last = last.as_py()
                     spans = _joined(spans + [[s["start"], s["end"]] for s in last["spans"]])
                     items |= set(last["items"])
+                rest = None if coverage is None else _rest(text, len(words), spans, coverage)
                 spans = [{"start": s, "end": e} for s, e in spans]
-                rows.append({"n_words": len(words), "spans": spans, "items": sorted(items - {None})})
-            kind = pa.struct(
-                [
-                    ("n_words", pa.int64()),
-                    ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                    ("items", pa.list_(pa.string())),
-                ]
-            )
-            yield pa.array(rows, kind)
+                rows.append({"n_words": len(words), "spans": spans, "items": sorted(items - {None}), "rest": rest})
+            yield pa.array(rows, FOUND_ARROW)
 
     return found(text, before)
 
 
-def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int = 10, coverage: int | None = None) -> DataFrame:
     """Add column `passages` to documents: what their whole texts share with benchmark items.
 
     A passage is `window` consecutive words of an item, or all words of an
@@ -191,33 +212,17 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
     and digits and of other characters, A-Z lower-cased. The struct has n_words,
     spans (word positions [start, end) that passages cover, merged) and items
     (sorted distinct item_ids; passages of items without an id count in spans
-    only). A null text has no words. An existing column `passages` is replaced.
+    only). A null text has no words, and without items nothing is found. An
+    existing column `passages` is replaced.
+
+    With a `coverage` limit in percent, `rest` is the text without its
+    passages, or null where they make up that share of its words or more.
     """
     automata = benchmark_automata(benchmark, window)
     found = documents.withColumn("passages", F.lit(None).cast(FOUND))
     for k, automaton in enumerate(automata):
-        found = found.withColumn("passages", _passages(F.col("text"), F.col("passages"), automaton))
-        if k + 1 < len(automata):
+        last = k + 1 == len(automata)
+        found = found.withColumn("passages", _passages(F.col("text"), F.col("passages"), automaton, coverage if last else None))
+        if not last:
             found = stored(found, "passages")
     return found
-
-
-def remove_passages(text: Column, passages: Column) -> Column:
-    """The text without the words in the passages' spans and what stands between them."""
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for text, row in zip(texts.to_pylist(), found.to_pylist(), strict=True):
-            if text and row and row["spans"]:
-                data = text.encode()
-                places = [m.span() for m in re.finditer(rb"[^ ]+", data.translate(WORD_BYTES))]
-                kept, at = [], 0
-                for span in row["spans"]:
-                    kept.append(data[at : places[span["start"]][0]])
-                    at = places[span["end"] - 1][1]
-                text = b"".join([*kept, data[at:]]).decode()
-            out.append(text)
-        return pa.array(out, pa.string())
-
-    return cut(text, passages)

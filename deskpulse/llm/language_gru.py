@@ -1,14 +1,14 @@
 """Language of a text by a bidirectional gated recurrent network over its bytes.
 
-The network reads each word's UTF-8 bytes forwards and backwards and labels
-every byte with language probabilities; a document's probabilities are the mean
-over all bytes of its words. It is trained in numpy by backpropagation through
-time on a bounded sample of labelled documents.
+The network reads running text forwards and backwards, in windows that
+overlap, and labels every byte with language probabilities, spaces, digits and
+punctuation included; a document's probabilities are the mean over all its
+bytes. It is trained in numpy by backpropagation through time on a bounded
+sample of labelled documents.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,50 +18,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-#: Longer words are read in pieces of this many bytes.
-PIECE = 24
-#: A worker remembers the scores of at most this many words.
-KEPT_WORDS = 300_000
+#: A window labels this many bytes, and reads MARGIN bytes more on either side for context.
+CORE, MARGIN = 224, 16
+#: Bytes of a passage in training.
+PASSAGE = 64
+#: Windows that are labelled at once.
+WINDOWS = 1024
+#: Texts that are read at once.
+TEXTS = 250
 
-#: Bytes as they are, but for ASCII characters other than letters, which become spaces.
-ASCII_CUT = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
+#: Byte 0 stands between texts, so inside them it becomes a space.
+NO_ZERO = bytes([32, *range(1, 256)])
 
 
-def words_of(text: str) -> list[bytes]:
-    """The lower-cased words of a text, cut at ASCII characters that are no letters."""
-    return text.lower().encode("utf-8", "replace").translate(ASCII_CUT).split()
+def bytes_of(text: str) -> bytes:
+    """The lower-cased text as the network reads it."""
+    return text.lower().encode("utf-8", "replace").translate(NO_ZERO)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _run(inputs: np.ndarray, w: np.ndarray, u: np.ndarray, steps: list | None = None) -> np.ndarray:
+    """States (time, batch, unit) of one gated recurrent layer; inputs (time, batch) are bytes, w embeds them for the three gates.
 
-
-def _run(inputs: np.ndarray, w: np.ndarray, u: np.ndarray, keep: bool) -> tuple[np.ndarray, list]:
-    """States of one gated recurrent layer; inputs (time, batch) are bytes, w embeds them for the three gates."""
+    Byte 0 sets the state back, so nothing passes from one text to the next.
+    """
     n = u.shape[0]
+    u_gates, u_new = np.ascontiguousarray(u[:, : 2 * n]), np.ascontiguousarray(u[:, 2 * n :])
     state = np.zeros((inputs.shape[1], n), np.float32)
-    states, steps = np.empty((*inputs.shape, n), np.float32), []
+    states = np.empty((*inputs.shape, n), np.float32)
     for t, symbols in enumerate(inputs):
-        x = w[symbols]
-        gates = _sigmoid(x[:, : 2 * n] + state @ u[:, : 2 * n])
+        x = w.take(symbols, axis=0, mode="clip")
+        gates = state @ u_gates
+        gates += x[:, : 2 * n]
+        # The sigmoid function, by the faster tanh.
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
         update, reset = gates[:, :n], gates[:, n:]
-        new = np.tanh(x[:, 2 * n :] + (reset * state) @ u[:, 2 * n :])
-        if keep:
+        new = (reset * state) @ u_new
+        new += x[:, 2 * n :]
+        np.tanh(new, out=new)
+        if steps is not None:
             steps.append((state, update, reset, new))
         state = new + update * (state - new)
+        state[symbols == 0] = 0
         states[t] = state
-    return states, steps
+    return states
 
 
-def _run_back(
-    inputs: np.ndarray, u: np.ndarray, steps: list, into: np.ndarray, dw: np.ndarray, du: np.ndarray
-) -> None:
-    """Add the gradients of _run to dw and du; into are those of its states."""
+def _run_back(inputs: np.ndarray, u: np.ndarray, steps: list, into: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradients of w and u in _run; into are those of its states."""
     n = u.shape[0]
-    later = np.zeros_like(into[0])
+    later, du = np.zeros_like(into[0]), np.zeros_like(u)
+    slopes = np.empty((*inputs.shape, 3 * n), np.float32)
     for t in range(len(inputs) - 1, -1, -1):
         state, update, reset, new = steps[t]
-        d = into[t] + later
+        d = (into[t] + later) * (inputs[t] != 0)[:, None]
         d_new = d * (1 - update) * (1 - new * new)
         d_update = d * (state - new) * update * (1 - update)
         d_held = d_new @ u[:, 2 * n :].T
@@ -70,23 +82,34 @@ def _run_back(
         later = d * update + d_held * reset + d_gates @ u[:, : 2 * n].T
         du[:, : 2 * n] += state.T @ d_gates
         du[:, 2 * n :] += (reset * state).T @ d_new
-        np.add.at(dw, inputs[t], np.concatenate([d_gates, d_new], axis=1))
+        slopes[t, :, : 2 * n], slopes[t, :, 2 * n :] = d_gates, d_new
+    of_byte = (inputs.reshape(1, -1) == np.arange(256)[:, None]).astype(np.float32)
+    return of_byte @ slopes.reshape(-1, 3 * n), du
+
 
+def _probabilities(ahead: np.ndarray, back: np.ndarray, model: dict) -> np.ndarray:
+    """Language probabilities (language, time, batch) from the states of both directions."""
+    n = ahead.shape[2]
+    scores = model["out"][:n].T @ ahead.reshape(-1, n).T
+    scores += model["out"][n:].T @ back.reshape(-1, n).T
+    scores += model["bias"][:, None]
+    scores -= scores.max(axis=0)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=0)
+    return scores.reshape(-1, *ahead.shape[:2])
 
-def label_bytes(words: np.ndarray, model: dict) -> np.ndarray:
-    """Language probabilities (word, byte, language) of words (word, byte) of one length."""
-    ahead = _run(words.T, model["w0"], model["u0"], False)[0]
-    back = _run(words.T[::-1], model["w1"], model["u1"], False)[0][::-1]
-    scores = np.concatenate([ahead, back], axis=2) @ model["out"] + model["bias"]
-    scores = np.exp(scores - scores.max(axis=2, keepdims=True))
-    return (scores / scores.sum(axis=2, keepdims=True)).transpose(1, 0, 2)
 
+def label_bytes(inputs: np.ndarray, model: dict) -> np.ndarray:
+    """Language probabilities (language, time, batch) of every byte of inputs (time, batch)."""
+    back = _run(inputs[::-1], model["w1"], model["u1"])[::-1]
+    return _probabilities(_run(inputs, model["w0"], model["u0"]), back, model)
 
-def train(texts: list[str], labels: list[str], hidden: int = 16, steps: int = 700, batch: int = 256) -> dict:
+
+def train(texts: list[str], labels: list[str], hidden: int = 12, steps: int = 250, batch: int = 64) -> dict:
     """Fit the network to texts and their languages; the same input gives the same model.
 
-    Each step draws words of one length, languages being equally likely, and
-    follows the gradient of the mean cross-entropy over their bytes (Adam).
+    Each step draws passages of running text, languages being equally likely,
+    and follows the gradient of the mean cross-entropy over their bytes (Adam).
     """
     languages = sorted(set(labels))
     random = np.random.default_rng(3)
@@ -100,40 +123,32 @@ def train(texts: list[str], labels: list[str], hidden: int = 16, steps: int = 70
         "bias": np.zeros(n),
     }
     model = {k: v.astype(np.float32) for k, v in model.items()}
-    by_length: dict[int, list[tuple[bytes, int]]] = {}
+    of: dict[str, list[bytes]] = {language: [] for language in languages}
     for language, text in zip(labels, texts, strict=True):
-        for word in words_of(text):
-            for at in range(0, len(word), PIECE):
-                piece = word[at : at + PIECE]
-                by_length.setdefault(len(piece), []).append((piece, languages.index(language)))
-    lengths = sorted(by_length)
-    pools = {}
-    for length in lengths:
-        words = np.frombuffer(b"".join(w for w, _ in by_length[length]), np.uint8).reshape(-1, length)
-        of = np.array([k for _, k in by_length[length]])
-        weight = 1 / np.bincount(of, minlength=n)[of]
-        pools[length] = (words, of, weight / weight.sum())
-    share = np.array([len(by_length[x]) * x for x in lengths], float)
+        of[language].append(bytes_of(text))
+    end = bytes(PASSAGE)
+    running = [np.frombuffer(b"\0".join(of[language]) + end, np.uint8) for language in languages]
     mean, square = ({k: np.zeros_like(v) for k, v in model.items()} for _ in range(2))
-    for step in range(1, steps + 1 if lengths else 1):
-        words, of, weight = pools[int(random.choice(lengths, p=share / share.sum()))]
-        drawn = random.choice(len(words), batch, p=weight)
-        inputs, target = words[drawn].T, of[drawn]
-        ahead, ahead_steps = _run(inputs, model["w0"], model["u0"], True)
-        back, back_steps = _run(inputs[::-1], model["w1"], model["u1"], True)
-        both = np.concatenate([ahead, back[::-1]], axis=2)
-        scores = both @ model["out"] + model["bias"]
-        error = np.exp(scores - scores.max(axis=2, keepdims=True))
-        error /= error.sum(axis=2, keepdims=True)
-        error[:, np.arange(batch), target] -= 1
-        error /= error.shape[0] * batch
-        slopes = {k: np.zeros_like(v) for k, v in model.items()}
-        slopes["out"] = both.reshape(-1, 2 * hidden).T @ error.reshape(-1, n)
-        slopes["bias"] = error.sum(axis=(0, 1))
-        into = error @ model["out"].T
-        _run_back(inputs, model["u0"], ahead_steps, into[:, :, :hidden], slopes["w0"], slopes["u0"])
-        _run_back(inputs[::-1], model["u1"], back_steps, into[::-1, :, hidden:], slopes["w1"], slopes["u1"])
-        rate = 0.01 * (1 - step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+    for step in range(1, steps + 1 if n else 1):
+        target = random.integers(n, size=batch)
+        starts = (random.random(batch) * [len(running[k]) - PASSAGE for k in target]).astype(np.int64)
+        inputs = np.stack([running[k][s : s + PASSAGE] for k, s in zip(target, starts, strict=True)], axis=1)
+        ahead_steps, back_steps = [], []
+        ahead = _run(inputs, model["w0"], model["u0"], ahead_steps)
+        back = _run(inputs[::-1], model["w1"], model["u1"], back_steps)[::-1]
+        error = _probabilities(ahead, back, model)
+        error[target, :, np.arange(batch)] -= 1
+        real = inputs != 0
+        error *= real / np.float32(max(1, real.sum()))
+        error = error.transpose(1, 2, 0)
+        flat = error.reshape(-1, n)
+        slopes = {
+            "out": np.concatenate([ahead.reshape(-1, hidden).T @ flat, back.reshape(-1, hidden).T @ flat]),
+            "bias": flat.sum(axis=0),
+        }
+        slopes["w0"], slopes["u0"] = _run_back(inputs, model["u0"], ahead_steps, error @ model["out"][:hidden].T)
+        slopes["w1"], slopes["u1"] = _run_back(inputs[::-1], model["u1"], back_steps, (error @ model["out"][hidden:].T)[::-1])
+        rate = 0.02 * (1 - step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         for k, slope in slopes.items():
             mean[k] += 0.1 * (slope - mean[k])
             square[k] += 0.001 * (slope * slope - square[k])
@@ -141,85 +156,70 @@ def train(texts: list[str], labels: list[str], hidden: int = 16, steps: int = 70
     return model | {"languages": languages}
 
 
-def learn_languages(labelled: DataFrame, documents: int = 300, chars: int = 3000, languages: int = 100) -> dict:
+def learn_languages(labelled: DataFrame, documents: int = 300, chars: int = 3000) -> dict:
     """Train on labelled documents (text, lang), of which a bounded sample reaches the driver.
 
-    Takes the `languages` most frequent non-null values of lang, and of each
-    about `documents` texts with a letter, chosen by the hash of the text, of
-    which the first `chars` characters serve. Without labelled texts the model
-    knows no language.
+    Takes every non-null value of lang, and of each about `documents` texts
+    with a letter, chosen by the hash of the text; of a longer text, a passage
+    of `chars` characters from anywhere in it serves. Without labelled texts
+    the model knows no language.
     """
     usable = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    common = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
-    if not common:
+    counts = usable.groupBy("lang").count().collect()
+    if not counts:
         return {"languages": []}
-    share = F.element_at(F.create_map(*[F.lit(x) for r in common for x in (r["lang"], documents / r["count"])]), F.col("lang"))
+    share = F.element_at(F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], documents / r["count"])]), F.col("lang"))
+    place = F.pmod(F.xxhash64("text", F.lit("place")), F.greatest(F.lit(1), F.char_length("text") - chars + 1)).cast("int")
     sample = (
         usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-        .select("lang", F.substring("text", 1, chars).alias("text"))
+        .select("lang", F.substring(F.col("text"), place + 1, F.lit(chars)).alias("text"))
         .distinct()
-        .orderBy("lang", "text")
-        .limit(3 * documents * len(common))
         .collect()
     )
+    sample.sort()
     return train([r["text"] for r in sample], [r["lang"] for r in sample])
 
 
-def _scored(words: list[bytes], model: dict) -> np.ndarray:
-    """Sums of the language probabilities over the bytes of each word."""
-    sums = np.zeros((len(words), len(model["languages"])), np.float32)
-    pieces: dict[int, tuple[list[bytes], list[int]]] = {}
-    for i, word in enumerate(words):
-        for at in range(0, len(word), PIECE):
-            same = pieces.setdefault(min(PIECE, len(word) - at), ([], []))
-            same[0].append(word[at : at + PIECE])
-            same[1].append(i)
-    for length, (parts, of) in pieces.items():
-        for at in range(0, len(parts), 4096):
-            some = parts[at : at + 4096]
-            labels = label_bytes(np.frombuffer(b"".join(some), np.uint8).reshape(-1, length), model)
-            np.add.at(sums, of[at : at + 4096], labels.sum(axis=1))
-    return sums
+def mean_labels(texts: list[bytes], model: dict) -> np.ndarray:
+    """Mean language probabilities (text, language) over the bytes of texts, none of them empty.
+
+    Every text starts a window of its own, so equal texts get equal labels.
+    """
+    counts = np.array([len(t) // CORE + 1 for t in texts])
+    data = b"".join([bytes(MARGIN), *(t.ljust(c * CORE, b"\0") for t, c in zip(texts, counts, strict=True)), bytes(MARGIN)])
+    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), CORE + 2 * MARGIN)[::CORE]
+    sums = np.empty((len(windows), len(model["languages"])))
+    at_once = max(1, WINDOWS * 8 // max(8, len(model["languages"])))
+    for at in range(0, len(windows), at_once):
+        inputs = np.ascontiguousarray(windows[at : at + at_once].T)
+        labels = label_bytes(inputs, model) * (inputs != 0)
+        sums[at : at + at_once] = labels[:, MARGIN:-MARGIN].sum(axis=1).T
+    of_text = np.add.reduceat(sums, np.cumsum(counts) - counts, axis=0)
+    return of_text / of_text.sum(axis=1, keepdims=True)
 
 
 def language_of(text: Column, model: Broadcast) -> Column:
     """Struct (lang, score) of whole texts: the likeliest learned language and its mean probability.
 
     A null text, one without a letter, or a model without languages give `und`
-    and 0. Equal words get equal labels, so each is read once per worker.
+    and 0. Very long texts are read window by window, like all others.
     """
 
     @F.arrow_udf("lang string, score double")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = model.value
         languages = known["languages"]
-        places, sums = known.setdefault("places", {}), known.setdefault("sums", [np.zeros((0, len(languages)), np.float32)])
         for texts in batches:
-            names, scores = [], []
-            for start in range(0, len(texts), 500):
-                counted = []
-                for text in texts.slice(start, 500).to_pylist():
-                    text = text or ""
-                    has_letter = languages and any(map(str.isalpha, text))
-                    counted.append(Counter(words_of(text)) if has_letter else {})
-                if len(places) > KEPT_WORDS:
-                    places.clear()
-                    sums[0] = sums[0][:0]
-                new = [w for w in dict.fromkeys(w for c in counted for w in c) if w not in places]
-                if new:
-                    places.update(zip(new, range(len(places), len(places) + len(new)), strict=True))
-                    sums[0] = np.concatenate([sums[0], _scored(new, known)])
-                for words in counted:
-                    if not words:
-                        names.append(UNKNOWN)
-                        scores.append(0.0)
-                        continue
-                    times = np.fromiter(words.values(), np.float64, len(words))
-                    total = times @ sums[0][np.fromiter(map(places.__getitem__, words), np.int64, len(words))]
-                    best = int(total.argmax())
-                    names.append(languages[best])
-                    scores.append(min(1.0, float(total[best] / total.sum())))
+            names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+            for start in range(0, len(texts), TEXTS):
+                some = texts.slice(start, TEXTS).to_pylist()
+                lettered = [i for i, t in enumerate(some) if languages and t and any(map(str.isalpha, t))]
+                if lettered:
+                    means = mean_labels([bytes_of(some[i]) for i in lettered], known)
+                    places = start + np.array(lettered)
+                    names[places] = np.array(languages, object)[means.argmax(axis=1)]
+                    scores[places] = means.max(axis=1).clip(0, 1)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return predicted(text)

@@ -19,6 +19,7 @@ from deskpulse.llm import (
     credential_links,
     language_gru,
     pivot_search,
+    queries,
     url_policy,
     warc_bundles,
 )
@@ -169,6 +170,44 @@ def test_languages_are_told_apart(spark):
     assert spark.createDataFrame([("abc",)], "text string").select(language_gru.language_of(F.col("text"), empty)["lang"]).first()[0] == "und"
 
 
+def test_held_out_documents_are_told_apart(spark, sf001):
+    found = queries.languages(spark, sf001).where("held_out and lang_pred != 'und'")
+    labels = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null").select("doc_id", "lang")
+    right = found.join(labels, "doc_id").select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
+    assert right[0] >= 0.98 and right[1] > 100
+
+
+def test_languages_of_texts_do_not_depend_on_their_neighbours():
+    random.seed(5)
+    texts = ["".join(random.choices("ab é1.", k=n)) for n in (1, 40, 223, 224, 225, 5000)]
+    model = language_gru.train(["aa a", "bb b"], ["x", "y"], steps=3)
+    data = [language_gru.bytes_of(t) for t in texts]
+    together = language_gru.mean_labels(data, model)
+    alone = np.concatenate([language_gru.mean_labels([d], model) for d in data])
+    assert np.allclose(together, alone, atol=1e-5) and np.allclose(together.sum(axis=1), 1)
+
+
+def test_slopes_of_the_network_equal_differences():
+    draw = np.random.default_rng(1)
+    inputs = draw.integers(0, 4, (7, 3))
+    w, u = draw.normal(0, 0.5, (256, 6)), draw.normal(0, 0.5, (2, 6))
+    steps, into = [], draw.normal(size=(7, 3, 2))
+    language_gru._run(inputs, w, u, steps)
+    dw, du = language_gru._run_back(inputs, u, steps, into)
+
+    def value() -> float:
+        return float((language_gru._run(inputs, w, u) * into).sum())
+
+    for weights, slopes in ((w, dw), (u, du)):
+        for place in [(0, 1), (1, 0), (1, 3), (1, 5)]:
+            before = weights[place]
+            weights[place] = before + 1e-3
+            more = value()
+            weights[place] = before - 1e-3
+            assert abs((more - value()) / 2e-3 - slopes[place]) < 1e-2
+            weights[place] = before
+
+
 def test_texts_go_on_where_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
     assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
@@ -287,12 +326,35 @@ def test_benchmark_passages_match_all_windows(spark, monkeypatch):
     monkeypatch.setattr(benchmark_overlap, "AUTOMATON_WORDS", 1)
     benchmark = spark.createDataFrame([("p", "One two. Three!"), ("q", "three four"), (None, "five"), ("r", None)], "item_id string, text string")
     docs = spark.createDataFrame([("x ONE two three, four - y",), (None,), ("five",)], "text string").withColumn("passages", F.lit(1))
-    found = benchmark_overlap.find_benchmark_text(docs, benchmark)
-    rows = found.select("passages.items", benchmark_overlap.remove_passages(F.col("text"), F.col("passages")).alias("t")).collect()
+    found = benchmark_overlap.find_benchmark_text(docs, benchmark, coverage=101)
+    rows = found.select("passages.items", F.col("passages.rest").alias("t")).collect()
     assert sorted((r["items"], r["t"]) for r in rows if r["t"]) == [(["p", "q"], "x  - y")]
     assert sorted(r["t"] or "" for r in rows) == ["", "", "x  - y"]
 
 
+def test_texts_mostly_of_benchmark_passages_go(spark):
+    benchmark = spark.createDataFrame([("p", "one two three")], "item_id string, text string")
+    docs = spark.createDataFrame([("one two three x",), ("one two three x y z",), ("x",), ("",), (None,)], "text string")
+
+    def rest(coverage: int, items=benchmark) -> list:
+        found = benchmark_overlap.find_benchmark_text(docs, items, coverage=coverage).select("text", "passages.rest").collect()
+        return [r["rest"] for r in found]
+
+    assert rest(100) == [" x", " x y z", "x", "", None]
+    assert rest(75) == [None, " x y z", "x", "", None]
+    assert rest(50) == [None, None, "x", "", None]
+    assert rest(50, benchmark.limit(0)) == [r["text"] for r in docs.collect()]
+
+
+def test_pipeline_removes_benchmark_passages(spark, workdir):
+    spark.createDataFrame([("p", "one two three")], "item_id string, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    rows = [(1, "a One, two three b", 18), (2, "one two three", 13), (3, None, None), (4, "", 0), (1, "clean", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int").withColumn("spans", F.lit("kept"))
+    left = corpus_pipeline.without_benchmarks(spark, docs, workdir)
+    assert left.columns == docs.columns
+    assert [tuple(r)[:3] for r in left.collect()] == [(1, "a  b", 4), (3, None, None), (4, "", 0), (1, "clean", 5)]
+
+
 def test_chats_read_back(spark):
     # Made-up turns with control strings inside.
     rows = [(1, 0, "user", "a<|end|>"), (1, 1, "assistant", "<|text|><||"), (1, 1, "assistant", None), (2, 0, None, "x"), (None, None, "assistant", "y")]
