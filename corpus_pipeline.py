@@ -56,13 +56,16 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages of the benchmark; those that held nothing else go."""
+    """Documents without passages of the benchmark; those that held nothing else go.
+
+    Null and empty texts stay as they are, and so do all texts if the benchmark is empty.
+    """
     small_batches(spark)
     rows = docs.select("text", F.struct("*").alias("row"))
-    found = benchmark_overlap.find_benchmark_text(rows, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    hit = F.aggregate("passages.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    found = found.where((hit == 0) | (hit < F.col("passages.n_words")))
-    return _with_text(found.withColumn("cut", benchmark_overlap.remove_passages(F.col("text"), F.col("passages"))), "cut")
+    # Passages are found and removed in one pass, so that a task needs one Python worker, not two.
+    found = benchmark_overlap.find_benchmark_text(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), coverage=100)
+    found = found.select("row", "passages.spans", F.col("passages.rest").alias("rest"))
+    return _with_text(found.where((F.size("spans") == 0) | F.col("rest").isNotNull()), "rest")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
