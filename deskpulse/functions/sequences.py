@@ -45,3 +45,18 @@ def with_neighbours(df: DataFrame, keys: list[str], order: str, value: Column, s
         "position": (F.col("__n") + F.col("__passed")).cast("int"),
     }
     return rows.join(slices, same).select(*[c for c in df.columns if not c.startswith("__")], *[c.alias(k) for k, c in added.items()])
+
+
+def running_total(df: DataFrame, keys: list[str], order: str, value: Column, name: str, slice_size: int = 100_000) -> DataFrame:
+    """Add ``name``: the sum of a whole-number value over a row and those before it in its group.
+
+    ``order`` is a long column, unique within a group; ``slice_size`` is a
+    slice's extent in it. Rows with a null key are left out.
+    """
+    df = df.withColumns({"__slice": F.floor(F.col(order) / F.lit(slice_size)).cast("long"), "__add": value.cast("long")})
+    earlier = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = df.groupBy(*keys, "__slice").agg(F.sum("__add").alias("__sum"))
+    slices = slices.select(*keys, "__slice", F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__passed"))
+    inside = Window.partitionBy(*keys, "__slice").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.col("__passed") + F.sum("__add").over(inside)
+    return df.join(slices, [*keys, "__slice"]).withColumn(name, total).drop("__slice", "__add", "__passed")

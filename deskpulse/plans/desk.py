@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from deskpulse import schemas
 from deskpulse.config import DEFAULT_SLA, JOURNAL_END, SNAPSHOT_AS_OF, SlaPolicy
 from deskpulse.operators import alerts as A
+from deskpulse.operators import assignment
 from deskpulse.operators import commands as C
 from deskpulse.operators import health as H
 from deskpulse.operators import sla as E
+from deskpulse.operators import suggestions
 from deskpulse.operators.views import with_names
 from deskpulse.plans.commands import journal_changes
 from deskpulse.session import scratch_path
@@ -220,3 +222,28 @@ def alert_delivery_history(
     store = LoadedStore(spark, scratch_path(spark, "deliveries"), location)
     runs = [start + _dt.timedelta(seconds=at) for at in range(0, hours * 3600 + 1, interval)]
     return deliver_runs(store, runs, sender)
+
+
+def give_out_tickets(store: LoadedStore, as_of: _dt.datetime) -> DataFrame:
+    """Give the active tickets that nobody works on to members of their teams, as one load; returns the new owners."""
+    tickets = store.tickets()
+    owners = written_once(assignment.assign_unowned(tickets, store.dims()), scratch_path(store.spark, "owners"), "owners")
+    store.write(
+        f"assignment {as_of.isoformat()}",
+        tickets=assignment.assigned_tickets(tickets, owners, as_of),
+        events=assignment.assignment_events(owners, as_of, F.lit(largest_id(store.events())).cast("long")),
+    )
+    return owners
+
+
+def assign_unowned_tickets(spark: SparkSession, location: str) -> DataFrame:
+    """Find owners for all active tickets without one; the tickets and events go to a new load."""
+    return give_out_tickets(LoadedStore(spark, scratch_path(spark, "assignment"), location), SNAPSHOT_AS_OF)
+
+
+def suggest_categories(spark: SparkSession, location: str) -> DataFrame:
+    """Suggest a category for every ticket request of the journal; what was learned is stored for later requests."""
+    categories = read_table(spark, location, "ticket_categories").orderBy("id").collect()
+    learned = suggestions.learn_wording(read_table(spark, location, "tickets"), categories)
+    learned = written_once(learned, scratch_path(spark, "learned"), "category_wording")
+    return suggestions.suggest_categories(suggestions.category_requests(read_table(spark, location, "desk_commands")), learned, categories)
