@@ -10,6 +10,7 @@ monitor host never puts its whole history into one task.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,9 +90,11 @@ def label_incidents(classified: DataFrame, slice_seconds: int = 3600) -> DataFra
     return label_runs(classified, KEY, "failing", slice_seconds=slice_seconds).withColumnRenamed("run_id", "incident_id")
 
 
-def incidents_from_labels(labelled: DataFrame) -> DataFrame:
+def incidents_from_labels(labelled: DataFrame, versions: Sequence[str] = ()) -> DataFrame:
     """One row per incident from labelled samples, in a single grouped aggregate.
 
+    Columns in ``versions`` tell apart several labellings of the same samples.
+
     Failing samples group under their incident and the sample that ends an
     incident groups under the incident it ends; the aggregate is partial on
     the map side, so a long incident never gathers its samples in one task.
@@ -102,13 +105,14 @@ def incidents_from_labels(labelled: DataFrame) -> DataFrame:
         "__incident", F.coalesce("incident_id", "ends_run")
     )
     opening = F.struct("checked_at", "priority", "reading", "error", "free_bytes", "check_type", "target")
-    agg = rows.groupBy("__incident").agg(
+    agg = rows.groupBy(*versions, "__incident").agg(
         F.min_by(F.when(failing, opening), F.when(failing, pos)).alias("__open"),
         F.count_if(failing).alias("failing_samples"),
         F.max(F.when(failing, F.col("checked_at"))).alias("last_failure_at"),
         F.max(F.when(~failing, F.col("checked_at"))).alias("recovered_at"),
     )
     return agg.select(
+        *versions,
         F.col("__incident").alias("incident_id"),
         F.col("__open.check_type").alias("check_type"),
         F.col("__open.target").alias("target"),

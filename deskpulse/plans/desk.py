@@ -18,6 +18,7 @@ from deskpulse.operators import alerts as A
 from deskpulse.operators import assignment
 from deskpulse.operators import commands as C
 from deskpulse.operators import health as H
+from deskpulse.operators import revisions
 from deskpulse.operators import sla as E
 from deskpulse.operators import suggestions
 from deskpulse.operators.views import with_names
@@ -247,3 +248,26 @@ def suggest_categories(spark: SparkSession, location: str) -> DataFrame:
     learned = suggestions.learn_wording(read_table(spark, location, "tickets"), categories)
     learned = written_once(learned, scratch_path(spark, "learned"), "category_wording")
     return suggestions.suggest_categories(suggestions.category_requests(read_table(spark, location, "desk_commands")), learned, categories)
+
+
+def load_samples(store: LoadedStore, samples: DataFrame) -> DataFrame:
+    """Bring the stored incidents up to date with the samples, by day of delivery (UTC); returns all revisions so far.
+
+    Days loaded before are left out. The revisions are the incident table:
+    :func:`deskpulse.operators.revisions.current_incidents` gives its present state.
+    """
+    days, loaded = samples.select(F.to_date("received_at").alias("day")).distinct(), store.table("sample_days")
+    if loaded is not None:
+        days = days.join(loaded, "day", "left_anti")
+    staged = scratch_path(store.spark, "deliveries")
+    days = written_once(days, staged, "sample_days")
+    if loaded is None or not days.isEmpty():
+        classified = written_once(H.classify(H.normalise_samples(samples)), staged, "samples")
+        store.write("samples", sample_days=days, revisions=revisions.revised_incidents(classified, days))
+    return store.table("revisions").drop("load")
+
+
+def revise_incidents(spark: SparkSession, location: str) -> DataFrame:
+    """Every day's changes to the known incidents, as samples arrive late and out of order."""
+    store = LoadedStore(spark, scratch_path(spark, "incidents"), location)
+    return load_samples(store, read_table(spark, location, "health_samples"))
