@@ -55,3 +55,20 @@ def ticket_status_history(
     return named.select(
         "ticket_id", "position", "status", "changed_by", "started_at", "ended_at", hours_between("started_at", "ended_at").alias("hours")
     )
+
+
+def status_count_changes(tickets: DataFrame, statuses: DataFrame, slice_size: int = SLICE) -> DataFrame:
+    """How the number of tickets of each status changes: status_id, at and n, which may be negative.
+
+    ``statuses`` are the statuses that commands gave to tickets (ticket_id,
+    seq, status_id, at), null for a deleted one. What ``tickets`` hold counts from the
+    beginning, so its at is null.
+    """
+    held = tickets.groupBy("status_id").agg(F.count(F.lit(1)).alias("n")).withColumn("at", F.lit(None).cast("timestamp"))
+    changed = tickets.withColumnRenamed("id", "ticket_id").join(statuses.select("ticket_id").distinct(), "ticket_id", "left_semi")
+    start = changed.select("ticket_id", F.lit(-1).cast("long").alias("seq"), "status_id", F.lit(None).cast("timestamp").alias("at"))
+    steps = with_neighbours(start.unionByName(statuses), ["ticket_id"], "seq", F.col("status_id"), slice_size).where("seq >= 0")
+    left = F.struct(F.col("previous.v").alias("status_id"), F.lit(-1).cast("long").alias("n"))
+    entered = F.struct("status_id", F.lit(1).cast("long").alias("n"))
+    moves = steps.select("at", F.explode(F.array(left, entered)).alias("move")).select("move.*", "at")
+    return held.unionByName(moves).where("status_id is not null")

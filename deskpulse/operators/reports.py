@@ -345,61 +345,23 @@ def first_response_times(
     )
 
 
-GAUGE_RETENTION = _dt.timedelta(days=7)
+def counts_over_time(changes: DataFrame, first: _dt.datetime, last: _dt.datetime, step_seconds: int = 15) -> DataFrame:
+    """The running count of every label at each step from ``first`` to ``last``: label, value and observed_at.
 
-
-def step_instants(as_of: _dt.datetime, lookback: _dt.timedelta, step_seconds: int) -> Column:
-    """Array of the step end instants in (as_of - lookback, as_of]."""
-    first = as_of - lookback + _dt.timedelta(seconds=step_seconds)
-    return F.sequence(F.lit(first), F.lit(as_of), F.expr(f"INTERVAL {int(step_seconds)} SECONDS"))
-
-
-def health_snapshots(
-    classified: DataFrame, as_of: _dt.datetime, lookback: _dt.timedelta, step_seconds: int = 15
-) -> DataFrame:
-    """Health-check gauges as they stood at every step of the lookback, by delivery time.
-
-    Counts before the lookback form a baseline; arrivals inside it are
-    counted per step and accumulated per series over the small table of
-    (series, step) rows.
-    """
-    start = as_of - lookback
-    step_us = int(step_seconds) * 1_000_000
-    label = F.concat_ws("/", "check_type", "status")
-    delivered = classified.where(F.col("received_at") <= F.lit(as_of))
-    step = F.ceil((F.unix_micros("received_at") - F.unix_micros(F.lit(start))) / F.lit(step_us)).cast("long")
-    per_step = delivered.select(
-        label.alias("label"), F.when(F.col("received_at") <= F.lit(start), F.lit(0)).otherwise(step).alias("__step")
-    ).groupBy("label", "__step").agg(F.count(F.lit(1)).alias("__n"))
-    n_steps = int(lookback.total_seconds() // step_seconds)
-    series = per_step.select("label").distinct().withColumn("__step", F.explode(F.sequence(F.lit(0), F.lit(n_steps))))
-    grid = series.join(per_step, ["label", "__step"], "left")
-    running = F.sum(F.coalesce("__n", F.lit(0))).over(
-        Window.partitionBy("label").orderBy("__step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return grid.select(
-        F.lit("health_checks").alias("metric"),
-        "label",
-        running.cast("long").alias("value"),
-        F.timestamp_micros(F.unix_micros(F.lit(start)) + F.col("__step").cast("long") * F.lit(step_us).cast("long")).alias("observed_at"),
-        "__step",
-    ).where(F.col("__step") > 0).drop("__step")
-
-
-def gauge_series(
-    snapshots: DataFrame, as_of: _dt.datetime, lookback: _dt.timedelta, step_seconds: int = 15
-) -> DataFrame:
-    """Series of stored gauge snapshots over the lookback, one value per series and step.
-
-    Snapshots older than the 7-day retention are ignored; within a step the
-    latest snapshot wins.
+    ``changes`` (label, at, n) add n from their time on; a null time lies
+    before all steps. They are summed by step before any order matters, so
+    that only one row per label and step is accumulated.
     """
-    since = max(as_of - lookback, as_of - GAUGE_RETENTION)
-    recent = snapshots.where((F.col("observed_at") > F.lit(since)) & (F.col("observed_at") <= F.lit(as_of)))
-    step = F.window("observed_at", f"{int(step_seconds)} seconds")
-    return recent.groupBy(step.alias("step"), "metric", "label").agg(
-        F.max_by("value", "observed_at").alias("value")
-    ).select(F.col("step.start").alias("step_start"), F.col("step.end").alias("step_end"), "metric", "label", "value")
+    step_us = step_seconds * 1_000_000
+    since = F.unix_micros("at") - F.unix_micros(F.lit(first))
+    step = F.greatest(F.coalesce(F.ceil(since / F.lit(step_us)), F.lit(0)), F.lit(0)).cast("long")
+    n_steps = int((last - first).total_seconds()) // step_seconds
+    per_step = changes.select("label", "n", step.alias("step")).where(F.col("step") <= n_steps).groupBy("label", "step").agg(F.sum("n").alias("n"))
+    grid = per_step.select("label").distinct().withColumn("step", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_steps).cast("long"))))
+    so_far = Window.partitionBy("label").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    value = F.sum(F.coalesce("n", F.lit(0))).over(so_far).cast("long")
+    observed_at = F.timestamp_micros(F.unix_micros(F.lit(first)) + F.col("step") * F.lit(step_us))
+    return grid.join(per_step, ["label", "step"], "left").select("label", value.alias("value"), observed_at.alias("observed_at"))
 
 
 # Reference SQL (DuckDB dialect) of the reports above, over tables registered as views.

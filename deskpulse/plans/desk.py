@@ -18,14 +18,17 @@ from deskpulse.operators import alerts as A
 from deskpulse.operators import assignment
 from deskpulse.operators import commands as C
 from deskpulse.operators import health as H
+from deskpulse.operators import history
+from deskpulse.operators import reports as R
 from deskpulse.operators import revisions
 from deskpulse.operators import sla as E
 from deskpulse.operators import suggestions
 from deskpulse.operators.views import with_names
 from deskpulse.plans.commands import journal_changes
+from deskpulse.plans.health import gauge_history
 from deskpulse.session import scratch_path
 from deskpulse.sources.loads import LoadedStore, month_of
-from deskpulse.sources.tables import distinct_commands, read_table, table_path, written_once
+from deskpulse.sources.tables import distinct_commands, read_dims, read_if_written, read_table, table_path, written_once
 
 
 def largest_id(*tables: DataFrame, named_by: DataFrame | None = None) -> int:
@@ -271,3 +274,50 @@ def revise_incidents(spark: SparkSession, location: str) -> DataFrame:
     """Every day's changes to the known incidents, as samples arrive late and out of order."""
     store = LoadedStore(spark, scratch_path(spark, "incidents"), location)
     return load_samples(store, read_table(spark, location, "health_samples"))
+
+
+def gauge_snapshots(spark: SparkSession, location: str, first: _dt.datetime, last: _dt.datetime, step_seconds: int = 15) -> DataFrame:
+    """Tickets by status and health checks by type and status, as they stood at each step from ``first`` to ``last``.
+
+    Tickets count as the commands up to a step left them, and samples once
+    they were delivered. A health series begins with its first sample.
+    """
+    tickets, dims = read_table(spark, location, "tickets"), read_dims(spark, location)
+    commands = read_table(spark, location, "desk_commands")
+    base = F.lit(largest_id(tickets, named_by=commands)).cast("long")
+    known = commands.where(F.col("at") <= F.lit(last))
+    new = journal_changes(known, tickets, read_table(spark, location, "ticket_events"), dims, last, ticket_base=base)
+    names = dims.statuses.select(F.col("id").alias("status_id"), F.col("name").alias("label"))
+    changes = history.status_count_changes(tickets, new["statuses"]).join(F.broadcast(names), "status_id").select("label", "at", "n")
+    empty = names.select("label", F.lit(None).cast("timestamp").alias("at"), F.lit(0).cast("long").alias("n"))
+    by_status = R.counts_over_time(changes.unionByName(empty), first, last, step_seconds)
+    samples = H.classify_samples(read_table(spark, location, "health_samples"))
+    delivered = samples.select(F.concat_ws("/", "check_type", "status").alias("label"), F.col("received_at").alias("at"), F.lit(1).alias("n"))
+    checks = R.counts_over_time(delivered, first, last, step_seconds).where("value > 0")
+    series = by_status.withColumn("metric", F.lit("tickets_by_status")).unionByName(checks.withColumn("metric", F.lit("health_checks")))
+    return series.select(*schemas.GAUGES.names)
+
+
+def gauge_series(
+    spark: SparkSession,
+    location: str,
+    as_of: _dt.datetime = JOURNAL_END,
+    lookback: _dt.timedelta = _dt.timedelta(hours=1),
+    stored: str | None = None,
+    step_seconds: int = 15,
+) -> DataFrame:
+    """The stored gauge snapshots from ``lookback`` before ``as_of`` up to then.
+
+    Snapshots that the folder ``stored`` (else a fresh one) lacks at its end are
+    taken first; earlier ones are never taken again. Those older than seven days are not read.
+    """
+    stored = stored or scratch_path(spark, "gauge-series")
+    first, step = as_of - lookback, _dt.timedelta(seconds=step_seconds)
+    earlier = read_if_written(spark, stored)
+    newest = None if earlier is None else earlier.agg(F.max(F.unix_micros("observed_at"))).first()[0]
+    if newest is not None:
+        taken = _dt.datetime.fromtimestamp(0, _dt.timezone.utc) + _dt.timedelta(microseconds=newest)
+        first += max(0, (taken - first) // step + 1) * step
+    if first <= as_of:
+        gauge_snapshots(spark, location, first, as_of, step_seconds).write.mode("append").parquet(stored)
+    return gauge_history(spark, stored, as_of).where(F.col("observed_at") >= F.lit(as_of - lookback))

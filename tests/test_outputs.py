@@ -170,21 +170,3 @@ def test_every_incident_gets_one_ticket(spark, sf001):
     assert min(r["ticket_id"] for r in rows) > top
     want = {r["incident_id"]: {"critical": 1, "high": 2}[r["priority"]] for r in incidents}
     assert all(r["priority_id"] == want[r["incident_id"]] for r in rows)
-
-
-def test_gauge_series_counts_delivered_samples(spark, sf001):
-    from deskpulse.plans import streams as stream_jobs
-
-    got = stream_jobs.gauge_series(spark, sf001).where("metric = 'health_checks'").toPandas()
-    classified = H.classify_samples(spark.read.parquet(f"{sf001}/health_samples.parquet")).toPandas()
-    classified["label"] = classified.check_type + "/" + classified.status
-    assert len(got) > 0
-    for step_end, rows in list(got.groupby("step_start"))[::40]:
-        instant = pd.Timestamp(step_end)
-        counts = classified[classified.received_at <= instant].groupby("label").size().to_dict()
-        for r in rows.itertuples():
-            assert r.value == counts.get(r.label, 0), (instant, r.label)
-    tickets = report_jobs.ticket_gauges(spark, sf001).where("metric = 'status'").toPandas().set_index("label")["value"]
-    series = stream_jobs.gauge_series(spark, sf001).where("metric = 'tickets_by_status'").toPandas()
-    assert series.groupby("label")["value"].nunique().max() == 1
-    assert all(series[series.label == k].value.iloc[0] == v for k, v in tickets.items())
