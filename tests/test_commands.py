@@ -268,3 +268,10 @@ def test_commands_of_a_busy_actor_meet_the_actor_in_parts(spark):
     rows = joined.collect()
     assert sorted(r["seq"] for r in rows) == list(range(40))
     assert all((r["actor_id"] is not None) == (r["seq"] % 2 == 1) for r in rows)
+
+
+def test_copies_of_the_actors_are_never_broadcast(spark):
+    commands = frame(spark, "desk_commands", [cmd(1, "add_note", {})])
+    joined = C.with_actor(commands, standard_dims(spark).users)
+    joined.collect()
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
