@@ -275,3 +275,4 @@ def test_copies_of_the_actors_are_never_broadcast(spark):
     joined = C.with_actor(commands, standard_dims(spark).users)
     joined.collect()
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert C.with_actor(joined, standard_dims(spark).users) is joined
