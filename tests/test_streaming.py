@@ -15,6 +15,7 @@ from deskpulse.operators import health as H
 from deskpulse.operators import logs as L
 from deskpulse.sources.tables import read_table
 from deskpulse.streaming import jobs as J
+from tests.helpers import frame, ts
 
 ONCE = {"availableNow": True}
 
@@ -180,3 +181,23 @@ def test_escalation_stream_applies_a_command_once(spark, sf0001, workdir):
     first, second = (spark.read.parquet(f"{workdir}/out/batch_id={n}/tickets.parquet") for n in (0, 1))
     assert second.count() == first.count() == first.select("id").distinct().count()
     assert first.count() > read_table(spark, sf0001, "tickets").count()
+
+
+def test_incidents_go_on_between_batches_without_a_task_per_key(spark):
+    def sample(id, minute, reading):
+        at = ts(f"2025-04-01 10:{minute:02d}:00")
+        return {"id": id, "check_type": "cpu", "target": "local", "checked_at": at, "received_at": at, "reading": reading}
+
+    def classified(rows):
+        return H.classify(H.normalise_samples(frame(spark, "health_samples", rows)))
+
+    state = spark.createDataFrame([], J.KEYED_STATE)
+    first = J.track_arrived(classified([sample(1, 1, 10.0), sample(2, 5, 99.0)]), state)
+    state = J.state_after(first, state)
+    # The copy of sample 2 counts once, and sample 3 comes too late for an incident.
+    later = [sample(2, 5, 99.0), sample(3, 4, 99.0), sample(4, 6, 99.0), sample(5, 7, 10.0), sample(6, 8, 99.0)]
+    second = J.track_arrived(classified(later), state)
+    assert "Pandas" not in second._jdf.queryExecution().executedPlan().toString()
+    found = {r["id"]: (r["incident_id"], r["opens"], r["ends_run"], r["late"]) for r in second.collect()}
+    assert found == {3: (None, False, None, True), 4: (2, False, None, False), 5: (None, False, 2, False), 6: (6, True, None, False)}
+    assert J.state_after(second, state).select("open_id", "last_failing", "last_id").collect() == [(6, True, 6)]
