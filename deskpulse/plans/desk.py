@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from deskpulse import schemas
 from deskpulse.config import DEFAULT_SLA, JOURNAL_END, SNAPSHOT_AS_OF, SlaPolicy
+from deskpulse.functions.joins import growing
 from deskpulse.operators import alerts as A
 from deskpulse.operators import assignment
 from deskpulse.operators import commands as C
@@ -126,7 +127,7 @@ def run_desk_cycle(spark: SparkSession, location: str, as_of: _dt.datetime = JOU
 def count_tickets(store: LoadedStore) -> DataFrame:
     """Tickets of the store by status and priority, with their events."""
     per_ticket = store.events().groupBy(F.col("ticket_id").alias("id")).agg(F.count(F.lit(1)).alias("events"))
-    tickets = store.tickets().join(per_ticket, "id", "left")
+    tickets = store.tickets().join(growing(per_ticket), "id", "left")
     flagged = {"escalated": "escalated", "breached": "sla_breached", "resolved": "resolved_at is not null"}
     counts = tickets.groupBy("status_id", "priority_id").agg(
         F.count(F.lit(1)).alias("tickets"),

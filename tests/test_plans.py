@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from deskpulse.config import JOURNAL_END
 from deskpulse.plans import commands, desk, health, logs, reports, rules, sla
+from deskpulse.sources.loads import LoadedStore
+from deskpulse.sources.tables import read_dims, read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -43,3 +46,18 @@ def test_incident_detection_never_gathers_a_whole_key(spark, sf0001):
     text = plan_text(health.detect_incidents(spark, sf0001))
     assert "SinglePartition" not in text
     assert "__slice" in text
+
+
+def test_tables_that_grow_stay_out_of_the_driver(spark, sf0001):
+    tables = [read_table(spark, sf0001, name) for name in ("desk_commands", "tickets", "ticket_events")]
+    new = commands.journal_changes(*tables, read_dims(spark, sf0001), JOURNAL_END)
+    # These join users, tickets and commands only; a broadcast takes the whole table through the driver.
+    for name in ("changed", "users", "statuses"):
+        assert "Broadcast" not in plan_text(new[name]), name
+
+
+def test_counting_a_store_keeps_its_events_out_of_the_driver(spark, sf0001, workdir):
+    store = LoadedStore(spark, workdir, sf0001)
+    gone = store.tickets().select("id").limit(3)
+    store.write("made up", removed=gone)
+    assert "Broadcast" not in plan_text(store.events())
