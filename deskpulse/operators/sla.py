@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_SLA, SlaPolicy
 from deskpulse.functions.columns import add_hours, float_text, fmt1, hours_between, map_lookup
+from deskpulse.functions.joins import growing
+from deskpulse.operators.commands import latest_values
 from deskpulse.operators.views import join_name
 from deskpulse.sources.tables import Dims
 
@@ -102,7 +104,7 @@ def escalation_run(t: DataFrame, dims: Dims, as_of: _dt.datetime, policy: SlaPol
     return escalation_pass(t, dims, as_of, policy).where(F.col("active"))
 
 
-def escalation_events(run: DataFrame, as_of: _dt.datetime) -> DataFrame:
+def escalation_events(run: DataFrame, as_of: _dt.datetime | Column) -> DataFrame:
     """One ``escalated`` audit event per ticket escalated by the run."""
     message = F.concat(
         F.lit("Auto-escalated by SLA engine. Priority: "),
@@ -180,6 +182,140 @@ def escalation_replay(
     )
 
 
+#: Bits of a command's seq in its place, below the number of the run that it comes before.
+SEQ_BITS = 36
+
+
+def placed_commands(commands: DataFrame, start: _dt.datetime, last_run: int, interval_seconds: int) -> DataFrame:
+    """The commands that apply before some run, with their place in that order as ``seq``.
+
+    A command applies before the first run at or after its time; those before the same run apply by seq.
+    """
+    since = F.unix_micros("at") - F.unix_micros(F.lit(start))
+    run = F.greatest(F.ceil(since / F.lit(interval_seconds * 1_000_000)).cast("long"), F.lit(0).cast("long"))
+    return commands.where(run <= F.lit(last_run)).withColumn("seq", F.shiftleft(run, SEQ_BITS) + F.col("seq"))
+
+
+def active_periods(
+    tickets: DataFrame,
+    new: dict[str, DataFrame],
+    ticket_base: Column,
+    dims: Dims,
+    start: _dt.datetime,
+    last_run: int,
+    interval_seconds: int = 120,
+    policy: SlaPolicy = DEFAULT_SLA,
+) -> DataFrame:
+    """When each ticket is active while commands change it and SLA runs take place every interval.
+
+    ``new`` is what the placed commands change (see :func:`deskpulse.plans.commands.journal_changes`).
+    A row is a period from ``run`` to ``until`` (numbers of runs) in which no command changes the ticket.
+
+    The first run that sees an active ticket past its deadline (``hit``)
+    flags the breach and escalates, and no later run changes the ticket again.
+    So the runs need not follow one another: a ticket's own periods decide.
+    At most one row per ticket and run is ordered, however many commands there are.
+    """
+
+    def begun(rows: DataFrame, run: Column) -> DataFrame:
+        values = {f"n_{c}": F.struct(F.col(c).alias("v")) for c in ("title", "assignee", "priority_id", "status_id")}
+        stored = F.struct("created_at", "sla_breached", "escalated", F.coalesce("escalation_count", F.lit(0)).alias("count"))
+        return rows.select(
+            F.col("id").alias("ticket_id"), run.cast("long").alias("run"), F.lit(0).alias("turn"), stored.alias("stored"),
+            *[v.alias(k) for k, v in values.items()],
+        )
+
+    changed = latest_values(new["patches"].withColumn("run", F.shiftright("seq", SEQ_BITS)), ("ticket_id", "run"))
+    changed = changed.select("ticket_id", "run", F.lit(1).alias("turn"), "n_title", "n_assignee", "n_priority_id", "n_status_id")
+    no_status = F.struct(F.lit(None).cast("long").alias("v")).alias("n_status_id")
+    deleted = new["deletes"].select("ticket_id", F.shiftright("seq", SEQ_BITS).alias("run"), F.lit(2).alias("turn"), no_status)
+    rows = begun(tickets, F.lit(0)).unionByName(begun(new["born"], F.shiftright(F.col("id") - ticket_base, SEQ_BITS)))
+    rows = rows.unionByName(changed, allowMissingColumns=True).unionByName(deleted, allowMissingColumns=True)
+
+    of_ticket = Window.partitionBy("ticket_id")
+    in_order = of_ticket.orderBy("run", "turn")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def latest(value: str | Column) -> Column:
+        return F.last(value, ignorenulls=True).over(so_far)
+
+    given = F.when(F.col("n_status_id").isNotNull(), F.struct(F.col("n_status_id.v").alias("v"), "run"))
+    rows = rows.select(
+        "ticket_id", "run", (F.coalesce(F.lead("run").over(in_order), F.lit(last_run + 1)) - 1).alias("last"),
+        latest("stored").alias("stored"), latest(given).alias("given"),
+        *[latest(f"n_{c}")["v"].alias(c) for c in ("title", "assignee", "priority_id")],
+    )
+    rows = join_name(rows.withColumn("status_id", F.col("given.v")), dims.statuses, "status_id", "status")
+    rows = join_name(rows.select("*", "stored.*"), dims.priorities, "priority_id", "priority")
+    late = F.unix_micros(add_hours("created_at", sla_hours("priority", policy))) - F.unix_micros(F.lit(start))
+    overdue_from = F.greatest(F.col("run"), F.floor(late / F.lit(interval_seconds * 1_000_000)) + 1)
+    active = F.coalesce(F.col("status").isin(*policy.active_statuses), F.lit(False))
+    own = F.when(active & (overdue_from <= F.col("last")), overdue_from)
+    rows = rows.select(
+        "*", active.alias("active"), own.alias("own"), F.min(own).over(of_ticket).alias("hit"),
+        F.max("given.run").over(of_ticket).alias("last_given"),
+    )
+    hit = F.col("hit").isNotNull()
+    escalates = hit & ~F.coalesce("escalated", F.lit(False)) & (F.col("count") < F.lit(policy.max_escalations))
+    rows = rows.withColumns({"newly_breached": hit & ~F.coalesce("sla_breached", F.lit(False)), "newly_escalated": escalates})
+    # An escalated ticket is no longer active, until a command gives it another status.
+    ended = F.col("newly_escalated") & _status_id(dims, "escalated").isNotNull() & (F.col("given.run") <= F.col("hit"))
+    until = F.when(ended, F.least("last", "hit")).otherwise(F.col("last"))
+    return rows.withColumn("until", until).where(F.col("active") & (F.col("run") <= F.col("until"))).drop("stored", "given")
+
+
+def flagged_tickets(periods: DataFrame, start: _dt.datetime, interval_seconds: int = 120, policy: SlaPolicy = DEFAULT_SLA) -> DataFrame:
+    """The tickets that runs found past their deadline, as their run (``run_at``) saw them, with its decisions."""
+    run_at = _time_of(F.col("hit"), start, interval_seconds)
+    return periods.where("own = hit").select(
+        F.col("ticket_id").alias("id"), "title", "assignee", "created_at", "priority", run_at.alias("run_at"),
+        sla_hours("priority", policy).alias("sla_hours"), hours_between("created_at", run_at).alias("age_hours"),
+        "newly_breached", "newly_escalated",
+        F.when(F.col("newly_escalated"), F.col("count") + 1).otherwise(F.col("count")).cast("int").alias("escalation_count"),
+        (F.col("last_given") <= F.col("hit")).alias("keeps_status"),
+    )
+
+
+def _time_of(run: Column, start: _dt.datetime, interval_seconds: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(F.lit(start)) + run * F.lit(interval_seconds * 1_000_000))
+
+
+def run_summaries(
+    periods: DataFrame, flagged: DataFrame, start: _dt.datetime, last_run: int, interval_seconds: int = 120
+) -> DataFrame:
+    """One row per run: run_at and what :func:`escalation_summary` counts."""
+    step = F.struct(F.col("run").alias("run"), F.lit(1).alias("n")), F.struct((F.col("until") + 1).alias("run"), F.lit(-1).alias("n"))
+    moves = periods.select(F.explode(F.array(*step)).alias("move")).groupBy("move.run").agg(F.sum("move.n").alias("n"))
+    found = flagged.groupBy("run_at").agg(*[F.count_if(c).alias(c) for c in ("newly_breached", "newly_escalated")])
+    runs = periods.sparkSession.range(last_run + 1).select(F.col("id").alias("run")).join(moves, "run", "left")
+    # One row per run, so a single ordered window is small.
+    so_far = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = runs.select(
+        _time_of(F.col("run"), start, interval_seconds).alias("run_at"),
+        F.sum(F.coalesce("n", F.lit(0))).over(so_far).cast("long").alias("active_tickets"),
+    )
+    return runs.join(found, "run_at", "left").select(
+        "run_at", "active_tickets",
+        F.coalesce("newly_breached", F.lit(0)).cast("long").alias("newly_breached"),
+        F.coalesce("newly_escalated", F.lit(0)).cast("long").alias("escalated"),
+    )
+
+
+def tickets_after_runs(tickets: DataFrame, flagged: DataFrame, dims: Dims) -> DataFrame:
+    """Tickets as the commands left them, with the changes that the runs made in between."""
+    marks = flagged.select("id", "run_at", "newly_breached", "newly_escalated", "keeps_status", F.col("escalation_count").alias("__count"))
+    found, escalates = F.col("run_at").isNotNull(), F.coalesce("newly_escalated", F.lit(False))
+    stays = escalates & F.col("keeps_status")
+    changes = {
+        "sla_breached": F.when(found, F.lit(True)).otherwise(F.col("sla_breached")),
+        "escalated": F.when(escalates, F.lit(True)).otherwise(F.col("escalated")),
+        "escalation_count": F.when(escalates, F.col("__count")).otherwise(F.col("escalation_count")),
+        "status_id": F.when(stays, F.coalesce(_status_id(dims, "escalated"), "status_id")).otherwise(F.col("status_id")),
+        "updated_at": F.when(F.col("newly_breached") | escalates, F.greatest("updated_at", "run_at")).otherwise(F.col("updated_at")),
+    }
+    return tickets.join(growing(marks), "id", "left").withColumns(changes).select(*tickets.columns)
+
+
 def replayed_alert_rows(t: DataFrame, replay: DataFrame, dims: Dims, policy: SlaPolicy = DEFAULT_SLA) -> DataFrame:
     """The tickets that a replay breached or escalated, as their run saw them, with the run's time (``run_at``)."""
     found = replay.where("breached_at is not null or escalated_at is not null").select(

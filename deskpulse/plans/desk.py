@@ -99,7 +99,8 @@ def apply_commands(store: LoadedStore, label: str, commands: DataFrame, as_of: _
     bases = {"ticket_base": F.lit(ticket_base).cast("long"), "event_base": F.lit(event_base).cast("long")}
     new = journal_changes(commands, store.tickets(), store.events(), store.dims(), as_of, **bases)
     staged = scratch_path(store.spark, "changes")
-    new = {name: written_once(df, staged, name) for name, df in new.items()}
+    used = ("born", "changed", "patched", "gone", "events", "users", "outcomes")
+    new = {name: written_once(new[name], staged, name) for name in used}
     rejects = new["outcomes"].where("not accepted").select(*C.REJECT_COLUMNS)
     more = {name: make(new) for name, make in others.items()}
     store.write(
