@@ -144,15 +144,15 @@ def _daily_report(new: dict, day: _dt.date, current: DataFrame) -> DataFrame:
     """Per creation month, what a day's commands changed, and the tickets it holds afterwards."""
     before = current.select("id", month_of("created_at").alias("month"))
     every = before.unionByName(new["born"].select("id", month_of("created_at").alias("month")))
-    left = every.join(new["gone"], "id", "left_anti")
+    left = every.join(growing(new["gone"]), "id", "left_anti")
     patched = new["patched"].select("id").distinct()
     events = new["events"].groupBy(F.col("ticket_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
     one = F.lit(1).cast("long").alias("n")
     parts = {
         "added": new["born"].select(month_of("created_at").alias("month"), one),
-        "removed": every.join(new["gone"], "id", "left_semi").select("month", one),
-        "changed": left.join(patched, "id", "left_semi").select("month", one),
-        "events_added": left.join(events, "id").select("month", "n"),
+        "removed": every.join(growing(new["gone"]), "id", "left_semi").select("month", one),
+        "changed": left.join(growing(patched), "id", "left_semi").select("month", one),
+        "events_added": left.join(growing(events), "id").select("month", "n"),
         "tickets_after": left.groupBy("month").agg(F.count(F.lit(1)).alias("n")),
     }
     rows = None

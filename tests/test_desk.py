@@ -132,3 +132,12 @@ def test_a_desk_cycle_accounts_for_every_ticket(spark, sf0001, workdir, monkeypa
     assert len({(r["status"], r["priority"]) for r in rows}) == len(rows)
     # No active ticket that is overdue is left unflagged.
     assert spark.read.parquet(table_path(store.loads()[-1]["folder"], "active")).where("overdue and not sla_breached").isEmpty()
+
+
+def test_daily_report_keeps_tickets_and_events_out_of_the_driver(spark, sf0001):
+    tickets = read_table(spark, sf0001, "tickets")
+    ids, events = tickets.select("id"), read_table(spark, sf0001, "ticket_events")
+    new = {"born": tickets, "gone": ids.limit(3), "patched": ids, "events": events}
+    report = desk._daily_report(new, dt.date(2025, 4, 1), tickets)
+    report.collect()
+    assert "Broadcast" not in report._jdf.queryExecution().executedPlan().toString()
