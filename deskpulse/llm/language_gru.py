@@ -87,22 +87,28 @@ def _run_back(inputs: np.ndarray, u: np.ndarray, steps: list, into: np.ndarray)
     return of_byte @ slopes.reshape(-1, 3 * n), du
 
 
-def _probabilities(ahead: np.ndarray, back: np.ndarray, model: dict) -> np.ndarray:
-    """Language probabilities (language, time, batch) from the states of both directions."""
-    n = ahead.shape[2]
-    scores = model["out"][:n].T @ ahead.reshape(-1, n).T
-    scores += model["out"][n:].T @ back.reshape(-1, n).T
-    scores += model["bias"][:, None]
+def _scores(states: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """What the states of one direction add to the score of each language (language, time, batch)."""
+    return (out.T @ states.reshape(-1, states.shape[2]).T).reshape(-1, *states.shape[:2])
+
+
+def _probabilities(scores: np.ndarray, model: dict) -> np.ndarray:
+    """Language probabilities from the added scores of both directions, which they replace."""
+    scores += model["bias"][:, None, None]
     scores -= scores.max(axis=0)
     np.exp(scores, out=scores)
     scores /= scores.sum(axis=0)
-    return scores.reshape(-1, *ahead.shape[:2])
+    return scores
 
 
 def label_bytes(inputs: np.ndarray, model: dict) -> np.ndarray:
     """Language probabilities (language, time, batch) of every byte of inputs (time, batch)."""
-    back = _run(inputs[::-1], model["w1"], model["u1"])[::-1]
-    return _probabilities(_run(inputs, model["w0"], model["u0"]), back, model)
+    n = len(model["u0"])
+    # States take most of the memory, so those of one direction are gone before the other begins.
+    back = _scores(_run(inputs[::-1], model["w1"], model["u1"]), model["out"][n:])[:, ::-1]
+    scores = _scores(_run(inputs, model["w0"], model["u0"]), model["out"][:n])
+    scores += back
+    return _probabilities(scores, model)
 
 
 def train(texts: list[str], labels: list[str], hidden: int = 12, steps: int = 250, batch: int = 64) -> dict:
@@ -136,7 +142,7 @@ def train(texts: list[str], labels: list[str], hidden: int = 12, steps: int = 25
         ahead_steps, back_steps = [], []
         ahead = _run(inputs, model["w0"], model["u0"], ahead_steps)
         back = _run(inputs[::-1], model["w1"], model["u1"], back_steps)[::-1]
-        error = _probabilities(ahead, back, model)
+        error = _probabilities(_scores(ahead, model["out"][:hidden]) + _scores(back, model["out"][hidden:]), model)
         error[target, :, np.arange(batch)] -= 1
         real = inputs != 0
         error *= real / np.float32(max(1, real.sum()))
@@ -193,7 +199,8 @@ def mean_labels(texts: list[bytes], model: dict) -> np.ndarray:
     at_once = max(1, WINDOWS * 8 // max(8, len(model["languages"])))
     for at in range(0, len(windows), at_once):
         inputs = np.ascontiguousarray(windows[at : at + at_once].T)
-        labels = label_bytes(inputs, model) * (inputs != 0)
+        labels = label_bytes(inputs, model)
+        labels *= inputs != 0
         sums[at : at + at_once] = labels[:, MARGIN:-MARGIN].sum(axis=1).T
     of_text = np.add.reduceat(sums, np.cumsum(counts) - counts, axis=0)
     return of_text / of_text.sum(axis=1, keepdims=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -445,3 +446,16 @@ def test_search_leaves_out_every_row_of_the_query(spark):
     table = spark.createDataFrame(rows, "vec_id long, vector array<long>").coalesce(1)
     found = pivot_search.top_products(table, table.where("vec_id = 0"), k=20).count()
     assert found == 20
+
+
+def test_labelling_holds_the_states_of_one_direction_at_a_time():
+    model = language_gru.train(["some made up words", "einige erfundene Worte"], ["en", "de"], steps=1)
+    inputs = np.full((256, 1024), 97, np.uint8)
+    tracemalloc.start()
+    try:
+        language_gru.label_bytes(inputs, model)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    states = inputs.size * len(model["u0"]) * 4
+    assert peak < 2 * states
