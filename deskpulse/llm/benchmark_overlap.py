@@ -201,7 +201,8 @@ def _passages(text: Column, before: Column, automaton: Broadcast, coverage: int
                 rows.append({"n_words": len(words), "spans": spans, "items": sorted(items - {None}), "rest": rest})
             yield pa.array(rows, FOUND_ARROW)
 
-    return found(text, before)
+    # Spark copies a deterministic function into a filter on its result, which would search every text twice, in two workers a task.
+    return found.asNondeterministic()(text, before)
 
 
 def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int = 10, coverage: int | None = None) -> DataFrame:

@@ -356,6 +356,13 @@ def test_pipeline_removes_benchmark_passages(spark, workdir):
     assert [tuple(r)[:3] for r in left.collect()] == [(1, "a  b", 4), (3, None, None), (4, "", 0), (1, "clean", 5)]
 
 
+def test_passages_are_found_once_when_rows_are_filtered_by_them(spark, workdir):
+    spark.createDataFrame([("p", "one two three")], "item_id string, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "one two three x")], "doc_id long, text string")
+    plan = corpus_pipeline.without_benchmarks(spark, docs, workdir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_chats_read_back(spark):
     # Made-up turns with control strings inside.
     rows = [(1, 0, "user", "a<|end|>"), (1, 1, "assistant", "<|text|><||"), (1, 1, "assistant", None), (2, 0, None, "x"), (None, None, "assistant", "y")]
