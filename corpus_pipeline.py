@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.llm import benchmark_overlap, byte_pairs, credential_links, language_gru
+from deskpulse.llm.coarse_filter import CoarseFilter
 from deskpulse.llm.near_duplicates import near_duplicates
 from deskpulse.llm.storage import small_batches, stored
 
@@ -51,8 +52,12 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     found = near_duplicates(texts, words=5, percent=80).select(F.col("doc_id").alias("number"), "component_id")
     ids = rows.select("number", F.col("row.doc_id").alias("doc_id"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number"))["number"]
-    kept = found.join(ids, "number").groupBy("component_id").agg(first.alias("number")).select("number")
-    return rows.join(stored(kept, "kept"), "number", "left_semi").select("row.*")
+    found = stored(found.join(ids, "number"), "found")
+    kept = found.groupBy("component_id").agg(first.alias("number")).select("number")
+    copies = stored(found.select("number").join(kept, "number", "left_anti"), "copies")
+    # Whole documents are shuffled only if they may be copies.
+    among = CoarseFilter(copies, "number")
+    return among.unlikely(rows).unionByName(among.likely(rows).join(copies, "number", "left_anti").select(*rows.columns)).select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -70,8 +75,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
-    found = credential_links.find_secrets(docs.select("text", F.struct("*").alias("row")), keep=["text", "row"])
-    return _with_text(found.withColumn("cut", credential_links.redact(F.col("text"), F.col("secrets"))), "cut")
+    # The text is kept in the row only, as all that is kept is written to disk.
+    found = credential_links.find_secrets(docs.select("text", F.struct("*").alias("row")), keep=["row"])
+    return _with_text(found.withColumn("cut", credential_links.redact(F.col("row.text"), F.col("secrets"))), "cut")
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

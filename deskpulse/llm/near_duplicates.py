@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.llm.coarse_filter import CoarseFilter
 from deskpulse.llm.components import connected_components
 from deskpulse.llm.shingles import shingle_sets
 from deskpulse.llm.storage import stored
@@ -35,8 +36,6 @@ BINS, BAND_ROWS = 128, 4
 TILE_ROWS = 1024
 #: Sets of at most this many shingles are in the tile, so that it decides on its pairs; they bound its memory.
 HELD_SET = 4096
-#: Slots of a coarse filter that keeps most unneeded sets out of a shuffle; a table of so many rows is broadcast.
-SLOTS = 1 << 18
 
 PROFILE = "doc_id long, n_shingles long, node binary, bands array<long>"
 SETS = "doc_id long, n_shingles long, node binary, shingles binary, sketch binary"
@@ -228,11 +227,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     shared = stored(buckets.join(stored(hubs.select("bucket", "hub"), "hubs"), "bucket"), "shared")
 
     needed = stored(nodes.join(shared.select("node").distinct(), "node", "left_semi"), "needed")
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
-    likely = texts.select("*", slot).join(F.broadcast(needed.select(slot).distinct()), "slot", "left_semi")
-    likely = likely.select("doc_id", "text").mapInArrow(full_sets(words), SETS)
-    sets = of_nodes(likely, needed, ["n_shingles", "shingles", "sketch"]).dropDuplicates(["node"])
-    sets = stored(sets, "sets")
+    likely = CoarseFilter(needed, "doc_id").likely(texts).mapInArrow(full_sets(words), SETS)
+    # Sets are larger than texts, so they are shuffled once: by node, for both steps.
+    sets = likely.select("node", "n_shingles", "shingles", "sketch").dropDuplicates(["node"])
+    sets = stored(sets.join(needed.select("node"), "node", "left_semi"), "sets")
     stars = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = _confirmed(stars, sets, percent)
     roots = stored(connected_components(links), "roots")
@@ -260,7 +258,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
     alike = tiles.groupBy("bucket", "x", "y").applyInPandas(similar_in_tile(percent), "a binary, b binary, sure boolean")
     alike = stored(alike.distinct(), "alike")
-    more = alike.where("sure").select("a", "b").unionByName(_confirmed(alike.where("not sure").select("a", "b"), sets, percent))
+    # Pairs that are not sure have a set above HELD_SET, and the other one is not much smaller.
+    large = sets.where(100 * F.col("n_shingles") > percent * HELD_SET)
+    more = alike.where("sure").select("a", "b").unionByName(_confirmed(alike.where("not sure").select("a", "b"), large, percent))
     if not more.isEmpty():
         roots = stored(connected_components(links.unionByName(more)), "roots")
 

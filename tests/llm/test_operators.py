@@ -24,6 +24,7 @@ from deskpulse.llm import (
     url_policy,
     warc_bundles,
 )
+from deskpulse.llm.coarse_filter import CoarseFilter
 from deskpulse.llm.components import connected_components
 from deskpulse.llm.near_duplicates import BINS, HELD_SET, donor_order, near_duplicates, signature, similar_in_tile
 from deskpulse.session import scratch_path
@@ -132,6 +133,44 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, [rows[0], rows[4], rows[5], rows[7]]))
 
 
+def test_only_documents_that_may_be_copies_are_shuffled(spark):
+    # Made-up texts; every fourth is a copy.
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *[F.sha1(F.concat(F.col("id") - F.when(F.col("id") % 4 == 1, 1).otherwise(0), F.lit(f"-{k}"))) for k in range(9)]).alias("text"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = corpus_pipeline.without_copies(spark, docs, "")
+        assert sorted(r["doc_id"] for r in left.collect()) == [i for i in range(400) if i % 4 != 1]
+        plan = left._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # One part of the documents is decided by a bitmap that each task has, the other by an exact join.
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("SortMergeJoin") == 1
+
+
+def test_coarse_filter_keeps_others_out_at_any_size(spark):
+    numbers = spark.range(2_000_000).withColumnRenamed("id", "n")
+    wanted = numbers.where("n % 4 = 0")
+    among = CoarseFilter(wanted, "n")
+    likely = among.likely(numbers)
+    assert likely.where("n % 4 = 0").count() == 500_000
+    assert likely.count() < 500_000 + 1_500_000 / 12
+    assert among.unlikely(numbers).count() == 2_000_000 - likely.count()
+    odd = spark.createDataFrame([(None,), (None,), (1,)], "n long")
+    assert CoarseFilter(odd.where("n is null"), "n").likely(odd).collect() == [(None,), (None,)]
+    assert CoarseFilter(odd.limit(0), "n").unlikely(odd).count() == 3
+
+
+def test_texts_are_written_once_while_secrets_are_sought(spark):
+    # Made-up texts that hardly compress, with made-up passwords.
+    text = F.concat(F.lit("password=abcdefgh "), *[F.base64(F.unhex(F.sha2(F.concat("id", F.lit(f"-{k}")), 512))) for k in range(20)])
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), text.alias("text"))
+    left = corpus_pipeline.without_secrets(spark, docs, "")
+    assert left.where(F.col("text").startswith("[SECRET] ")).count() == 500
+    written = sum(os.path.getsize(f.removeprefix("file:")) for f in {f.replace("file://", "file:") for f in left.inputFiles()})
+    assert written < 1.5 * docs.agg(F.sum(F.length("text"))).first()[0]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (200, 201), (200, 201)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
